@@ -42,8 +42,8 @@ def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BUDGET_BYTES) -> bo
     return table.limit(budget // width + 1).count() * width <= budget
 
 
-def _key_match(left: DataFrame, right: DataFrame, key: str, rkey: str, null_safe: bool) -> Column:
-    return left[key].eqNullSafe(right[rkey]) if null_safe else left[key] == right[rkey]
+def _key_match(key: str, rkey: str, null_safe: bool) -> Column:
+    return F.col(key).eqNullSafe(F.col(rkey)) if null_safe else F.col(key) == F.col(rkey)
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str | None = None, table: DataFrame | None = None) -> DataFrame:
@@ -81,43 +81,38 @@ def lookup(
     rkey = f"__lk_{key}"
     tab = table.withColumnRenamed(key, rkey)
     extra = [c for c in tab.columns if c != rkey]
-    keep_rows = [rows[c] for c in rows.columns]
+    clash = set(extra) & set(rows.columns)
+    if clash:
+        raise ValueError(f"lookup table columns {sorted(clash)} already exist in the rows")
+    out_cols = rows.columns + ([] if how in ("left_semi", "left_anti") else extra)
 
     if fits_broadcast(table, budget):
-        joined = rows.join(F.broadcast(tab), _key_match(rows, tab, key, rkey, null_safe), how)
-        if how in ("left_semi", "left_anti"):
-            return joined
-        return joined.select(*keep_rows, *[tab[c] for c in extra])
+        return rows.join(F.broadcast(tab), _key_match(key, rkey, null_safe), how).select(*out_cols)
 
     hot = hot_keys(rows, key, weight, table if weight else None)
     hot = F.broadcast(hot.withColumn("__hot", F.lit(True)).withColumnRenamed(key, "__hk"))
     salted_rows = (
-        rows.join(hot, rows[key].eqNullSafe(hot["__hk"]), "left")
+        rows.join(hot, F.col(key).eqNullSafe(F.col("__hk")), "left")
         .withColumn(
             "__salt",
-            F.when(F.col("__hot"), F.pmod(F.xxhash64(*[rows[c] for c in rows.columns]), F.lit(salts)))
+            F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
             .otherwise(F.lit(0))
             .cast("int"),
         )
         .drop("__hk", "__hot")
     )
     salted_tab = (
-        tab.join(hot, tab[rkey].eqNullSafe(hot["__hk"]), "left")
+        tab.join(hot, F.col(rkey).eqNullSafe(F.col("__hk")), "left")
         .withColumn(
-            "__salt",
+            "__tsalt",
             F.explode(
                 F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
             ),
         )
         .drop("__hk", "__hot")
     )
-    cond = _key_match(salted_rows, salted_tab, key, rkey, null_safe) & (
-        salted_rows["__salt"] == salted_tab["__salt"]
-    )
-    joined = salted_rows.join(salted_tab, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.select(*rows.columns)
-    return joined.select(*[salted_rows[c] for c in rows.columns], *[salted_tab[c] for c in extra])
+    cond = _key_match(key, rkey, null_safe) & (F.col("__salt") == F.col("__tsalt"))
+    return salted_rows.join(salted_tab, cond, how).select(*out_cols)
 
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:
