@@ -31,7 +31,11 @@ def _stack(df: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 def compare_models(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test RMSE and unscored rows of the plain models using the first 1..4 effects."""
-    fitted = M.fit(train, M.PLAIN_EFFECTS, (0.0,))
+    return compare_fitted(M.fit(train, M.PLAIN_EFFECTS, (0.0,)), test)
+
+
+def compare_fitted(fitted: M.FittedModel, test: DataFrame) -> DataFrame:
+    """Test RMSE and unscored rows of the models using the first 1..K fitted effects."""
     scored = M.attach(test.select(*SCORING_COLUMNS), fitted)
     aggs = []
     for k in range(1, len(fitted.effects) + 1):
@@ -77,8 +81,12 @@ def lambda_sweep(
     effects: Sequence[M.Effect] = M.REFERENCE_EFFECTS,
 ) -> DataFrame:
     """Test RMSE of the shrunken model refitted at every penalty of the grid."""
-    lams = tuple(float(x) for x in lams)
-    fitted = M.fit(train, effects, lams)
+    return sweep_fitted(M.fit(train, effects, tuple(float(x) for x in lams)), test)
+
+
+def sweep_fitted(fitted: M.FittedModel, test: DataFrame) -> DataFrame:
+    """Test RMSE of a grid-fitted model at every penalty of its grid."""
+    lams = fitted.lams
     scored = M.attach(test.select(*SCORING_COLUMNS), fitted)
     aggs = [
         M.rmse(F.col("rating"), F.coalesce(M.prediction(fitted, j=j), F.lit(0.0))).alias(f"rmse_{j}")

@@ -96,6 +96,16 @@ class FittedModel:
         e = self.effects[i]
         return self.tables[i].select(e.key, *self.value_columns(e), "n")
 
+    def at(self, lam: float) -> "FittedModel":
+        """The single-penalty model for one penalty of a grid fit (no refit needed)."""
+        j = self.lams.index(float(lam))
+        if len(self.lams) == 1:
+            return self
+        tables = tuple(
+            t.select(e.key, F.col(f"{e.name}_{j}").alias(e.name), "n") for e, t in zip(self.effects, self.tables)
+        )
+        return FittedModel(self.mu, self.n_rows, self.effects, (float(lam),), tables)
+
 
 def fit(
     train: DataFrame,
