@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ratecast.operators import evaluate as E
 from ratecast.operators import model as M
 from ratecast.operators import prepare, profile, quality, split
+from ratecast.plans.profiling import CLEAN_CTE
 from ratecast.plans.splitting import HOLDOUT_SEED, HOLDOUT_SHARE, inner_split
 from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, write_table
@@ -160,3 +161,22 @@ def profile_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     corr = write_table(profile.movie_age_correlation(clean), out.path("movie_age_correlation"))
     write_table(profile.equal_width_histogram(corr, "correlation", 250), out.path("correlation_histogram"))
     return write_table(profile.profile_summary(clean), out.path("summary"))
+
+# Reference SQL (DuckDB) for the summary row of ``profile_ratings``.
+PROFILE_RATINGS_SQL = f"""{CLEAN_CTE},
+pu AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id),
+pm AS (SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id),
+rd AS (SELECT rating, row_number() OVER (ORDER BY count(*) DESC, rating DESC) AS rk FROM clean GROUP BY rating)
+SELECT (SELECT count(*) FROM clean) AS n_rows,
+       (SELECT count(DISTINCT user_id) FROM clean) AS n_users,
+       (SELECT count(DISTINCT movie_id) FROM clean) AS n_movies,
+       (SELECT avg(rating) FROM clean) AS mu,
+       (SELECT rating FROM rd WHERE rk = 1) AS top_rating,
+       (SELECT rating FROM rd WHERE rk = 2) AS second_rating,
+       (SELECT quantile_cont(n, 0.75) FROM pu) AS user_q3,
+       (SELECT quantile_cont(n, 0.75) FROM pm) AS movie_q3,
+       (SELECT max(n) FROM pu) AS max_per_user,
+       (SELECT max(n) FROM pm) AS max_per_movie,
+       (SELECT count(*) FROM clean WHERE year_diff IS NULL) AS null_year_diff,
+       (SELECT count(*) FROM clean WHERE genres IS NULL) AS null_genres,
+       (SELECT count(*) FROM clean WHERE movie_id NOT IN (SELECT movie_id FROM movies)) AS unmatched_rows"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.functions.columns import tab_delimited
 from ratecast.operators import prepare
 from ratecast.sources.tables import Tables
 
@@ -121,8 +120,3 @@ def title_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies whose title year is missing, ambiguous or corrected, for review."""
     t = Tables(spark, data_dir)
     return prepare.title_year_audit(t.movies, t.year_fixes)
-
-
-def normalize_delimiter_lines(lines: DataFrame) -> DataFrame:
-    """Lines (archive_id, line_no, line) with every '::' turned into a tab."""
-    return lines.select("archive_id", "line_no", tab_delimited("line").alias("tab_line"))

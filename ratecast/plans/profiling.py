@@ -136,19 +136,19 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_CLEAN = f"WITH clean AS ({CLEAN_RATINGS_SQL})"
+CLEAN_CTE = f"WITH clean AS ({CLEAN_RATINGS_SQL})"
 
-TABLE_SHAPE_SQL = f"{_CLEAN} SELECT count(*) AS n_rows, 8 AS n_columns FROM clean"
+TABLE_SHAPE_SQL = f"{CLEAN_CTE} SELECT count(*) AS n_rows, 8 AS n_columns FROM clean"
 
-DISTINCT_COUNTS_SQL = f"{_CLEAN} SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies FROM clean"
+DISTINCT_COUNTS_SQL = f"{CLEAN_CTE} SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies FROM clean"
 
-GLOBAL_MEAN_SQL = f"{_CLEAN} SELECT avg(rating) AS mu FROM clean"
+GLOBAL_MEAN_SQL = f"{CLEAN_CTE} SELECT avg(rating) AS mu FROM clean"
 
-RATING_DISTRIBUTION_SQL = f"{_CLEAN} SELECT rating, count(*) AS n FROM clean GROUP BY rating"
+RATING_DISTRIBUTION_SQL = f"{CLEAN_CTE} SELECT rating, count(*) AS n FROM clean GROUP BY rating"
 
-RATINGS_PER_USER_SQL = f"{_CLEAN} SELECT user_id, count(*) AS n FROM clean GROUP BY user_id"
+RATINGS_PER_USER_SQL = f"{CLEAN_CTE} SELECT user_id, count(*) AS n FROM clean GROUP BY user_id"
 
-RATINGS_PER_MOVIE_SQL = f"{_CLEAN} SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id"
+RATINGS_PER_MOVIE_SQL = f"{CLEAN_CTE} SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id"
 
 
 def _six_numbers_sql(key: str) -> str:
@@ -160,28 +160,28 @@ def _six_numbers_sql(key: str) -> str:
             f"FROM per"
         )
 
-    return f"""{_CLEAN}, per AS (SELECT {key}, count(*) AS n FROM clean GROUP BY {key})
+    return f"""{CLEAN_CTE}, per AS (SELECT {key}, count(*) AS n FROM clean GROUP BY {key})
 {row(key)} UNION ALL {row('n')}"""
 
 
 USER_ACTIVITY_SUMMARY_SQL = _six_numbers_sql("user_id")
 MOVIE_POPULARITY_SUMMARY_SQL = _six_numbers_sql("movie_id")
 
-USER_ACTIVITY_DISTRIBUTION_SQL = f"""{_CLEAN}, per AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id)
+USER_ACTIVITY_DISTRIBUTION_SQL = f"""{CLEAN_CTE}, per AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id)
 SELECT n, count(*) AS n_users, n <= 141 AS within_cap FROM per GROUP BY n"""
 
-MOVIE_POPULARITY_DISTRIBUTION_SQL = f"""{_CLEAN}, per AS (SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id)
+MOVIE_POPULARITY_DISTRIBUTION_SQL = f"""{CLEAN_CTE}, per AS (SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id)
 SELECT n, count(*) AS n_movies, n <= 565 AS within_cap FROM per GROUP BY n"""
 
-FILTER_BY_COUNT_SQL = f"""{_CLEAN}
+FILTER_BY_COUNT_SQL = f"""{CLEAN_CTE}
 SELECT 'user' AS kind, user_id AS id, count(*) AS n FROM clean GROUP BY user_id HAVING count(*) <= 141
 UNION ALL
 SELECT 'movie', movie_id, count(*) FROM clean GROUP BY movie_id HAVING count(*) <= 565"""
 
-USER_DISPERSION_SQL = f"""{_CLEAN}
+USER_DISPERSION_SQL = f"""{CLEAN_CTE}
 SELECT user_id, count(*) AS n, stddev_samp(rating) AS rating_sd FROM clean GROUP BY user_id HAVING count(*) <= 141"""
 
-MOVIE_AGE_CORRELATION_SQL = f"""{_CLEAN}
+MOVIE_AGE_CORRELATION_SQL = f"""{CLEAN_CTE}
 SELECT movie_id, count(*) AS n,
        CASE WHEN count(year_diff) = count(*) AND count(*) >= 2
                  AND var_samp(year_diff) > 0 AND var_samp(rating) > 0
@@ -197,7 +197,7 @@ r AS (SELECT unnest(range(CAST(min(bin) AS BIGINT), CAST(max(bin) AS BIGINT) + 1
 SELECT r.bin * w.w AS bin_center, CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM r CROSS JOIN w LEFT JOIN c ON c.bin = r.bin"""
 
-PREVIEW_ROWS_SQL = f"{_CLEAN} SELECT * FROM clean ORDER BY user_id, movie_id, rate_year, rating LIMIT 3"
+PREVIEW_ROWS_SQL = f"{CLEAN_CTE} SELECT * FROM clean ORDER BY user_id, movie_id, rate_year, rating LIMIT 3"
 
 QUARANTINE_INVALID_RATINGS_SQL = f"""
 SELECT user_id, movie_id, rating, rated_at,
