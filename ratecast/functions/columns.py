@@ -32,6 +32,11 @@ def is_valid_rating(rating: str | Column = "rating") -> Column:
     return F.coalesce(r.isin(*HALF_STARS), F.lit(False))
 
 
+def on_rating_scale(rating: str | Column = "rating") -> Column:
+    """The same test as a row filter (null counts as false), in a form Parquet can push down."""
+    return col_of(rating).isin(*HALF_STARS)
+
+
 def release_year(title: str | Column = "title") -> Column:
     """The number inside the first '(' digits ')' of the title, or null when absent."""
     digits = F.regexp_extract(col_of(title), BRACKETED_NUMBER, 1)

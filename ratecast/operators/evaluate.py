@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecast.operators import model as M
 from ratecast.operators.joins import key_set, lookup
+from ratecast.workspace import materialize
 
 MODEL_METHODS = ("movie", "movie+user", "movie+user+age", "movie+user+age+genre")
 FINAL_METHOD = "movie+user+age+genre, shrunken, lam 5"
@@ -169,7 +170,7 @@ def coverage_gaps(train: DataFrame, rows: DataFrame) -> DataFrame:
     out = rows.select(*SCORING_COLUMNS)
     flags = []
     for key, name in (("user_id", "new_user"), ("movie_id", "new_movie"), ("year_diff", "new_age"), ("genres", "new_genre")):
-        seen = key_set(train, key).withColumnRenamed("n", f"__n_{name}")
+        seen = materialize(key_set(train, key).withColumnRenamed("n", f"__n_{name}"))
         out = lookup(out, seen, key, "left", weight=f"__n_{name}")
         flags.append((name, F.col(f"__n_{name}").isNull()))
     any_new = None

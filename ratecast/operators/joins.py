@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.workspace import known_rows, materialize
+
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 1.0 / 1000
 DEFAULT_SALTS = 32
@@ -36,10 +38,18 @@ def row_width(df: DataFrame) -> int:
     return 8 + sum(_TYPE_BYTES.get(f.dataType.simpleString(), 8) for f in df.schema.fields)
 
 
-def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BUDGET_BYTES) -> bool:
-    """Count the table and check its estimated size against the broadcast budget."""
+def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BUDGET_BYTES, rows: int | None = None) -> bool:
+    """Check the table's estimated size (counted rows times row width) against the budget.
+
+    ``rows`` is used when the count is already known (e.g. observed while the table
+    was materialized); otherwise the table is counted, stopping past the budget.
+    """
     width = row_width(table)
-    return table.limit(budget // width + 1).count() * width <= budget
+    if rows is None:
+        rows = known_rows(table)
+    if rows is None:
+        rows = table.limit(budget // width + 1).count()
+    return rows * width <= budget
 
 
 def _key_match(key: str, rkey: str, null_safe: bool) -> Column:
@@ -72,11 +82,13 @@ def lookup(
     weight: str | None = None,
     salts: int = DEFAULT_SALTS,
     budget: int = BROADCAST_BUDGET_BYTES,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (unique on ``key``) with a size-checked strategy.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The result keeps the row
     columns and, for 'left'/'inner', adds every table column other than the key.
+    ``table_rows`` is the table's row count when the caller already knows it.
     """
     rkey = f"__lk_{key}"
     tab = table.withColumnRenamed(key, rkey)
@@ -86,7 +98,7 @@ def lookup(
         raise ValueError(f"lookup table columns {sorted(clash)} already exist in the rows")
     out_cols = rows.columns + ([] if how in ("left_semi", "left_anti") else extra)
 
-    if fits_broadcast(table, budget):
+    if fits_broadcast(table, budget, table_rows):
         return rows.join(F.broadcast(tab), _key_match(key, rkey, null_safe), how).select(*out_cols)
 
     hot = hot_keys(rows, key, weight, table if weight else None)
@@ -124,7 +136,7 @@ def keep_covered(rows: DataFrame, covering: DataFrame, keys: Sequence[str]) -> D
     """Rows whose value of every key occurs in ``covering`` (one semi join per key)."""
     out = rows
     for key in keys:
-        out = lookup(out, key_set(covering, key), key, "left_semi", weight="n")
+        out = lookup(out, materialize(key_set(covering, key)), key, "left_semi", weight="n")
     return out
 
 

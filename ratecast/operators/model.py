@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup
-from ratecast.workspace import materialize
+from ratecast.workspace import known_rows, materialize, observed
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class Effect:
     key: str
     name: str
     form: str = "sum"  # "sum" or "mean"
+    nullable: bool = True  # whether the key can be null (null is then its own group)
 
 
 MOVIE = "movie_id"
@@ -49,16 +50,16 @@ AGE = "year_diff"
 GENRE = "genres"
 
 PLAIN_EFFECTS = (
-    Effect(MOVIE, "b_i", "sum"),
-    Effect(USER, "b_u", "sum"),
+    Effect(MOVIE, "b_i", "sum", nullable=False),
+    Effect(USER, "b_u", "sum", nullable=False),
     Effect(AGE, "b_v", "sum"),
     Effect(GENRE, "b_w", "sum"),
 )
 
 # The reference's shrunken model: sums for movie and user, means for age and genre.
 REFERENCE_EFFECTS = (
-    Effect(MOVIE, "b_i", "sum"),
-    Effect(USER, "b_u", "sum"),
+    Effect(MOVIE, "b_i", "sum", nullable=False),
+    Effect(USER, "b_u", "sum", nullable=False),
     Effect(AGE, "b_v", "mean"),
     Effect(GENRE, "b_w", "mean"),
 )
@@ -76,35 +77,76 @@ def _value(form: str, s: Column, n: Column, lam: float) -> Column:
     raise ValueError(f"unknown effect form {form!r}")
 
 
+@dataclass(frozen=True)
+class Variant:
+    """One model to fit: a form per effect and a penalty."""
+
+    forms: tuple[str, ...]
+    lam: float
+
+
 @dataclass
 class FittedModel:
-    """mu and one table per effect: (key, value columns, n)."""
+    """mu and one table per effect: (key, one value column per variant, n)."""
 
     mu: float
     n_rows: int
     effects: tuple[Effect, ...]
-    lams: tuple[float, ...]
+    variants: tuple[Variant, ...]
     tables: tuple[DataFrame, ...]
+    table_rows: tuple[int | None, ...] | None = None
+
+    @property
+    def lams(self) -> tuple[float, ...]:
+        return tuple(v.lam for v in self.variants)
+
+    def rows_of(self, i: int) -> int | None:
+        return self.table_rows[i] if self.table_rows else None
 
     def value_columns(self, effect: Effect) -> list[str]:
-        if len(self.lams) == 1:
+        if len(self.variants) == 1:
             return [effect.name]
-        return [f"{effect.name}_{j}" for j in range(len(self.lams))]
+        return [f"{effect.name}_{j}" for j in range(len(self.variants))]
 
     def table(self, i: int) -> DataFrame:
-        """Effect i as (key, value, n); value columns per penalty for a grid fit."""
+        """Effect i as (key, value, n); one value column per variant for a grid fit."""
         e = self.effects[i]
         return self.tables[i].select(e.key, *self.value_columns(e), "n")
 
-    def at(self, lam: float) -> "FittedModel":
-        """The single-penalty model for one penalty of a grid fit (no refit needed)."""
-        j = self.lams.index(float(lam))
-        if len(self.lams) == 1:
+    def variant(self, j: int) -> "FittedModel":
+        """The single-variant model j of a grid fit (no refit needed)."""
+        if len(self.variants) == 1:
             return self
         tables = tuple(
             t.select(e.key, F.col(f"{e.name}_{j}").alias(e.name), "n") for e, t in zip(self.effects, self.tables)
         )
-        return FittedModel(self.mu, self.n_rows, self.effects, (float(lam),), tables)
+        return FittedModel(self.mu, self.n_rows, self.effects, (self.variants[j],), tables, self.table_rows)
+
+    def at(self, lam: float, forms: Sequence[str] | None = None) -> "FittedModel":
+        """The single-variant model with penalty ``lam`` (and ``forms``, when several share it)."""
+        for j, v in enumerate(self.variants):
+            if v.lam == float(lam) and (forms is None or v.forms == tuple(forms)):
+                return self.variant(j)
+        raise KeyError(f"no fitted variant with penalty {lam} and forms {forms}")
+
+    def subset(self, js: Sequence[int]) -> "FittedModel":
+        """The grid fit restricted to variants ``js``, renumbered from 0."""
+        js = list(js)
+        if len(js) == 1:
+            return self.variant(js[0])
+        tables = tuple(
+            t.select(e.key, *[F.col(f"{e.name}_{j}").alias(f"{e.name}_{i}") for i, j in enumerate(js)], "n")
+            for e, t in zip(self.effects, self.tables)
+        )
+        return FittedModel(
+            self.mu, self.n_rows, self.effects, tuple(self.variants[j] for j in js), tables, self.table_rows
+        )
+
+
+def variants_for(effects: Sequence[Effect], lams: Sequence[float]) -> tuple[Variant, ...]:
+    """One variant per penalty, each effect in its own form."""
+    forms = tuple(e.form for e in effects)
+    return tuple(Variant(forms, float(lam)) for lam in lams)
 
 
 def fit(
@@ -112,39 +154,51 @@ def fit(
     effects: Sequence[Effect] = REFERENCE_EFFECTS,
     lams: Sequence[float] = (5.0,),
     rating: str = "rating",
+    variants: Sequence[Variant] | None = None,
 ) -> FittedModel:
-    """Fit mu and the effects on ``train`` for one penalty or a grid of penalties."""
+    """Fit mu and the effects on ``train`` for one or many variants at once.
+
+    By default the variants are ``effects`` in their own forms at each penalty in
+    ``lams``; pass ``variants`` to fit different forms together (e.g. the plain model
+    and a penalty grid share every pass over the data).
+    """
     effects = tuple(effects)
-    lams = tuple(float(x) for x in lams)
-    J = len(lams)
+    variants = tuple(variants) if variants is not None else variants_for(effects, lams)
+    J = len(variants)
     sums = [f"__s{j}" for j in range(J)]
 
     def names(e: Effect) -> list[str]:
         return [e.name] if J == 1 else [f"{e.name}_{j}" for j in range(J)]
 
+    def values(i: int, s_cols: Sequence, n: Column) -> list[Column]:
+        e = effects[i]
+        return [_value(v.forms[i], s, n, v.lam).alias(c) for v, s, c in zip(variants, s_cols, names(e))]
+
     first = effects[0]
     g1 = materialize(
         train.groupBy(first.key).agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col(rating).cast("double")).alias("__sr")
-        )
+        ),
+        n=F.sum("n"),
+        sr=F.sum("__sr"),
     )
-    total = g1.agg(F.sum("n").alias("n"), F.sum("__sr").alias("sr")).first()
+    total = observed(g1)
     n_rows = int(total["n"] or 0)
     if n_rows == 0:
         raise ValueError("cannot fit a model on an empty training set")
     mu = total["sr"] / n_rows
     s1 = F.col("__sr") - F.col("n") * F.lit(mu)
-    t1 = g1.select(
-        first.key,
-        *[_value(first.form, s1, F.col("n"), lam).alias(c) for lam, c in zip(lams, names(first))],
-        "n",
-    )
+    t1 = g1.select(first.key, *values(0, [s1] * J, F.col("n")), "n")
     tables = [t1]
+    sizes = [known_rows(g1)]
     if len(effects) == 1:
-        return FittedModel(mu, n_rows, effects, lams, tuple(tables))
+        return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes))
 
     rest = [e.key for e in effects[1:]]
-    rows = lookup(train.select(first.key, *rest, rating), t1, first.key, "left", weight="n")
+    rows = lookup(
+        train.select(first.key, *rest, rating), t1, first.key, "left",
+        null_safe=first.nullable, weight="n", table_rows=sizes[0],
+    )
     w = materialize(
         rows.groupBy(*rest).agg(
             F.count(F.lit(1)).alias("__c"),
@@ -158,18 +212,15 @@ def fit(
         grouped = w.groupBy(e.key).agg(
             F.sum("__c").alias("n"), *[F.sum(s).alias(s) for s in sums]
         )
-        t = materialize(
-            grouped.select(
-                e.key,
-                *[_value(e.form, F.col(s), F.col("n"), lam).alias(c) for s, lam, c in zip(sums, lams, names(e))],
-                "n",
-            )
-        )
+        t = materialize(grouped.select(e.key, *values(i, [F.col(s) for s in sums], F.col("n")), "n"))
         tables.append(t)
+        sizes.append(known_rows(t))
         later = [x.key for x in effects[i + 1 :]]
         if not later:
             break
-        attached = lookup(w, t.withColumnRenamed("n", "__n"), e.key, "left", weight="__n")
+        attached = lookup(
+            w, t.withColumnRenamed("n", "__n"), e.key, "left", null_safe=e.nullable, weight="__n", table_rows=sizes[-1]
+        )
         w = materialize(
             attached.groupBy(*later).agg(
                 F.sum("__c").alias("__c"),
@@ -179,7 +230,7 @@ def fit(
                 ],
             )
         )
-    return FittedModel(mu, n_rows, effects, lams, tuple(tables))
+    return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes))
 
 
 def attach(rows: DataFrame, model: FittedModel, upto: int | None = None) -> DataFrame:
@@ -192,7 +243,9 @@ def attach(rows: DataFrame, model: FittedModel, upto: int | None = None) -> Data
     for i in range(k):
         e = model.effects[i]
         t = model.tables[i].select(e.key, *model.value_columns(e), F.col("n").alias(f"__n{i}"))
-        out = lookup(out, t, e.key, "left", weight=f"__n{i}").drop(f"__n{i}")
+        out = lookup(
+            out, t, e.key, "left", null_safe=e.nullable, weight=f"__n{i}", table_rows=model.rows_of(i)
+        ).drop(f"__n{i}")
     return out
 
 

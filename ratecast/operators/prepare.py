@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import (
     bracketed_number_count,
     epoch_instant,
-    is_valid_rating,
+    on_rating_scale,
     release_year,
     strip_title_year,
     utc_year,
@@ -35,7 +35,7 @@ ENRICHED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genre
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rows whose rating is on the half-star scale 0.5..5.0 (null and off-scale dropped)."""
-    return ratings.where(is_valid_rating("rating"))
+    return ratings.where(on_rating_scale("rating"))
 
 
 def movie_years(movies: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def apply_year_fixes(movies: DataFrame, year_fixes: DataFrame) -> DataFrame:
     """
     fixes = year_fixes.select("movie_id", F.col("release_year").alias("fix_year"))
     years = movie_years(movies).select("movie_id", F.col("release_year").alias("raw_year"))
-    joined = lookup(years, fixes, "movie_id", "left")
+    joined = lookup(years, fixes, "movie_id", "left", null_safe=False)
     return joined.select(
         "movie_id",
         "raw_year",
@@ -73,7 +73,7 @@ def title_year_audit(movies: DataFrame, year_fixes: DataFrame) -> DataFrame:
         bracketed_number_count("title").cast("int").alias("n_numbers"),
         release_year("title").alias("raw_year"),
     )
-    joined = lookup(features, fixes, "movie_id", "left")
+    joined = lookup(features, fixes, "movie_id", "left", null_safe=False)
     out = joined.select(
         "movie_id",
         "title",
@@ -112,7 +112,7 @@ def movie_dimension(movies: DataFrame, year_fixes: DataFrame) -> DataFrame:
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row with its movie's title and genres; unmatched rows get nulls."""
     catalogue = movies.select("movie_id", "title", "genres")
-    return lookup(ratings, catalogue, "movie_id", "left").select(*ENRICHED_COLUMNS)
+    return lookup(ratings, catalogue, "movie_id", "left", null_safe=False).select(*ENRICHED_COLUMNS)
 
 
 def add_year_features(rows: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame, year_fixes: DataFrame)
     One row per valid rating row (repeats and re-ratings kept); rated_at is dropped.
     """
     dim = movie_dimension(movies, year_fixes).drop("raw_title")
-    rows = lookup(valid_ratings(ratings), dim, "movie_id", "left")
+    rows = lookup(valid_ratings(ratings), dim, "movie_id", "left", null_safe=False)
     return add_year_features(rows).select(*CLEAN_COLUMNS)
 
 
@@ -140,7 +140,7 @@ def enriched_valid_ratings(ratings: DataFrame, movies: DataFrame, year_fixes: Da
     the enriched rows and the cleaned rows are written afterwards.
     """
     dim = movie_dimension(movies, year_fixes).withColumnRenamed("title", "clean_title")
-    rows = lookup(valid_ratings(ratings), dim, "movie_id", "left")
+    rows = lookup(valid_ratings(ratings), dim, "movie_id", "left", null_safe=False)
     rows = add_year_features(rows)
     return rows.select(
         "user_id",

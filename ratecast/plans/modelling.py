@@ -35,7 +35,7 @@ class YearSplit:
 
 def year_split(clean: DataFrame) -> YearSplit:
     """Train up to 2011, test 2012-2013, hold-out from 2014, by rating year."""
-    rows = materialize(clean.select(*E.SCORING_COLUMNS, "rate_year"))
+    rows = materialize(clean.select(*E.SCORING_COLUMNS, "rate_year"), spread=True)
     year = F.col("rate_year")
     return YearSplit(
         train=rows.where(year <= TRAIN_LAST_YEAR).select(*E.SCORING_COLUMNS),
@@ -159,7 +159,9 @@ def sum_form_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four plain models on test and the final shrunken model on the hold-out."""
     s = _split(spark, data_dir)
-    return E.results_ledger(E.compare_models(s.train, s.test), E.holdout_rmse(s.train, s.holdout, 5.0))
+    variants = M.variants_for(M.PLAIN_EFFECTS, (0.0,)) + M.variants_for(M.REFERENCE_EFFECTS, (5.0,))
+    both = M.fit(s.train, M.PLAIN_EFFECTS, variants=variants)
+    return E.results_ledger(E.compare_fitted(both.variant(0), s.test), E.score_summary(s.holdout, both.variant(1)))
 
 
 def holdout_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ class ModelRegistry:
                     F.col("key").cast(KEY_TYPES[kind]).alias(e.key), F.col("value").alias(e.name), "n"
                 )
             )
-        return M.FittedModel(mu_row["value"], mu_row["n"], M.REFERENCE_EFFECTS, (float("nan"),), tuple(tables))
+        stored = M.Variant(tuple(e.form for e in M.REFERENCE_EFFECTS), float("nan"))
+        return M.FittedModel(mu_row["value"], mu_row["n"], M.REFERENCE_EFFECTS, (stored,), tuple(tables))
 
 
 def fit_production(clean: DataFrame, lam: float = 5.0) -> M.FittedModel:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
-from ratecast.functions.columns import is_valid_rating, utc_day
+from ratecast.functions.columns import is_valid_rating, on_rating_scale, utc_day
 from ratecast.operators.joins import lookup
 from ratecast.operators.quality import RAW_COLUMNS, rejection_reason
 from ratecast.sources.tables import RATINGS_SCHEMA
@@ -66,7 +66,7 @@ def _upsert(agg: DataFrame, log: KeyedChangeLog, checkpoint: str) -> None:
 
 def movie_rating_stats(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Running count, sum and mean of valid ratings per movie."""
-    agg = stream.where(is_valid_rating("rating")).groupBy("movie_id").agg(
+    agg = stream.where(on_rating_scale("rating")).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
     )
     log = KeyedChangeLog(stream.sparkSession, ws.path("table"), ("movie_id",))
@@ -97,7 +97,7 @@ def daily_rating_counts(stream: DataFrame, ws: Workspace) -> DataFrame:
 def latest_pair_rating(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Per (user, movie): the valid rating with the greatest time (greater value on a tie)
     and the number of valid events. An older late event never replaces a newer one."""
-    agg = stream.where(is_valid_rating("rating")).groupBy("user_id", "movie_id").agg(
+    agg = stream.where(on_rating_scale("rating")).groupBy("user_id", "movie_id").agg(
         F.max(F.struct("rated_at", "rating")).alias("latest"), F.count(F.lit(1)).alias("n_events")
     )
     agg = agg.select(

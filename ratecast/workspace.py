@@ -10,9 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def new_run_id() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,10 +39,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder for one family of tables, e.g. a job's outputs or a persistent store."""
@@ -55,14 +57,51 @@ class Workspace:
         return Workspace(self.path(job, f"run-{new_run_id()}"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write the rows to the reliable checkpoint folder and read them back.
+_SESSION_RUN = new_run_id()
+_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, spread: bool = False, **metrics: Column) -> DataFrame:
+    """Cut lineage: write the rows as Parquet below the checkpoint folder and read them back.
 
     Used for intermediate tables that are read several times or whose plan would
-    otherwise grow with every stage (effect tables, split inputs).
+    otherwise grow with every stage (effect tables, split inputs). Parquet keeps them
+    columnar and compressed and gives later joins real size statistics. The row count
+    (and any extra aggregate ``metrics``) are observed during the write itself, so
+    knowing a table's size costs no extra job; see ``known_rows`` and ``observed``.
+    Each table gets its own new folder; nothing is overwritten.
+
+    ``spread`` is for large tables read many times: when the rows arrive in fewer
+    partitions than the session has cores (small inputs stored as a few row groups),
+    they are spread round-robin first so every later pass uses all cores. Inputs that
+    already have enough partitions, as at scale, are written as they are.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    root = checkpoint_root(df.sparkSession).rstrip("/")
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    path = f"{root}/ratecast/intermediate/{_SESSION_RUN}/{new_run_id()}"
+    obs = Observation(f"materialize_{new_run_id()}")
+    df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    values = obs.get
+    _ROWS[out] = int(values["__rows"])
+    _OBSERVED[out] = {k: values[k] for k in metrics}
+    return out
+
+
+_OBSERVED: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def known_rows(df: DataFrame) -> int | None:
+    """The row count of a table returned by ``materialize``, without running a job."""
+    return _ROWS.get(df)
+
+
+def observed(df: DataFrame) -> dict:
+    """The extra metrics observed while ``materialize`` wrote ``df``."""
+    return _OBSERVED.get(df, {})
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
