@@ -221,15 +221,13 @@ def fit(
         attached = lookup(
             w, t.withColumnRenamed("n", "__n"), e.key, "left", null_safe=e.nullable, weight="__n", table_rows=sizes[-1]
         )
-        w = materialize(
-            attached.groupBy(*later).agg(
-                F.sum("__c").alias("__c"),
-                *[
-                    F.sum(F.col(s) - F.col("__c") * F.col(b)).alias(s)
-                    for s, b in zip(sums, names(e))
-                ],
-            )
+        w = attached.groupBy(*later).agg(
+            F.sum("__c").alias("__c"),
+            *[F.sum(F.col(s) - F.col("__c") * F.col(b)).alias(s) for s, b in zip(sums, names(e))],
         )
+        if len(later) > 1:
+            # read twice (next effect and next re-aggregation); the last one only once
+            w = materialize(w)
     return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes))
 
 

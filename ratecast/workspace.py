@@ -57,34 +57,39 @@ class Workspace:
         return Workspace(self.path(job, f"run-{new_run_id()}"))
 
 
-_SESSION_RUN = new_run_id()
 _ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
 
-def materialize(df: DataFrame, spread: bool = False, **metrics: Column) -> DataFrame:
-    """Cut lineage: write the rows as Parquet below the checkpoint folder and read them back.
+def materialize(df: DataFrame, spread: bool = False, columnar: bool = False, **metrics: Column) -> DataFrame:
+    """Cut lineage: checkpoint the rows to the session's reliable checkpoint folder.
 
     Used for intermediate tables that are read several times or whose plan would
-    otherwise grow with every stage (effect tables, split inputs). Parquet keeps them
-    columnar and compressed and gives later joins real size statistics. The row count
-    (and any extra aggregate ``metrics``) are observed during the write itself, so
+    otherwise grow with every stage (effect tables, split inputs). The checkpoint sits
+    in shared storage, so losing an executor does not lose it. The row count (and any
+    extra aggregate ``metrics``) are observed while the checkpoint is written, so
     knowing a table's size costs no extra job; see ``known_rows`` and ``observed``.
-    Each table gets its own new folder; nothing is overwritten.
 
     ``spread`` is for large tables read many times: when the rows arrive in fewer
     partitions than the session has cores (small inputs stored as a few row groups),
     they are spread round-robin first so every later pass uses all cores. Inputs that
     already have enough partitions, as at scale, are written as they are.
+
+    ``columnar`` writes Parquet (below the same folder) instead of a checkpoint, for
+    wide tables whose later passes each read only a few columns.
     """
     root = checkpoint_root(df.sparkSession).rstrip("/")
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
-    path = f"{root}/ratecast/intermediate/{_SESSION_RUN}/{new_run_id()}"
     obs = Observation(f"materialize_{new_run_id()}")
-    df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    observed_df = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(k) for k, c in metrics.items()])
+    if columnar:
+        path = f"{root}/ratecast/columnar/{new_run_id()}"
+        observed_df.write.parquet(path)
+        out = df.sparkSession.read.parquet(path)
+    else:
+        out = observed_df.checkpoint(eager=True)
     values = obs.get
     _ROWS[out] = int(values["__rows"])
     _OBSERVED[out] = {k: values[k] for k in metrics}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ratecast.operators import prepare, split
@@ -26,10 +28,14 @@ def test_quotas_are_exact(spark, data_root):
     assert {s: n for s, (n, _) in report.items()} == sizes
 
 
-def test_draw_ignores_partitioning_and_search_depth(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("joint_limit", [200_000, 1])
+def test_draw_ignores_partitioning_and_search_depth(spark, data_root, monkeypatch, joint_limit):
     rows = splitting.enriched_valid(spark, f"{data_root}/sf0.01")
     first = split.stratified_split(rows, seed=7).where("in_sample").drop("in_sample")
-    monkeypatch.setattr(split, "RANK_LIMIT", 500)
+    # many shallow levels of the hash-prefix search, with and without the joint first pass
+    monkeypatch.setattr(split, "RANK_LIMIT", 50)
+    monkeypatch.setattr(split, "LEVEL_BITS", 3)
+    monkeypatch.setattr(split, "JOINT_LIMIT", joint_limit)
     second = split.stratified_split(rows.repartition(13), seed=7).where("in_sample").drop("in_sample")
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     other_seed = split.stratified_split(rows, seed=8).where("in_sample").drop("in_sample")
