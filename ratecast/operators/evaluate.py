@@ -181,3 +181,23 @@ def coverage_gaps(train: DataFrame, rows: DataFrame) -> DataFrame:
         *[F.count_if(f).alias(name) for name, f in flags],
         F.count_if(any_new).alias("any_new"),
     )
+
+
+def rmse_by_band(rows: DataFrame, fitted: M.FittedModel) -> DataFrame:
+    """RMSE, rows and unscored rows per power-of-ten band of the user's training rows.
+
+    The user effect table already holds every user's training count, so banding costs
+    one more lookup on a table the scoring joins anyway; users absent from it are band 0.
+    """
+    users = fitted.tables[1].select("user_id", F.col("n").alias("__user_n"))
+    scored = M.attach(rows.select(*SCORING_COLUMNS), fitted)
+    scored = lookup(scored, users, "user_id", "left", null_safe=False, weight="__user_n", table_rows=fitted.rows_of(1))
+    raw = M.prediction(fitted)
+    band = F.when(F.col("__user_n").isNull(), F.lit(0)).otherwise(
+        F.pow(F.lit(10.0), F.floor(F.log10(F.col("__user_n")) + F.lit(1e-9))).cast("long")
+    )
+    return scored.groupBy(band.alias("band_low")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(raw.isNull()).alias("n_unscored"),
+        M.rmse(F.col("rating"), F.coalesce(raw, F.lit(0.0))).alias("rmse"),
+    )

@@ -170,6 +170,32 @@ def holdout_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.coverage_gaps(s.train, s.holdout)
 
 
+def rmse_by_user_activity(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Hold-out RMSE of the shrunken model per band of the user's training ratings.
+
+    A user's band is the power of ten at or below their number of training rows
+    (1, 10, 100, ...), or 0 for users unseen in training; the bands show how much the
+    error depends on how much the model knows about the user.
+    """
+    s = _split(spark, data_dir)
+    fitted = M.fit(s.train, M.REFERENCE_EFFECTS, (lam,))
+    return E.rmse_by_band(s.holdout, fitted)
+
+
+def movie_shrinkage(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Per training movie: the plain movie effect, the shrunken one and how far it moved."""
+    s = _split(spark, data_dir)
+    movie = M.REFERENCE_EFFECTS[:1]
+    both = M.fit(s.train, movie, variants=M.variants_for(movie, (0.0, lam)))
+    return both.table(0).select(
+        "movie_id",
+        "n",
+        F.col("b_i_0").alias("b_plain"),
+        F.col("b_i_1").alias("b_shrunk"),
+        (F.col("b_i_0") - F.col("b_i_1")).alias("shift"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Effects are built per penalty in a ``lams`` table so that the
 # same text states a single fit and the whole grid.
@@ -301,3 +327,19 @@ SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE new_genre) AS new_genre,
        count(*) FILTER (WHERE new_user OR new_movie OR new_age OR new_genre) AS any_new
 FROM flags"""
+
+RMSE_BY_USER_ACTIVITY_SQL = f"""WITH {_REFERENCE_5}, {_scored_cte('holdout')},
+per_user AS (SELECT user_id, count(*) AS n FROM train GROUP BY user_id),
+banded AS (
+  SELECT s.rating, s.raw,
+         CASE WHEN p.n IS NULL THEN 0 ELSE CAST(power(10, floor(log10(p.n) + 1e-9)) AS BIGINT) END AS band_low
+  FROM scored s LEFT JOIN per_user p ON p.user_id = s.user_id)
+SELECT band_low, count(*) AS n_rows, count(*) FILTER (WHERE raw IS NULL) AS n_unscored,
+       sqrt(avg(power(rating - coalesce(raw, 0.0), 2))) AS rmse
+FROM banded GROUP BY band_low"""
+
+MOVIE_SHRINKAGE_SQL = f"""WITH {_SPLIT_CTE}
+SELECT movie_id, count(*) AS n, sum(rating - mu.mu) / count(*) AS b_plain,
+       sum(rating - mu.mu) / (count(*) + 5.0) AS b_shrunk,
+       sum(rating - mu.mu) / count(*) - sum(rating - mu.mu) / (count(*) + 5.0) AS shift
+FROM train CROSS JOIN mu GROUP BY movie_id"""
