@@ -7,6 +7,7 @@ constants state the same results for DuckDB over views named like the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.operators import prepare, profile, quality
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL, VALID_RATING_SQL
@@ -20,68 +21,83 @@ def cleaned(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFram
     return materialize(clean) if reuse else clean
 
 
+def cleaned_keys(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The cleaned table's user_id, movie_id and rating, read without the catalogue join.
+
+    Cleaning keeps exactly the valid ratings, one row each: movie ids are unique in the
+    catalogue and in the corrections, so the lookup never adds or drops a row. Profiles
+    that only count users, movies and ratings therefore skip the join and read three
+    columns of the rating table, with the validity filter pushed into the scan.
+    """
+    t = Tables(spark, data_dir)
+    keys = prepare.valid_ratings(t.ratings).select("user_id", "movie_id", "rating")
+    return materialize(keys) if reuse else keys
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the cleaned rating table."""
-    return profile.table_shape(cleaned(spark, data_dir))
+    keys = cleaned_keys(spark, data_dir)
+    n_columns = len(prepare.CLEAN_COLUMNS)
+    return keys.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(n_columns).cast("int").alias("n_columns"))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and movies with valid ratings."""
-    return profile.distinct_counts(cleaned(spark, data_dir))
+    return profile.distinct_counts(cleaned_keys(spark, data_dir))
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of all valid ratings."""
-    return profile.global_mean(cleaned(spark, data_dir))
+    return profile.global_mean(cleaned_keys(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per rating value."""
-    return profile.rating_distribution(cleaned(spark, data_dir))
+    return profile.rating_distribution(cleaned_keys(spark, data_dir))
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings given by each user."""
-    return profile.counts_per(cleaned(spark, data_dir), "user_id")
+    return profile.counts_per(cleaned_keys(spark, data_dir), "user_id")
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings received by each movie."""
-    return profile.counts_per(cleaned(spark, data_dir), "movie_id")
+    return profile.counts_per(cleaned_keys(spark, data_dir), "movie_id")
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-number summaries of ratings per user and of the user id column."""
-    counts = materialize(profile.counts_per(cleaned(spark, data_dir), "user_id"))
+    counts = materialize(profile.counts_per(cleaned_keys(spark, data_dir), "user_id"))
     return profile.activity_summary(counts, "user_id")
 
 
 def movie_popularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-number summaries of ratings per movie and of the movie id column."""
-    counts = materialize(profile.counts_per(cleaned(spark, data_dir), "movie_id"))
+    counts = materialize(profile.counts_per(cleaned_keys(spark, data_dir), "movie_id"))
     return profile.activity_summary(counts, "movie_id")
 
 
 def user_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per rating count, flagged within the activity cap of 141."""
-    counts = profile.counts_per(cleaned(spark, data_dir), "user_id")
+    counts = profile.counts_per(cleaned_keys(spark, data_dir), "user_id")
     return profile.count_distribution(counts, profile.USER_CAP, "n_users")
 
 
 def movie_popularity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per rating count, flagged within the popularity cap of 565."""
-    counts = profile.counts_per(cleaned(spark, data_dir), "movie_id")
+    counts = profile.counts_per(cleaned_keys(spark, data_dir), "movie_id")
     return profile.count_distribution(counts, profile.MOVIE_CAP, "n_movies")
 
 
 def filter_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with at most 141 and movies with at most 565 valid ratings."""
-    return profile.filter_by_count(cleaned(spark, data_dir, reuse=True))
+    return profile.filter_by_count(cleaned_keys(spark, data_dir, reuse=True))
 
 
 def user_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with at most 141 ratings: count and sample standard deviation."""
-    return profile.user_dispersion(cleaned(spark, data_dir))
+    return profile.user_dispersion(cleaned_keys(spark, data_dir))
 
 
 def movie_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
