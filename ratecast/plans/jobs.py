@@ -82,7 +82,7 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str, out: Workspace) -> S
 
 def prepare_train_test(spark: SparkSession, splits: Splits) -> Splits:
     """Split the development rows 90/10 (seed 125) and write train and test together."""
-    inner = inner_split(splits.dev)
+    inner = inner_split(splits.dev, stored=True)
     inner.write.partitionBy("split").parquet(splits.out.path("inner"))
     both = spark.read.parquet(splits.out.path("inner"))
     return Splits(

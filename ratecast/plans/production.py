@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from ratecast.operators import model as M
 from ratecast.operators import prepare
 from ratecast.operators.joins import lookup
+from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources import store as S
 from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, new_run_id
@@ -118,3 +119,23 @@ def refit_model_with_archives(spark: SparkSession, data_dir: str, lam: float = 5
     registry = ModelRegistry.for_session(spark)
     version = registry.publish(fit_production(clean, lam))
     return registry.read(version)
+
+
+# Reference SQL (DuckDB) for the published model fitted on every cleaned row at penalty 5.
+FIT_PRODUCTION_MODEL_SQL = f"""WITH clean AS ({CLEAN_RATINGS_SQL}),
+mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM clean),
+e_i AS (SELECT c.movie_id, sum(c.rating - mu.mu) / (count(*) + 5.0) AS b_i, count(*) AS n
+        FROM clean c CROSS JOIN mu GROUP BY c.movie_id),
+e_u AS (SELECT c.user_id, sum(c.rating - mu.mu - i.b_i) / (count(*) + 5.0) AS b_u, count(*) AS n
+        FROM clean c CROSS JOIN mu JOIN e_i i ON i.movie_id = c.movie_id GROUP BY c.user_id),
+e_v AS (SELECT c.year_diff, avg(c.rating - mu.mu - i.b_i - u.b_u) / (count(*) + 5.0) AS b_v, count(*) AS n
+        FROM clean c CROSS JOIN mu JOIN e_i i ON i.movie_id = c.movie_id JOIN e_u u ON u.user_id = c.user_id
+        GROUP BY c.year_diff),
+e_w AS (SELECT c.genres, avg(c.rating - mu.mu - i.b_i - u.b_u - v.b_v) / (count(*) + 5.0) AS b_w, count(*) AS n
+        FROM clean c CROSS JOIN mu JOIN e_i i ON i.movie_id = c.movie_id JOIN e_u u ON u.user_id = c.user_id
+        JOIN e_v v ON v.year_diff IS NOT DISTINCT FROM c.year_diff GROUP BY c.genres)
+SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS value, n FROM mu
+UNION ALL SELECT 'movie', CAST(movie_id AS VARCHAR), b_i, n FROM e_i
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), b_u, n FROM e_u
+UNION ALL SELECT 'age', CAST(year_diff AS VARCHAR), b_v, n FROM e_v
+UNION ALL SELECT 'genre', genres, b_w, n FROM e_w"""
