@@ -1,14 +1,20 @@
 """A keyed table that streaming queries upsert into, without a table-format library.
 
-Each micro-batch appends its changed rows, tagged with the batch id, to one Parquet
-folder; the current table is the row of the greatest batch id per key (merge on read,
-one partial aggregate). Appending never rewrites earlier rows, so the cost of a batch
-is its own size, not the table's.
+Each micro-batch appends its changed rows to ``log/batch=<id>/``; the current table is
+the row of the greatest batch id per key (merge on read, one partial aggregate).
+Appending never rewrites earlier rows, so the cost of a batch is its own size, not the
+table's.
+
+Every ``compact_every`` batches the current table is written to
+``snapshot/at=<id>/``. A read takes the newest complete snapshot plus only the log
+batches after it (partition pruning on the batch folder), so reads do not grow with
+the length of the stream. Old batches and snapshots are kept, never deleted.
 
 A batch that is replayed after a failure appends the same rows again under the same
 batch id. Rows of one key within one batch are identical (they are the running values
 of a stateful aggregate after that batch), so the reader's choice among them does not
-matter: the upsert is idempotent and no change is lost or double counted.
+matter: the upsert is idempotent and no change is lost or double counted. A snapshot
+written twice for the same batch holds the same rows.
 """
 
 from __future__ import annotations
@@ -20,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BATCH = "__batch"
+BATCH = "batch"
+AT = "at"
 
 
 @dataclass(frozen=True)
@@ -28,17 +35,56 @@ class KeyedChangeLog:
     spark: SparkSession
     root: str
     keys: tuple[str, ...]
+    compact_every: int = 100
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root.rstrip('/')}/log"
+
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.root.rstrip('/')}/snapshot"
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Record the rows of one micro-batch (use as a ``foreachBatch`` function)."""
-        changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(self.root)
+        changes.write.mode("append").parquet(f"{self.log_path}/{BATCH}={int(batch_id)}")
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(int(batch_id), [c for c in changes.columns])
 
-    def current(self, columns: Sequence[str]) -> DataFrame:
-        """The table as of the last recorded batch: the latest row per key."""
-        values = [c for c in columns if c not in self.keys]
+    def compact(self, batch_id: int, columns: Sequence[str]) -> None:
+        """Write the table as of ``batch_id`` as a snapshot later reads start from."""
+        self._current(columns, upto=batch_id).write.mode("append").parquet(
+            f"{self.snapshot_path}/{AT}={int(batch_id)}"
+        )
+
+    def _read(self, path: str, partition: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self.root)
-        except AnalysisException as err:
-            raise LookupError(f"nothing recorded yet under {self.root}") from err
-        latest = log.groupBy(*self.keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("__r"))
+            return self.spark.read.option("basePath", path).parquet(path)
+        except AnalysisException:
+            return None
+
+    def _current(self, columns: Sequence[str], upto: int | None = None) -> DataFrame:
+        values = [c for c in columns if c not in self.keys]
+        log = self._read(self.log_path, BATCH)
+        if log is None:
+            raise LookupError(f"nothing recorded yet under {self.root}")
+        snaps = self._read(self.snapshot_path, AT)
+        start = None
+        if snaps is not None:
+            ats = [r[AT] for r in snaps.select(AT).distinct().collect() if upto is None or r[AT] < upto]
+            start = max(ats) if ats else None
+        parts = []
+        recent = log if start is None else log.where(F.col(BATCH) > F.lit(start))
+        if upto is not None:
+            recent = recent.where(F.col(BATCH) <= F.lit(upto))
+        parts.append(recent.select(*self.keys, *values, F.col(BATCH).cast("long").alias("__b")))
+        if start is not None:
+            base = snaps.where(F.col(AT) == F.lit(start))
+            parts.append(base.select(*self.keys, *values, F.lit(start).cast("long").alias("__b")))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct(F.col("__b"), *[F.col(v) for v in values])).alias("__r"))
         return latest.select(*self.keys, *[F.col(f"__r.{v}").alias(v) for v in values]).select(*columns)
+
+    def current(self, columns: Sequence[str]) -> DataFrame:
+        """The table as of the last recorded batch: the latest row per key."""
+        return self._current(columns)

@@ -68,3 +68,24 @@ def test_late_audit_flags_rows_behind_the_high_water_mark(spark, scratch):
     spark.createDataFrame([(2, 4, 4.0, 4400), (2, 5, 4.0, 6000)], SCHEMA).coalesce(1).write.mode("append").parquet(src)
     late = R.late_rating_audit(R.rating_stream(spark, src, file_glob="*.parquet"), ws, delay_seconds=500)
     assert sorted((r["movie_id"], r["late_by_seconds"], r["batch_id"]) for r in late.collect()) == [(3, 500, 0), (4, 100, 1)]
+
+
+def test_change_log_snapshots_keep_the_latest_row_per_key(spark, scratch):
+    from ratecast.streaming.changelog import KeyedChangeLog
+
+    log = KeyedChangeLog(spark, f"{scratch}/log", ("k",), compact_every=2)
+    batches = [
+        [(1, 10.0), (2, 20.0)],
+        [(1, 11.0)],
+        [(3, 30.0)],
+        [(2, 21.0), (3, 31.0)],
+        [(4, 40.0)],
+    ]
+    for i, rows in enumerate(batches):
+        log.append(spark.createDataFrame(rows, "k bigint, v double"), i)
+    # batches 1 and 3 ended with a snapshot; a replayed batch appends identical rows again
+    log.append(spark.createDataFrame(batches[4], "k bigint, v double"), 4)
+    got = sorted(tuple(r) for r in log.current(["k", "v"]).collect())
+    assert got == [(1, 11.0), (2, 21.0), (3, 31.0), (4, 40.0)]
+    snapshots = spark.read.parquet(log.snapshot_path)
+    assert sorted(r["at"] for r in snapshots.select("at").distinct().collect()) == [1, 3]
