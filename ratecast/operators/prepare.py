@@ -179,3 +179,32 @@ def rating_years(ratings: DataFrame) -> DataFrame:
         epoch_instant("rated_at").alias("rated_ts"),
         utc_year("rated_at").alias("rate_year"),
     )
+
+
+def epoch_to_timestamp(ratings: DataFrame) -> DataFrame:
+    """Each rating with its epoch seconds as a UTC instant."""
+    return ratings.select("user_id", "movie_id", "rated_at", epoch_instant("rated_at").alias("rated_ts"))
+
+
+def derive_year_columns(enriched: DataFrame) -> DataFrame:
+    """Add release year (from the title, uncorrected), rating year and their difference,
+    then drop ``rated_at``: the derive-and-drop step of cleaning, one projection."""
+    return enriched.withColumns(
+        {"release_year": release_year("title"), "rate_year": utc_year("rated_at")}
+    ).withColumn("year_diff", F.col("rate_year") - F.col("release_year")).drop("rated_at")
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], trim: bool = True) -> DataFrame:
+    """Cast text columns to the given types; a value that does not parse becomes null.
+
+    Numbers are read from the text trimmed of spaces when ``trim`` is set. Columns not
+    named in ``types`` pass through unchanged.
+    """
+    out = []
+    for c in df.columns:
+        if c in types:
+            text = F.trim(F.col(c)) if trim else F.col(c)
+            out.append(text.try_cast(types[c]).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -8,8 +8,10 @@ archive's rows twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.functions.columns import tab_delimited
+from ratecast.operators import prepare
 from ratecast.sources import archives as A
 from ratecast.sources import lines as L
 from ratecast.sources import store as S
@@ -41,6 +43,21 @@ def scan_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.scan_movies(A.member_lines(_archives(spark, data_dir), "/movies.dat"))
 
 
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """movies.dat lines of all exports split into three text fields, then typed: the id
+    as a number (null when it does not parse), title and genres as text."""
+    lines = A.member_lines(_archives(spark, data_dir), "/movies.dat").where(F.col("line") != "")
+    parts = F.split(F.col("line"), "::", 3)
+    text = lines.select(
+        "archive_id",
+        "line_no",
+        F.get(parts, 0).alias("movie_id"),
+        F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
+        F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
+    )
+    return prepare.cast_columns(text, {"movie_id": "double"})
+
+
 def normalize_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """ratings.dat lines with every '::' replaced by a tab."""
     lines = A.member_lines(_archives(spark, data_dir), "/ratings.dat")

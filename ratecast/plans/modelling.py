@@ -102,6 +102,17 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.predict(s.test, fitted, keep=E.SCORING_COLUMNS)
 
 
+def fill_missing_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows under the plain four-effect model: the raw prediction (null when a key
+    was unseen in training) and the prediction with a missing value replaced by 0.0."""
+    s = _split(spark, data_dir)
+    fitted = M.fit(s.train, M.PLAIN_EFFECTS, (0.0,))
+    raw = M.prediction(fitted)
+    return M.attach(s.test, fitted).select(
+        "user_id", "movie_id", "rating", raw.alias("raw_prediction"), F.coalesce(raw, F.lit(0.0)).alias("prediction")
+    )
+
+
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the penalty-5 shrunken model over the test rows."""
     scored = predict_ratings(spark, data_dir)
@@ -343,3 +354,6 @@ SELECT movie_id, count(*) AS n, sum(rating - mu.mu) / count(*) AS b_plain,
        sum(rating - mu.mu) / (count(*) + 5.0) AS b_shrunk,
        sum(rating - mu.mu) / count(*) - sum(rating - mu.mu) / (count(*) + 5.0) AS shift
 FROM train CROSS JOIN mu GROUP BY movie_id"""
+
+FILL_MISSING_PREDICTION_SQL = f"""WITH {_PLAIN}, {_scored_cte('test')}
+SELECT user_id, movie_id, rating, raw AS raw_prediction, coalesce(raw, 0.0) AS prediction FROM scored"""

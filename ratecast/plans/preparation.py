@@ -120,3 +120,40 @@ def title_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies whose title year is missing, ambiguous or corrected, for review."""
     t = Tables(spark, data_dir)
     return prepare.title_year_audit(t.movies, t.year_fixes)
+
+
+def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's epoch seconds as a UTC instant."""
+    return prepare.epoch_to_timestamp(Tables(spark, data_dir).ratings)
+
+
+def derive_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid enriched ratings with the year columns derived and rated_at dropped, before
+    corrections and title cleaning are applied."""
+    t = Tables(spark, data_dir)
+    return prepare.derive_year_columns(prepare.enrich_ratings(prepare.valid_ratings(t.ratings), t.movies))
+
+
+def year_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned rating: corrected release year, UTC rating year and their difference."""
+    t = Tables(spark, data_dir)
+    clean = prepare.clean_ratings(t.ratings, t.movies, t.year_fixes)
+    return clean.select("user_id", "movie_id", "release_year", "rate_year", "year_diff")
+
+
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT user_id, movie_id, rated_at, to_timestamp(rated_at) AS rated_ts FROM ratings
+"""
+
+DERIVE_AND_DROP_SQL = f"""
+SELECT r.user_id, r.movie_id, r.rating, m.title, m.genres,
+       TRY_CAST(nullif(regexp_extract(m.title, '\\(([0-9]+)\\)', 1), '') AS INTEGER) AS release_year,
+       {UTC_YEAR_SQL} AS rate_year,
+       {UTC_YEAR_SQL} - TRY_CAST(nullif(regexp_extract(m.title, '\\(([0-9]+)\\)', 1), '') AS INTEGER) AS year_diff
+FROM ratings r LEFT JOIN movies m ON r.movie_id = m.movie_id
+WHERE {VALID_RATING_SQL}
+"""
+
+YEAR_DIFF_SQL = f"""WITH clean AS ({CLEAN_RATINGS_SQL})
+SELECT user_id, movie_id, release_year, rate_year, year_diff FROM clean
+"""

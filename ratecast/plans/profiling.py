@@ -100,6 +100,18 @@ def user_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.user_dispersion(cleaned_keys(spark, data_dir))
 
 
+def left_join_natural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user rating deviation joined to per-user row count on their shared column.
+
+    Two aggregates and a join on ``user_id`` (the column both share), as a profile is
+    often assembled; ``user_dispersion`` computes the same pair in one aggregate.
+    """
+    rows = cleaned_keys(spark, data_dir)
+    deviation = rows.groupBy("user_id").agg(F.stddev_samp("rating").alias("rating_sd"))
+    counts = profile.counts_per(rows, "user_id")
+    return deviation.join(counts, "user_id", "left").select("user_id", "rating_sd", "n")
+
+
 def movie_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: Pearson correlation of years-since-release and rating."""
     return profile.movie_age_correlation(cleaned(spark, data_dir))
@@ -239,3 +251,8 @@ FROM g JOIN l ON g.user_id = l.user_id AND g.movie_id = l.movie_id"""
 ORPHAN_RATINGS_SQL = """
 SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
 FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+LEFT_JOIN_NATURAL_SQL = f"""{CLEAN_CTE},
+d AS (SELECT user_id, stddev_samp(rating) AS rating_sd FROM clean GROUP BY user_id),
+c AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id)
+SELECT d.user_id, d.rating_sd, c.n FROM d LEFT JOIN c ON d.user_id = c.user_id"""

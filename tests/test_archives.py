@@ -177,3 +177,22 @@ def test_scan_movies_of_exports(spark, data_root):
             mid = parts[0].strip(" ")
             want.append((r["archive_id"], line_no, int(mid) if re.fullmatch(r"[+-]?[0-9]+", mid) else None, parts[1], parts[2]))
     assert got == sorted(want, key=lambda x: (x[0], x[1]))
+
+
+def test_cast_columns_of_exports(spark, data_root):
+    from ratecast.plans import archives as plans
+
+    data_dir = f"{data_root}/odd"
+    got = sorted(tuple(r) for r in plans.cast_columns(spark, data_dir).collect())
+    want = []
+    for r in archive_rows(data_dir):
+        for _, line_no, line in brute_lines(r["content"], "/movies.dat"):
+            if line == "":
+                continue
+            parts = line.split("::", 2) + ["", ""]
+            try:
+                number = float(parts[0].strip(" "))
+            except ValueError:
+                number = None
+            want.append((r["archive_id"], line_no, number, parts[1], parts[2]))
+    assert got == sorted(want)
