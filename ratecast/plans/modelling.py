@@ -35,7 +35,7 @@ class YearSplit:
 
 def year_split(clean: DataFrame) -> YearSplit:
     """Train up to 2011, test 2012-2013, hold-out from 2014, by rating year."""
-    rows = materialize(clean.select(*E.SCORING_COLUMNS, "rate_year"), spread=True)
+    rows = materialize(clean.select(*E.SCORING_COLUMNS, "rate_year"), columnar=True)
     year = F.col("rate_year")
     return YearSplit(
         train=rows.where(year <= TRAIN_LAST_YEAR).select(*E.SCORING_COLUMNS),
