@@ -38,12 +38,13 @@ def row_width(df: DataFrame) -> int:
     return 8 + sum(_TYPE_BYTES.get(f.dataType.simpleString(), 8) for f in df.schema.fields)
 
 
-def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BUDGET_BYTES, rows: int | None = None) -> bool:
+def fits_broadcast(table: DataFrame, budget: int | None = None, rows: int | None = None) -> bool:
     """Check the table's estimated size (counted rows times row width) against the budget.
 
     ``rows`` is used when the count is already known (e.g. observed while the table
     was materialized); otherwise the table is counted, stopping past the budget.
     """
+    budget = BROADCAST_BUDGET_BYTES if budget is None else budget
     width = row_width(table)
     if rows is None:
         rows = known_rows(table)
@@ -81,14 +82,15 @@ def lookup(
     null_safe: bool = True,
     weight: str | None = None,
     salts: int = DEFAULT_SALTS,
-    budget: int = BROADCAST_BUDGET_BYTES,
+    budget: int | None = None,
     table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (unique on ``key``) with a size-checked strategy.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The result keeps the row
     columns and, for 'left'/'inner', adds every table column other than the key.
-    ``table_rows`` is the table's row count when the caller already knows it.
+    ``table_rows`` is the table's row count when the caller already knows it;
+    ``budget`` overrides ``BROADCAST_BUDGET_BYTES`` for this lookup.
     """
     rkey = f"__lk_{key}"
     tab = table.withColumnRenamed(key, rkey)

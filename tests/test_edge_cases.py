@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from ratecast.operators import evaluate, joins, prepare, profile
 from ratecast.operators.quantiles import exact_quantiles
 from ratecast.sources import lines as L
@@ -173,4 +171,3 @@ def test_quarantine_reasons_in_order(spark):
     )
     got = sorted((r["rating"] if r["rating"] is not None else -9, r["reason"]) for r in quarantine_invalid_ratings(df).collect())
     assert got == [(-9, "null_rating"), (3.7, "bad_rating"), (4.0, "bad_time"), (4.0, "bad_time")]
-    assert F is not None

@@ -41,3 +41,14 @@ def test_refined_quantiles_match_numpy(spark, monkeypatch):
     got = quantiles.exact_quantiles(df, "v", (0.25, 0.5, 0.75, 0.9))
     want = np.quantile(values, [0.25, 0.5, 0.75, 0.9])
     assert np.allclose(got, want, rtol=0, atol=1e-6)
+
+
+@pytest.mark.parametrize("query", ["compare_models", "lambda_sweep", "holdout_coverage_gaps"])
+def test_queries_on_the_salted_path_match_sql(spark, data_root, monkeypatch, query):
+    # every lookup shuffles and salts hot keys instead of broadcasting
+    from compare import assert_same_rows
+    from ratecast.plans import modelling
+
+    monkeypatch.setattr(joins, "BROADCAST_BUDGET_BYTES", 0)
+    data_dir = f"{data_root}/odd"
+    assert_same_rows(getattr(modelling, query)(spark, data_dir), data_dir, getattr(modelling, f"{query.upper()}_SQL"))
