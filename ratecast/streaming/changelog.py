@@ -68,7 +68,9 @@ class KeyedChangeLog:
         log = self._read(self.log_path, BATCH)
         if log is None:
             raise LookupError(f"nothing recorded yet under {self.root}")
-        snaps = self._read(self.snapshot_path, AT)
+        batches = [r[BATCH] for r in log.select(BATCH).distinct().collect()]
+        could_compact = self.compact_every and max(batches) + 1 >= self.compact_every
+        snaps = self._read(self.snapshot_path, AT) if could_compact else None
         start = None
         if snaps is not None:
             ats = [r[AT] for r in snaps.select(AT).distinct().collect() if upto is None or r[AT] < upto]
@@ -88,3 +90,7 @@ class KeyedChangeLog:
     def current(self, columns: Sequence[str]) -> DataFrame:
         """The table as of the last recorded batch: the latest row per key."""
         return self._current(columns)
+
+    def as_of(self, columns: Sequence[str], batch_id: int) -> DataFrame:
+        """The table as it was after ``batch_id``, ignoring any later batches."""
+        return self._current(columns, upto=batch_id)

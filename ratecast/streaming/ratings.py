@@ -176,11 +176,14 @@ def late_rating_audit(stream: DataFrame, ws: Workspace, delay_seconds: int = 864
     audit_path = ws.path("late")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            prior = marks.current(["stream", "max_rated_at"]).first()
-            seen_before = prior["max_rated_at"] if prior else None
-        except LookupError:
-            seen_before = None
+        # the mark as of the previous batch: a replayed batch must not see its own mark
+        seen_before = None
+        if batch_id > 0:
+            try:
+                prior = marks.as_of(["stream", "max_rated_at"], batch_id - 1).first()
+                seen_before = prior["max_rated_at"] if prior else None
+            except LookupError:
+                seen_before = None
         late = flag_late(batch, seen_before, delay_seconds).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         # A replayed batch writes a second attempt beside the first; readers keep one.
         late.write.parquet(f"{audit_path}/batch={int(batch_id)}/attempt={new_run_id()}")

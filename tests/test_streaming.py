@@ -87,5 +87,7 @@ def test_change_log_snapshots_keep_the_latest_row_per_key(spark, scratch):
     log.append(spark.createDataFrame(batches[4], "k bigint, v double"), 4)
     got = sorted(tuple(r) for r in log.current(["k", "v"]).collect())
     assert got == [(1, 11.0), (2, 21.0), (3, 31.0), (4, 40.0)]
+    # the table as it was after a given batch ignores everything later
+    assert sorted(tuple(r) for r in log.as_of(["k", "v"], 2).collect()) == [(1, 11.0), (2, 20.0), (3, 30.0)]
     snapshots = spark.read.parquet(log.snapshot_path)
     assert sorted(r["at"] for r in snapshots.select("at").distinct().collect()) == [1, 3]
