@@ -79,7 +79,7 @@ def lambda_sweep(
     train: DataFrame,
     test: DataFrame,
     lams: Sequence[float] = M.PENALTY_GRID,
-    effects: Sequence[M.Effect] = M.REFERENCE_EFFECTS,
+    effects: Sequence[M.Effect] = M.SHRUNKEN_EFFECTS,
 ) -> DataFrame:
     """Test RMSE of the shrunken model refitted at every penalty of the grid."""
     return sweep_fitted(M.fit(train, effects, tuple(float(x) for x in lams)), test)
@@ -127,7 +127,7 @@ def holdout_rmse(
     train: DataFrame,
     holdout: DataFrame,
     lam: float = 5.0,
-    effects: Sequence[M.Effect] = M.REFERENCE_EFFECTS,
+    effects: Sequence[M.Effect] = M.SHRUNKEN_EFFECTS,
 ) -> DataFrame:
     """One row: RMSE, rows and unscored rows of ``holdout`` under the model fitted on ``train``."""
     fitted = M.fit(train, effects, (float(lam),))

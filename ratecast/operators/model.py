@@ -4,8 +4,8 @@ Effects are fitted once each, in order, on what the earlier ones leave. For a gr
 n training rows with residual sum S (rating minus mu minus earlier effects):
 
 * ``sum`` form:  b = S / (n + lam); the plain (unshrunken) effect is the case lam = 0;
-* ``mean`` form: b = (S / n) / (n + lam), the form the reference model uses for its
-  age and genre effects.
+* ``mean`` form: b = (S / n) / (n + lam), the form the reported shrunken model uses
+  for its age and genre effects (n times smaller than the sum form).
 
 Null keys are groups of their own and match only null keys when looked up.
 
@@ -56,8 +56,8 @@ PLAIN_EFFECTS = (
     Effect(GENRE, "b_w", "sum"),
 )
 
-# The reference's shrunken model: sums for movie and user, means for age and genre.
-REFERENCE_EFFECTS = (
+# The shrunken model the analysis reports: sums for movie and user, means for age and genre.
+SHRUNKEN_EFFECTS = (
     Effect(MOVIE, "b_i", "sum", nullable=False),
     Effect(USER, "b_u", "sum", nullable=False),
     Effect(AGE, "b_v", "mean"),
@@ -151,7 +151,7 @@ def variants_for(effects: Sequence[Effect], lams: Sequence[float]) -> tuple[Vari
 
 def fit(
     train: DataFrame,
-    effects: Sequence[Effect] = REFERENCE_EFFECTS,
+    effects: Sequence[Effect] = SHRUNKEN_EFFECTS,
     lams: Sequence[float] = (5.0,),
     rating: str = "rating",
     variants: Sequence[Variant] | None = None,
@@ -266,7 +266,7 @@ def predict(
     """Score ``rows`` with a single-penalty model.
 
     ``prediction`` is mu plus the four looked-up effects, never clipped; when any effect
-    is unknown it is ``fallback`` (0.0, as the reference model does) and ``scored`` is
+    is unknown it is ``fallback`` (0.0 by default, not mu) and ``scored`` is
     false.
     """
     cols = list(keep) if keep is not None else rows.columns

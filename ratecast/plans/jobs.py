@@ -120,7 +120,7 @@ def tune_shrinkage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The tuning job: sweep the penalty 0..10 by 0.5 on train/test and mark the best."""
     out = _workspace(spark, "tune_shrinkage", out_dir)
     s = prepare_train_test(spark, prepare_dev_holdout(spark, data_dir, out))
-    grid = M.fit(s.train, M.REFERENCE_EFFECTS, M.PENALTY_GRID)
+    grid = M.fit(s.train, M.SHRUNKEN_EFFECTS, M.PENALTY_GRID)
     sweep = write_table(E.sweep_fitted(grid, s.test), out.path("sweep"))
     return E.mark_best(sweep)
 
@@ -134,14 +134,14 @@ def rating_model_report(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _workspace(spark, "rating_model_report", out_dir)
     s = prepare_train_test(spark, prepare_dev_holdout(spark, data_dir, out))
     # The plain model and the 21 shrunken variants share every pass over the rows.
-    variants = M.variants_for(M.PLAIN_EFFECTS, (0.0,)) + M.variants_for(M.REFERENCE_EFFECTS, M.PENALTY_GRID)
+    variants = M.variants_for(M.PLAIN_EFFECTS, (0.0,)) + M.variants_for(M.SHRUNKEN_EFFECTS, M.PENALTY_GRID)
     both = M.fit(s.train, M.PLAIN_EFFECTS, variants=variants)
     plain = both.variant(0)
     grid = both.subset(range(1, len(variants)))
     _write_effects(plain, out.path("plain_effects"))
     comparison = E.compare_fitted(plain, s.test)
     write_table(E.sweep_fitted(grid, s.test), out.path("sweep"))
-    final = grid.at(FINAL_PENALTY, [e.form for e in M.REFERENCE_EFFECTS])
+    final = grid.at(FINAL_PENALTY, [e.form for e in M.SHRUNKEN_EFFECTS])
     _write_effects(final, out.path("final_effects"))
     scored = E.score_summary(s.holdout, final)
     ledger = E.results_ledger(comparison, scored, with_unscored=True)

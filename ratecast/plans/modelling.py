@@ -77,28 +77,28 @@ def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunken movie effect at penalty 5."""
-    return _effect(spark, data_dir, M.REFERENCE_EFFECTS, 5.0, 0)
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 0)
 
 
 def user_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunken user effect at penalty 5."""
-    return _effect(spark, data_dir, M.REFERENCE_EFFECTS, 5.0, 1)
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 1)
 
 
 def age_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunken age effect at penalty 5, mean residual over (n + penalty)."""
-    return _effect(spark, data_dir, M.REFERENCE_EFFECTS, 5.0, 2)
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 2)
 
 
 def genre_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunken genre effect at penalty 5, mean residual over (n + penalty)."""
-    return _effect(spark, data_dir, M.REFERENCE_EFFECTS, 5.0, 3)
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 3)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the shrunken four-effect model at penalty 5."""
     s = _split(spark, data_dir)
-    fitted = M.fit(s.train, M.REFERENCE_EFFECTS, (5.0,))
+    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (5.0,))
     return M.predict(s.test, fitted, keep=E.SCORING_COLUMNS)
 
 
@@ -170,7 +170,7 @@ def sum_form_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four plain models on test and the final shrunken model on the hold-out."""
     s = _split(spark, data_dir)
-    variants = M.variants_for(M.PLAIN_EFFECTS, (0.0,)) + M.variants_for(M.REFERENCE_EFFECTS, (5.0,))
+    variants = M.variants_for(M.PLAIN_EFFECTS, (0.0,)) + M.variants_for(M.SHRUNKEN_EFFECTS, (5.0,))
     both = M.fit(s.train, M.PLAIN_EFFECTS, variants=variants)
     return E.results_ledger(E.compare_fitted(both.variant(0), s.test), E.score_summary(s.holdout, both.variant(1)))
 
@@ -189,14 +189,14 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str, lam: float = 5.0)
     error depends on how much the model knows about the user.
     """
     s = _split(spark, data_dir)
-    fitted = M.fit(s.train, M.REFERENCE_EFFECTS, (lam,))
+    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (lam,))
     return E.rmse_by_band(s.holdout, fitted)
 
 
 def movie_shrinkage(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
     """Per training movie: the plain movie effect, the shrunken one and how far it moved."""
     s = _split(spark, data_dir)
-    movie = M.REFERENCE_EFFECTS[:1]
+    movie = M.SHRUNKEN_EFFECTS[:1]
     both = M.fit(s.train, movie, variants=M.variants_for(movie, (0.0, lam)))
     return both.table(0).select(
         "movie_id",
@@ -259,24 +259,24 @@ def _scored_cte(rows: str) -> str:
 
 
 _PLAIN = _effects_cte(("sum", "sum", "sum", "sum"), "VALUES (0)")
-_REFERENCE_5 = _effects_cte(("sum", "sum", "mean", "mean"), "VALUES (5)")
+_SHRUNKEN_5 = _effects_cte(("sum", "sum", "mean", "mean"), "VALUES (5)")
 _SUM_5 = _effects_cte(("sum", "sum", "sum", "sum"), "VALUES (5)")
-_REFERENCE_GRID = _effects_cte(("sum", "sum", "mean", "mean"), "SELECT range / 2.0 FROM range(0, 21)")
+_SHRUNKEN_GRID = _effects_cte(("sum", "sum", "mean", "mean"), "SELECT range / 2.0 FROM range(0, 21)")
 
 MOVIE_EFFECT_SQL = f"WITH {_PLAIN} SELECT movie_id, b_i, n FROM e_i"
 USER_EFFECT_SQL = f"WITH {_PLAIN} SELECT user_id, b_u, n FROM e_u"
 AGE_EFFECT_SQL = f"WITH {_PLAIN} SELECT year_diff, b_v, n FROM e_v"
 GENRE_EFFECT_SQL = f"WITH {_PLAIN} SELECT genres, b_w, n FROM e_w"
-MOVIE_EFFECT_REG_SQL = f"WITH {_REFERENCE_5} SELECT movie_id, b_i, n FROM e_i"
-USER_EFFECT_REG_SQL = f"WITH {_REFERENCE_5} SELECT user_id, b_u, n FROM e_u"
-AGE_EFFECT_REG_SQL = f"WITH {_REFERENCE_5} SELECT year_diff, b_v, n FROM e_v"
-GENRE_EFFECT_REG_SQL = f"WITH {_REFERENCE_5} SELECT genres, b_w, n FROM e_w"
+MOVIE_EFFECT_REG_SQL = f"WITH {_SHRUNKEN_5} SELECT movie_id, b_i, n FROM e_i"
+USER_EFFECT_REG_SQL = f"WITH {_SHRUNKEN_5} SELECT user_id, b_u, n FROM e_u"
+AGE_EFFECT_REG_SQL = f"WITH {_SHRUNKEN_5} SELECT year_diff, b_v, n FROM e_v"
+GENRE_EFFECT_REG_SQL = f"WITH {_SHRUNKEN_5} SELECT genres, b_w, n FROM e_w"
 
-PREDICT_RATINGS_SQL = f"""WITH {_REFERENCE_5}, {_scored_cte('test')}
+PREDICT_RATINGS_SQL = f"""WITH {_SHRUNKEN_5}, {_scored_cte('test')}
 SELECT user_id, movie_id, year_diff, genres, rating, coalesce(raw, 0.0) AS prediction, raw IS NOT NULL AS scored
 FROM scored"""
 
-RMSE_SQL = f"""WITH {_REFERENCE_5}, {_scored_cte('test')}
+RMSE_SQL = f"""WITH {_SHRUNKEN_5}, {_scored_cte('test')}
 SELECT sqrt(avg(power(rating - coalesce(raw, 0.0), 2))) AS rmse, count(*) AS n FROM scored"""
 
 ATTACH_EFFECTS_SQL = f"""WITH {_PLAIN}, {_scored_cte('test')}
@@ -300,7 +300,7 @@ SELECT CAST(model AS INTEGER) AS model,
        CAST(count(*) AS BIGINT) AS n_rows
 FROM per_model GROUP BY model"""
 
-LAMBDA_SWEEP_SQL = f"""WITH {_REFERENCE_GRID}, {_scored_cte('test')}
+LAMBDA_SWEEP_SQL = f"""WITH {_SHRUNKEN_GRID}, {_scored_cte('test')}
 SELECT lam, sqrt(avg(power(rating - coalesce(raw, 0.0), 2))) AS rmse FROM scored GROUP BY lam"""
 
 BEST_LAMBDA_SQL = f"""WITH sweep AS ({LAMBDA_SWEEP_SQL})
@@ -311,7 +311,7 @@ xs AS (SELECT CAST(row_number() OVER (ORDER BY lam) AS INTEGER) AS i, lam AS lam
 ys AS (SELECT CAST(row_number() OVER (ORDER BY rmse) AS INTEGER) AS i, rmse AS rmse_q FROM sweep)
 SELECT xs.i, lam_q, rmse_q FROM xs JOIN ys ON xs.i = ys.i"""
 
-FINAL_HOLDOUT_RMSE_SQL = f"""WITH {_REFERENCE_5}, {_scored_cte('holdout')}
+FINAL_HOLDOUT_RMSE_SQL = f"""WITH {_SHRUNKEN_5}, {_scored_cte('holdout')}
 SELECT sqrt(avg(power(rating - coalesce(raw, 0.0), 2))) AS rmse, count(*) AS n_rows,
        count(*) FILTER (WHERE raw IS NULL) AS n_unscored FROM scored"""
 
@@ -339,7 +339,7 @@ SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE new_user OR new_movie OR new_age OR new_genre) AS any_new
 FROM flags"""
 
-RMSE_BY_USER_ACTIVITY_SQL = f"""WITH {_REFERENCE_5}, {_scored_cte('holdout')},
+RMSE_BY_USER_ACTIVITY_SQL = f"""WITH {_SHRUNKEN_5}, {_scored_cte('holdout')},
 per_user AS (SELECT user_id, count(*) AS n FROM train GROUP BY user_id),
 banded AS (
   SELECT s.rating, s.raw,

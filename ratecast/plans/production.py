@@ -64,19 +64,19 @@ class ModelRegistry:
         long = self.read(version)
         mu_row = long.where(F.col("effect") == "mu").first()
         tables = []
-        for kind, e in zip(KINDS, M.REFERENCE_EFFECTS):
+        for kind, e in zip(KINDS, M.SHRUNKEN_EFFECTS):
             tables.append(
                 long.where(F.col("effect") == kind).select(
                     F.col("key").cast(KEY_TYPES[kind]).alias(e.key), F.col("value").alias(e.name), "n"
                 )
             )
-        stored = M.Variant(tuple(e.form for e in M.REFERENCE_EFFECTS), float("nan"))
-        return M.FittedModel(mu_row["value"], mu_row["n"], M.REFERENCE_EFFECTS, (stored,), tuple(tables))
+        stored = M.Variant(tuple(e.form for e in M.SHRUNKEN_EFFECTS), float("nan"))
+        return M.FittedModel(mu_row["value"], mu_row["n"], M.SHRUNKEN_EFFECTS, (stored,), tuple(tables))
 
 
 def fit_production(clean: DataFrame, lam: float = 5.0) -> M.FittedModel:
-    """The reference-form shrunken model fitted on every cleaned row."""
-    return M.fit(clean.select("user_id", "movie_id", "year_diff", "genres", "rating"), M.REFERENCE_EFFECTS, (lam,))
+    """The shrunken model (sum, sum, mean, mean forms) fitted on every cleaned row."""
+    return M.fit(clean.select("user_id", "movie_id", "year_diff", "genres", "rating"), M.SHRUNKEN_EFFECTS, (lam,))
 
 
 def fit_production_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:

@@ -29,14 +29,14 @@ PLAIN = {
     "b_v": {0: 7 / 24, 1: -5 / 36, 2: -1 / 6},
     "b_w": {"A": -1 / 9, "B": 2 / 9},
 }
-REFERENCE_0 = {**PLAIN, "b_v": {0: 7 / 48, 1: -5 / 108, 2: -1 / 6}, "b_w": {"A": -53 / 3456, "B": 7 / 108}}
-REFERENCE_1 = {
+SHRUNKEN_0 = {**PLAIN, "b_v": {0: 7 / 48, 1: -5 / 108, 2: -1 / 6}, "b_w": {"A": -53 / 3456, "B": 7 / 108}}
+SHRUNKEN_1 = {
     "b_i": {10: 1 / 2, 20: -1 / 3, 30: -1 / 2},
     "b_u": {1: 5 / 18, 2: -7 / 18, 3: 0.0},
     "b_v": {0: 11 / 54, 1: -5 / 72, 2: -1 / 4},
     "b_w": {"A": 1 / 864, "B": -1 / 72},
 }
-SUM_1 = {**REFERENCE_1, "b_v": {0: 11 / 27, 1: -5 / 24, 2: -1 / 4}, "b_w": {"A": -53 / 1080, "B": 7 / 108}}
+SUM_1 = {**SHRUNKEN_1, "b_v": {0: 11 / 27, 1: -5 / 24, 2: -1 / 4}, "b_w": {"A": -53 / 1080, "B": 7 / 108}}
 
 
 def effects_of(fitted: M.FittedModel) -> dict:
@@ -62,8 +62,8 @@ def rows(spark):
     "effects,lam,want,test_rmse",
     [
         (M.PLAIN_EFFECTS, 0.0, PLAIN, 2.620563),
-        (M.REFERENCE_EFFECTS, 0.0, REFERENCE_0, 2.530345),
-        (M.REFERENCE_EFFECTS, 1.0, REFERENCE_1, 2.452825),
+        (M.SHRUNKEN_EFFECTS, 0.0, SHRUNKEN_0, 2.530345),
+        (M.SHRUNKEN_EFFECTS, 1.0, SHRUNKEN_1, 2.452825),
         (M.SUM_EFFECTS, 1.0, SUM_1, 2.523467),
     ],
 )
@@ -79,7 +79,7 @@ def test_effects_and_rmse(rows, effects, lam, want, test_rmse):
 
 def test_unseen_key_scores_zero_not_mu(rows):
     train, test = rows
-    fitted = M.fit(train, M.REFERENCE_EFFECTS, (5.0,))
+    fitted = M.fit(train, M.SHRUNKEN_EFFECTS, (5.0,))
     scored = {r["movie_id"]: (r["prediction"], r["scored"]) for r in M.predict(test, fitted).collect()}
     assert scored[40] == (0.0, False)
     assert scored[30][1] and scored[20][1]
@@ -98,9 +98,9 @@ def test_plain_models_one_to_four(rows):
 
 def test_grid_fit_equals_separate_fits(rows):
     train, test = rows
-    grid = M.fit(train, M.REFERENCE_EFFECTS, (0.0, 1.0, 5.0))
+    grid = M.fit(train, M.SHRUNKEN_EFFECTS, (0.0, 1.0, 5.0))
     for lam in (0.0, 1.0, 5.0):
-        single = M.fit(train, M.REFERENCE_EFFECTS, (lam,))
+        single = M.fit(train, M.SHRUNKEN_EFFECTS, (lam,))
         assert_effects(effects_of(grid.at(lam)), effects_of(single))
     sweep = {r["lam"]: r["rmse"] for r in E.sweep_fitted(grid, test).collect()}
     assert round(sweep[0.0], 6) == 2.530345 and round(sweep[1.0], 6) == 2.452825

@@ -55,7 +55,7 @@ def test_report_sweep_equals_separate_fits(spark, report):
     sweep = {r["lam"]: r["rmse"] for r in spark.read.parquet(f"{out}/sweep").collect()}
     assert sorted(sweep) == [k / 2 for k in range(21)]
     for lam in (0.0, 3.5, 10.0):
-        fitted = M.fit(train, M.REFERENCE_EFFECTS, (lam,))
+        fitted = M.fit(train, M.SHRUNKEN_EFFECTS, (lam,))
         alone = E.score_summary(test, fitted).first()["rmse"]
         assert math.isclose(sweep[lam], alone, rel_tol=1e-9)
 
@@ -64,7 +64,7 @@ def test_report_holdout_never_feeds_the_fit(spark, report):
     out, _ = report
     train, _, holdout = _written_splits(spark, out)
     effects = spark.read.parquet(f"{out}/final_effects/b_i")
-    fitted = M.fit(train, M.REFERENCE_EFFECTS, (5.0,))
+    fitted = M.fit(train, M.SHRUNKEN_EFFECTS, (5.0,))
     assert _rows(effects) == _rows(fitted.table(0))
     assert holdout.count() > 0
 
