@@ -85,17 +85,30 @@ def lambda_sweep(
     return sweep_fitted(M.fit(train, effects, tuple(float(x) for x in lams)), test)
 
 
+# Variants scored per pass: each carries four effect columns, and whole-stage codegen
+# stops above spark.sql.codegen.maxFields (100 by default), so longer grids are chunked.
+VARIANTS_PER_PASS = 22
+
+
 def sweep_fitted(fitted: M.FittedModel, test: DataFrame) -> DataFrame:
     """Test RMSE of a grid-fitted model at every penalty of its grid."""
     lams = fitted.lams
-    scored = M.attach(test.select(*SCORING_COLUMNS), fitted)
-    aggs = [
-        M.rmse(F.col("rating"), F.coalesce(M.prediction(fitted, j=j), F.lit(0.0))).alias(f"rmse_{j}")
-        for j in range(len(lams))
-    ]
-    wide = scored.agg(*aggs)
-    rows = [(f"CAST({lam!r} AS DOUBLE)", f"rmse_{j}") for j, lam in enumerate(lams)]
-    return _stack(wide, rows, "lam double, rmse double")
+    out = None
+    for start in range(0, len(lams), VARIANTS_PER_PASS):
+        js = list(range(start, min(start + VARIANTS_PER_PASS, len(lams))))
+        part = fitted.subset(js)
+        scored = M.attach(test.select(*SCORING_COLUMNS), part)
+        aggs = [
+            M.rmse(F.col("rating"), F.coalesce(M.prediction(part, j=None if len(js) == 1 else i), F.lit(0.0))).alias(
+                f"rmse_{i}"
+            )
+            for i in range(len(js))
+        ]
+        wide = scored.agg(*aggs)
+        rows = [(f"CAST({lams[j]!r} AS DOUBLE)", f"rmse_{i}") for i, j in enumerate(js)]
+        chunk = _stack(wide, rows, "lam double, rmse double")
+        out = chunk if out is None else out.unionByName(chunk)
+    return out
 
 
 def best_lambda(sweep: DataFrame) -> DataFrame:

@@ -132,6 +132,8 @@ class FittedModel:
     def subset(self, js: Sequence[int]) -> "FittedModel":
         """The grid fit restricted to variants ``js``, renumbered from 0."""
         js = list(js)
+        if js == list(range(len(self.variants))):
+            return self
         if len(js) == 1:
             return self.variant(js[0])
         tables = tuple(

@@ -121,3 +121,13 @@ def test_null_keys_are_their_own_group(spark):
     assert ages == {None: 2, 1: 1}
     scored = {r["year_diff"]: r["scored"] for r in M.predict(test, fitted).collect()}
     assert scored == {None: True, 7: False}
+
+
+def test_long_grids_are_scored_in_chunks(rows, monkeypatch):
+    train, test = rows
+    grid = M.fit(train, M.SHRUNKEN_EFFECTS, (0.0, 0.5, 1.0, 1.5, 2.0))
+    whole = {r["lam"]: r["rmse"] for r in E.sweep_fitted(grid, test).collect()}
+    monkeypatch.setattr(E, "VARIANTS_PER_PASS", 2)
+    chunked = {r["lam"]: r["rmse"] for r in E.sweep_fitted(grid, test).collect()}
+    assert whole.keys() == chunked.keys() and all(math.isclose(whole[k], chunked[k]) for k in whole)
+    assert round(whole[0.0], 6) == 2.530345 and round(whole[1.0], 6) == 2.452825
