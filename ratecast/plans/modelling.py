@@ -10,6 +10,7 @@ constants state the same results for DuckDB over views named like the tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ TRAIN_LAST_YEAR = 2011
 TEST_LAST_YEAR = 2013
 
 
+def _year_start(year: int) -> int:
+    """Epoch seconds at the start of a UTC calendar year."""
+    return int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
 @dataclass(frozen=True)
 class YearSplit:
     train: DataFrame
@@ -45,8 +51,27 @@ def year_split(clean: DataFrame) -> YearSplit:
 
 
 def _split(spark: SparkSession, data_dir: str) -> YearSplit:
+    """The rating-year split, with each side's time range pushed into the rating scan.
+
+    A rating year up to Y is exactly rated_at before the start of year Y + 1 (UTC), so
+    each side filters the raw ``rated_at`` column: Parquet skips row groups and files
+    by their min/max, and since ratings arrive roughly in time order the test and
+    hold-out sides read only the recent part of the table. Each side is recomputed
+    (scan, filter, catalogue lookup) rather than written out, which costs less than a
+    copy of the table.
+    """
     t = Tables(spark, data_dir)
-    return year_split(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes))
+    train_end, test_end = _year_start(TRAIN_LAST_YEAR + 1), _year_start(TEST_LAST_YEAR + 1)
+    at = F.col("rated_at")
+
+    def side(cond):
+        return prepare.clean_ratings(t.ratings.where(cond), t.movies, t.year_fixes).select(*E.SCORING_COLUMNS)
+
+    return YearSplit(
+        train=side(at < train_end),
+        test=side((at >= train_end) & (at < test_end)),
+        holdout=side(at >= test_end),
+    )
 
 
 def _effect(spark: SparkSession, data_dir: str, effects, lam: float, index: int) -> DataFrame:

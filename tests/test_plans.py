@@ -59,3 +59,10 @@ def test_large_lookup_tables_are_salted_not_broadcast(spark):
     assert "__salt" in text
     small = plan_text(joins.lookup(rows, table, "k"))
     assert "BroadcastHashJoin" in small
+
+
+def test_year_split_pushes_time_ranges_into_the_scan(spark, data_root):
+    from ratecast.plans.modelling import _split
+
+    text = plan_text(_split(spark, f"{data_root}/sf0.001").test)
+    assert "PushedFilters: [IsNotNull(rated_at), GreaterThanOrEqual(rated_at,1325376000), LessThan(rated_at,1388534400)" in text
