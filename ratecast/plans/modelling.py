@@ -21,7 +21,6 @@ from ratecast.operators import model as M
 from ratecast.operators import prepare
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources.tables import Tables
-from ratecast.workspace import materialize
 
 TRAIN_LAST_YEAR = 2011
 TEST_LAST_YEAR = 2013
@@ -39,17 +38,6 @@ class YearSplit:
     holdout: DataFrame
 
 
-def year_split(clean: DataFrame) -> YearSplit:
-    """Train up to 2011, test 2012-2013, hold-out from 2014, by rating year."""
-    rows = materialize(clean.select(*E.SCORING_COLUMNS, "rate_year"), columnar=True)
-    year = F.col("rate_year")
-    return YearSplit(
-        train=rows.where(year <= TRAIN_LAST_YEAR).select(*E.SCORING_COLUMNS),
-        test=rows.where((year > TRAIN_LAST_YEAR) & (year <= TEST_LAST_YEAR)).select(*E.SCORING_COLUMNS),
-        holdout=rows.where(year > TEST_LAST_YEAR).select(*E.SCORING_COLUMNS),
-    )
-
-
 def _split(spark: SparkSession, data_dir: str) -> YearSplit:
     """The rating-year split, with each side's time range pushed into the rating scan.
 
