@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.quantiles import exact_quantiles, six_numbers
+from ratecast.workspace import known_rows, materialize, observed
 
 USER_CAP = 141
 MOVIE_CAP = 565
@@ -151,12 +152,15 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 250) -> Da
 
 
 def profile_summary(clean: DataFrame) -> DataFrame:
-    """One summary row of the cleaned ratings (see ``profile_ratings``)."""
+    """One summary row of the cleaned ratings (see ``profile_ratings``).
+
+    The per-user and per-movie count tables are written once; their row counts are the
+    distinct users and movies and their largest counts are observed while writing, so
+    no distinct aggregate over the rows is needed.
+    """
     spark = clean.sparkSession
     base = clean.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
         F.avg("rating").alias("mu"),
         F.count_if(F.col("year_diff").isNull()).alias("null_year_diff"),
         F.count_if(F.col("genres").isNull()).alias("null_genres"),
@@ -168,19 +172,19 @@ def profile_summary(clean: DataFrame) -> DataFrame:
         .limit(2)
         .collect()
     )
-    users = counts_per(clean, "user_id")
-    movies = counts_per(clean, "movie_id")
+    users = materialize(counts_per(clean, "user_id"), top=F.max("n"))
+    movies = materialize(counts_per(clean, "movie_id"), top=F.max("n"))
     row = (
         base["n_rows"],
-        base["n_users"],
-        base["n_movies"],
+        known_rows(users),
+        known_rows(movies),
         base["mu"],
         top[0]["rating"] if len(top) > 0 else None,
         top[1]["rating"] if len(top) > 1 else None,
         third_quartile(users),
         third_quartile(movies),
-        users.agg(F.max("n")).first()[0],
-        movies.agg(F.max("n")).first()[0],
+        observed(users)["top"],
+        observed(movies)["top"],
         base["null_year_diff"],
         base["null_genres"],
         base["unmatched_rows"],
