@@ -196,18 +196,22 @@ def coverage_gaps(train: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def rmse_by_band(rows: DataFrame, fitted: M.FittedModel) -> DataFrame:
-    """RMSE, rows and unscored rows per power-of-ten band of the user's training rows.
+def rmse_by_band(rows: DataFrame, fitted: M.FittedModel, effect: int = 1) -> DataFrame:
+    """RMSE, rows and unscored rows per power-of-ten band of a key's training rows.
 
-    The user effect table already holds every user's training count, so banding costs
-    one more lookup on a table the scoring joins anyway; users absent from it are band 0.
+    ``effect`` picks the key (0 movie, 1 user): its effect table already holds every
+    key's training count, so banding costs one more lookup on a table the scoring joins
+    anyway; keys absent from it are band 0.
     """
-    users = fitted.tables[1].select("user_id", F.col("n").alias("__user_n"))
+    e = fitted.effects[effect]
+    counts = fitted.tables[effect].select(e.key, F.col("n").alias("__key_n"))
     scored = M.attach(rows.select(*SCORING_COLUMNS), fitted)
-    scored = lookup(scored, users, "user_id", "left", null_safe=False, weight="__user_n", table_rows=fitted.rows_of(1))
+    scored = lookup(
+        scored, counts, e.key, "left", null_safe=e.nullable, weight="__key_n", table_rows=fitted.rows_of(effect)
+    )
     raw = M.prediction(fitted)
-    band = F.when(F.col("__user_n").isNull(), F.lit(0)).otherwise(
-        F.pow(F.lit(10.0), F.floor(F.log10(F.col("__user_n")) + F.lit(1e-9))).cast("long")
+    band = F.when(F.col("__key_n").isNull(), F.lit(0)).otherwise(
+        F.pow(F.lit(10.0), F.floor(F.log10(F.col("__key_n")) + F.lit(1e-9))).cast("long")
     )
     return scored.groupBy(band.alias("band_low")).agg(
         F.count(F.lit(1)).alias("n_rows"),

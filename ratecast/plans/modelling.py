@@ -206,6 +206,14 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str, lam: float = 5.0)
     return E.rmse_by_band(s.holdout, fitted)
 
 
+def rmse_by_movie_popularity(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Hold-out RMSE of the shrunken model per power-of-ten band of the movie's training
+    ratings (0 for movies unseen in training), the movie-side view of the same question."""
+    s = _split(spark, data_dir)
+    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (lam,))
+    return E.rmse_by_band(s.holdout, fitted, effect=0)
+
+
 def movie_shrinkage(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
     """Per training movie: the plain movie effect, the shrunken one and how far it moved."""
     s = _split(spark, data_dir)
@@ -370,3 +378,13 @@ FROM train CROSS JOIN mu GROUP BY movie_id"""
 
 FILL_MISSING_PREDICTION_SQL = f"""WITH {_PLAIN}, {_scored_cte('test')}
 SELECT user_id, movie_id, rating, raw AS raw_prediction, coalesce(raw, 0.0) AS prediction FROM scored"""
+
+RMSE_BY_MOVIE_POPULARITY_SQL = f"""WITH {_SHRUNKEN_5}, {_scored_cte('holdout')},
+per_movie AS (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id),
+banded AS (
+  SELECT s.rating, s.raw,
+         CASE WHEN p.n IS NULL THEN 0 ELSE CAST(power(10, floor(log10(p.n) + 1e-9)) AS BIGINT) END AS band_low
+  FROM scored s LEFT JOIN per_movie p ON p.movie_id = s.movie_id)
+SELECT band_low, count(*) AS n_rows, count(*) FILTER (WHERE raw IS NULL) AS n_unscored,
+       sqrt(avg(power(rating - coalesce(raw, 0.0), 2))) AS rmse
+FROM banded GROUP BY band_low"""
