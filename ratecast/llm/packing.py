@@ -8,11 +8,15 @@ its place: the r-th piece of a length takes the r-th place planned for that leng
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,74 +26,98 @@ from tokenizers import Tokenizer
 from ratecast.workspace import materialize
 
 #: Ids of this many different words are remembered by each Python worker.
-REMEMBERED_WORDS = 1_000_000
-#: Words of text whose new words are learnt at once.
-LEARNT_TOGETHER = 200_000
+REMEMBERED_WORDS = 500_000
+#: Bytes of text that are tokenised together.
+TOGETHER = 4 << 20
 #: Marks that often stand right behind a word.
 MARKS = ".,;:!?)*#$%&"
+#: Letters below this one are Latin; each has one form, and one way to lower-case it.
+LATIN_END = "\u0180"
 #: Pieces of one length that are ranked together.
 RANKED_TOGETHER = 200_000
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(256 + number) for number, byte in enumerate(others)}
+
+
 class WordwiseTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
     Where the tokenizer drops white space, words are tokenised apart from each other, so
     the ids of each word are remembered. Where it also lower-cases words and parts them
-    from the marks behind them, a new word of ASCII letters goes straight to its
+    from the marks behind them, a new word of Latin letters goes straight to its
     vocabulary. Both are tried out on the tokenizer first; others see every text whole.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._byte_letters = _byte_letters()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._drops_space = self._whole("Ab") + self._whole("cd") == self._whole("Ab cd")
-        apart = self._vocabulary("abcd") + self._whole(MARKS)
-        self._parts_marks = self._drops_space and apart == self._whole("aBcD" + MARKS)
+        apart = self._vocabulary("abcdéšß") + self._whole(MARKS)
+        self._parts_marks = self._drops_space and apart == self._whole("aBcDÉŠß" + MARKS)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _vocabulary(self, letters: str) -> bytes:
-        return np.array([token.id for token in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        known, others = self._known, []
-        for word in words:
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._byte_letters)
+        return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word that isn't among those seen lately."""
+        ids = self._older.get(word)
+        if ids is None:
             letters = word.rstrip(MARKS)
-            if not (self._parts_marks and letters.isascii() and letters.isalpha()):
-                others.append(word)
-                continue
-            marks, lower = word[len(letters) :], letters.lower()
-            if lower not in known:
-                known[lower] = self._vocabulary(lower)
-            if marks not in known:
-                known[marks] = self._whole(marks)
-            known[word] = known[lower] + known[marks]
-        for word, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, in order. New words are learnt for some texts at once."""
+            lower = letters.lower()
+            if not (self._parts_marks and lower.isalpha() and max(lower) < LATIN_END):
+                ids = self._whole(word)
+            elif word == lower:
+                ids = self._vocabulary(lower)
+            else:
+                ids = self._word(lower)
+                if len(letters) < len(word):
+                    ids += self._word(word[len(letters) :])
+        self._known[word] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        return self._known.get(word) or self._learn(word)
+
+    def ids(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text, in order. Every different word is looked up once for all texts."""
         if not self._drops_space:
-            yield from map(self._whole, texts)
+            yield from map(self._whole, texts.to_pylist())
             return
-        known, at = self._known, 0
-        while at < len(texts):
-            group, new, size = [], set(), 0
-            while at < len(texts) and size < LEARNT_TOGETHER:
-                words = texts[at].replace("\n", " ").split(" ")
-                group.append(words)
-                new.update(words)
-                size += len(words)
-                at += 1
-            new = {word for word in new if word not in known}
-            if len(known) + 3 * len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = set().union(*group)
-            self._learn(new)
-            for words in group:
-                yield b"".join([known[word] for word in words])
+        if len(self._known) > REMEMBERED_WORDS // 2:
+            self._older, self._known = self._known, {}
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = [self._word(word) for word in coded.dictionary.to_pylist()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(lengths) - lengths
+        word = coded.indices.to_numpy()
+        ends = np.cumsum(lengths[word])
+        first = ends - lengths[word]
+        tokens = np.frombuffer(b"".join(ids), "<u4")[
+            np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[word] - first, lengths[word])
+        ]
+        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield tokens[start:end].tobytes()
+
+
+@cache
+def tokenizer_of_worker(path: str) -> WordwiseTokenizer:
+    """One for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordwiseTokenizer(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -102,17 +130,23 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     node.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordwiseTokenizer(tokenizer_file)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = tokenizer_of_worker(tokenizer_file)
         end, width = np.array([end_id], "<u4").tobytes(), capacity * 4
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.ids([text or "" for text in batch["text"]])):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at : at + width]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            for part in text_groups(batch):
+                rows, piece, start, parts = [], [], [], []
+                for row, ids in enumerate(tokenizer.ids(part["text"].fill_null(""))):
+                    ids += end
+                    for number, at in enumerate(range(0, len(ids), width)):
+                        rows.append(row)
+                        piece.append(number)
+                        start.append(at // 4)
+                        parts.append(ids[at : at + width])
+                length = pa.array([len(ids) // 4 for ids in parts], pa.int64())
+                columns = [part["doc_id"].take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32())]
+                columns += [pa.array(start, pa.int64()), length, pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     schema = T.StructType(
         [
@@ -123,7 +157,16 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
             T.StructField("ids", T.BinaryType()),
         ]
     )
-    return documents.select("doc_id", "text").mapInPandas(pieces, schema)
+    return documents.select("doc_id", "text").mapInArrow(pieces, schema)
+
+
+def text_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``TOGETHER`` bytes of text, so that long texts don't add up."""
+    size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+    cuts = np.searchsorted(size, np.arange(TOGETHER, size[-1] if len(size) else 0, TOGETHER)) + 1
+    cuts = np.unique([0, *cuts, batch.num_rows]).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
 
 
 class _Lengths:
