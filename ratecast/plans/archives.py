@@ -77,10 +77,17 @@ def ingest_archive_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating table plus every loaded export row, each archive exactly once."""
+    """The rating table plus every loaded export row, each archive exactly once.
+
+    Writes the merged table to a new folder, with the archives in it beside it in
+    ``archives``, and returns it read back.
+    """
     t = Tables(spark, data_dir)
     store = S.ArchiveStore.for_session(spark)
-    return S.merge_ratings(t.ratings, store, t.rating_archives)
+    out = Workspace(store.root).run("merged")
+    merged = write_table(S.merge_ratings(t.ratings, store, t.rating_archives), out.path("ratings"))
+    write_table(A.distinct_archives(t.rating_archives).select("archive_id", "digest", "received_at"), out.path("archives"))
+    return merged
 
 
 def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import prepare
 from ratecast.sources.tables import Tables
+from ratecast.workspace import Workspace, write_table
 
 VALID_RATING_SQL = "rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
 
@@ -81,9 +82,13 @@ FROM f WHERE n_numbers <> 1 OR has_fix
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ratings with cleaned title, genres, corrected release year and UTC rating year."""
+    """Valid ratings with cleaned title, genres, corrected release year and UTC rating year.
+
+    Writes the cleaned table to a new folder and returns it read back.
+    """
     t = Tables(spark, data_dir)
-    return prepare.clean_ratings(t.ratings, t.movies, t.year_fixes)
+    out = Workspace.for_session(spark, "tables").run("clean_ratings")
+    return write_table(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), out.path("ratings"))
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ratecast.operators import model as M
 from ratecast.operators import prepare
@@ -21,7 +20,7 @@ from ratecast.operators.joins import lookup
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources import store as S
 from ratecast.sources.tables import Tables
-from ratecast.workspace import Workspace, new_run_id
+from ratecast.workspace import Workspace, folder_names, new_run_id, partition_values, source_id
 
 KINDS = ("movie", "user", "age", "genre")
 KEY_TYPES = {"movie": "bigint", "user": "bigint", "age": "int", "genre": "string"}
@@ -34,21 +33,25 @@ class ModelRegistry:
     root: str
 
     @classmethod
-    def for_session(cls, spark: SparkSession, name: str = "models/rating_bias") -> "ModelRegistry":
-        return cls(spark, Workspace.for_session(spark, name).root)
+    def for_tables(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
+        """The models fitted on one folder of tables, in this session or before."""
+        return cls(spark, Workspace.for_session(spark, f"models/rating_bias/source-{source_id(data_dir)}").root)
 
-    def publish(self, fitted: M.FittedModel) -> str:
-        """Write a single-penalty model as a new version and return the version id."""
-        version = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + new_run_id()
+    def publish(self, fitted: M.FittedModel, fitted_on: str = "ratings") -> str:
+        """Write a single-penalty model as a new version and return the version id.
+
+        The id begins with the time and ends with ``fitted_on``, which names the rows and
+        parameters of the fit.
+        """
+        version = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{new_run_id()}-{fitted_on}"
         M.long_form(fitted, KINDS).write.parquet(f"{self.root}/version={version}")
         return version
 
-    def versions(self) -> list[str]:
-        try:
-            df = self.spark.read.schema(LONG_SCHEMA).option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
-            return []
-        return sorted(r["version"] for r in df.select("version").distinct().collect())
+    def versions(self, fitted_on: str = "") -> list[str]:
+        """All complete versions, oldest first, or those whose id ends with ``fitted_on``."""
+        found = partition_values(self.spark, self.root, "version")
+        written = [x for x in found if "_SUCCESS" in (folder_names(self.spark, f"{self.root}/version={x}") or [])]
+        return [x for x in written if x.endswith(fitted_on)]
 
     def read(self, version: str | None = None) -> DataFrame:
         """One version in long form (the latest when none is named)."""
@@ -79,12 +82,15 @@ def fit_production(clean: DataFrame, lam: float = 5.0) -> M.FittedModel:
     return M.fit(clean.select("user_id", "movie_id", "year_diff", "genres", "rating"), M.SHRUNKEN_EFFECTS, (lam,))
 
 
+def _publish(spark: SparkSession, data_dir: str, lam: float) -> str:
+    t = Tables(spark, data_dir)
+    fitted = fit_production(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), lam)
+    return ModelRegistry.for_tables(spark, data_dir).publish(fitted, f"ratings-{lam:g}")
+
+
 def fit_production_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
     """Fit on all cleaned ratings, publish a version and return it in long form."""
-    t = Tables(spark, data_dir)
-    registry = ModelRegistry.for_session(spark)
-    version = registry.publish(fit_production(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), lam))
-    return registry.read(version)
+    return ModelRegistry.for_tables(spark, data_dir).read(_publish(spark, data_dir, lam))
 
 
 def clean_with_catalog(rows: DataFrame, catalog: DataFrame, year_fixes: DataFrame) -> DataFrame:
@@ -96,11 +102,15 @@ def clean_with_catalog(rows: DataFrame, catalog: DataFrame, year_fixes: DataFram
 
 
 def score_new_ratings(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
-    """Score the ratings loaded from exports with a freshly published model."""
+    """Score the ratings loaded from exports with the model last published for the tables.
+
+    Models refitted with exports are left aside, as they have seen these ratings. Where none
+    is published for the penalty yet, one is fitted first.
+    """
     t = Tables(spark, data_dir)
-    registry = ModelRegistry.for_session(spark)
-    version = registry.publish(fit_production(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), lam))
-    fitted = registry.load(version)
+    registry = ModelRegistry.for_tables(spark, data_dir)
+    published = registry.versions(f"-ratings-{lam:g}")
+    fitted = registry.load(published[-1] if published else _publish(spark, data_dir, lam))
     store = S.ArchiveStore.for_session(spark)
     catalog = S.upsert_catalog(t.movies, store, t.rating_archives)
     rows = clean_with_catalog(S.ingest_ratings(store, t.rating_archives), catalog, t.year_fixes)
@@ -116,8 +126,8 @@ def refit_model_with_archives(spark: SparkSession, data_dir: str, lam: float = 5
     merged = S.merge_ratings(t.ratings, store, t.rating_archives)
     catalog = S.upsert_catalog(t.movies, store, t.rating_archives)
     clean = clean_with_catalog(merged.select("user_id", "movie_id", "rating", "rated_at"), catalog, t.year_fixes)
-    registry = ModelRegistry.for_session(spark)
-    version = registry.publish(fit_production(clean, lam))
+    registry = ModelRegistry.for_tables(spark, data_dir)
+    version = registry.publish(fit_production(clean, lam), f"exports-{lam:g}")
     return registry.read(version)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratecast.operators import prepare, profile, quality
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL, VALID_RATING_SQL
 from ratecast.sources.tables import Tables
-from ratecast.workspace import materialize
+from ratecast.workspace import Workspace, materialize, write_table
 
 
 def cleaned(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
@@ -141,8 +141,9 @@ def approx_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating rows failing validation, with the reason."""
-    return quality.quarantine_invalid_ratings(Tables(spark, data_dir).ratings)
+    """Rating rows failing validation, with the reason, written to a table of their own."""
+    out = Workspace.for_session(spark, "tables").run("invalid_ratings")
+    return write_table(quality.quarantine_invalid_ratings(Tables(spark, data_dir).ratings), out.path("quarantine"))
 
 
 def duplicate_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming queries over the rating table read as a stream of files.
 
-Each call runs its query to the end of the available input in a fresh folder below
-the session's checkpoint folder (checkpoint and sink together) and returns the sink's
-current table, which equals the same aggregate computed in one batch.
+Each call takes in the input that earlier calls, in this session or before, have not seen,
+and returns the sink's current table, which equals the same aggregate computed in one
+batch. Checkpoint and sink lie together in the shared folder, one for each source folder.
 """
 
 from __future__ import annotations
@@ -10,36 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.streaming import ratings as R
-from ratecast.workspace import Workspace
+from ratecast.workspace import Workspace, source_id
 
 
-def _run_folder(spark: SparkSession, name: str) -> Workspace:
-    return Workspace.for_session(spark, "streams").run(name)
+def _stream_folder(spark: SparkSession, data_dir: str, name: str) -> Workspace:
+    """Checkpoint and sink of one query over one source folder, found again after a stop."""
+    return Workspace(Workspace.for_session(spark, "streams").path(name, f"source-{source_id(data_dir)}"))
 
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-movie count, sum and mean of valid ratings."""
-    return R.movie_rating_stats(R.rating_stream(spark, data_dir), _run_folder(spark, "movie_rating_stats"))
+    return R.movie_rating_stats(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "movie_rating_stats"))
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-UTC-day row counts and mean valid rating; late rows update old days."""
-    return R.daily_rating_counts(R.rating_stream(spark, data_dir), _run_folder(spark, "daily_rating_counts"))
+    return R.daily_rating_counts(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "daily_rating_counts"))
 
 
 def stream_latest_pair_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest valid rating of each movie, upserted by key."""
-    return R.latest_pair_rating(R.rating_stream(spark, data_dir), _run_folder(spark, "latest_pair_rating"))
+    return R.latest_pair_rating(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "latest_pair_rating"))
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, deduplicated rating rows; invalid rows quarantined; late rows kept."""
-    return R.ratings_ingest(R.rating_stream(spark, data_dir), _run_folder(spark, "ratings_ingest"))
+    return R.ratings_ingest(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "ratings_ingest"))
 
 
 def stream_late_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving more than a day behind the stream's event-time high-water mark."""
-    return R.late_rating_audit(R.rating_stream(spark, data_dir), _run_folder(spark, "late_rating_audit"))
+    return R.late_rating_audit(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "late_rating_audit"))
 
 
 STREAM_MOVIE_RATING_STATS_SQL = """

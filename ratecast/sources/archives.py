@@ -110,7 +110,7 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _one_archive_per_task(archives: DataFrame) -> DataFrame:
     n = max(1, archives.select("archive_id").count())
-    return archives.select("archive_id", "content").repartition(n, "archive_id")
+    return archives.select("archive_id", "content").repartition(n)
 
 
 def member_lines(archives: DataFrame, member_suffix: str = "/ratings.dat") -> DataFrame:

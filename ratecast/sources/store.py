@@ -4,11 +4,12 @@ Layout below ``root``::
 
     ratings/batch=<id>/digest=<sha256>/part-*.parquet   every non-blank ratings.dat line
     movies/batch=<id>/digest=<sha256>/part-*.parquet    every non-blank movies.dat line
+    loaded/<kind>/batch=<id>/part-*.parquet              the digests that a batch loaded
     catalog/run-<id>/                                    merged catalogues, one per run
 
 Each load writes all not-yet-loaded archives in one Spark job, so a batch is committed
-whole or not at all (a failed job leaves only Spark's ``_temporary`` folder, which
-readers ignore). A line's ``reason`` is null when it loaded and names the problem when
+whole or not at all: its digests are recorded after its lines, and readers only take
+batches that are recorded. A line's ``reason`` is null when it loaded and names the problem when
 it was quarantined; both kinds live in the same committed batch, so the quarantine can
 never disagree with the load.
 
@@ -24,12 +25,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ratecast.operators.joins import lookup
 from ratecast.sources import archives as A
 from ratecast.sources import lines as L
-from ratecast.workspace import Workspace, new_run_id
+from ratecast.workspace import Workspace, new_run_id, partition_values
 
 RATING_LINES_SCHEMA = (
     "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, "
@@ -61,22 +61,24 @@ class ArchiveStore:
     def stored(self, kind: str) -> DataFrame:
         """All committed lines of a kind, one batch per digest."""
         schema = KINDS[kind][2]
-        try:
-            df = self.spark.read.schema(schema).option("basePath", self._path(kind)).parquet(self._path(kind))
-        except AnalysisException:
+        if not partition_values(self.spark, self._path(kind), "batch"):
             return self.spark.createDataFrame([], schema)
-        first = df.groupBy("digest").agg(F.min("batch").alias("batch"))
-        return df.join(first, ["digest", "batch"], "left_semi")
+        df = self.spark.read.schema(schema).option("basePath", self._path(kind)).parquet(self._path(kind))
+        return df.join(self.stored_digests(kind), ["digest", "batch"], "left_semi")
 
     def stored_digests(self, kind: str) -> DataFrame:
-        """(digest, batch) of every archive already loaded for a kind."""
-        return self.stored(kind).select("digest", "batch").distinct()
+        """(digest, batch) of every archive already loaded for a kind, also of those without lines."""
+        path = self._path(f"loaded/{kind}")
+        if not partition_values(self.spark, path, "batch"):
+            return self.spark.createDataFrame([], "digest string, batch string")
+        loaded = self.spark.read.schema("digest string, batch string").option("basePath", path).parquet(path)
+        return loaded.groupBy("digest").agg(F.min("batch").alias("batch"))
 
     def load(self, kind: str, archives: DataFrame) -> None:
         """Load every distinct archive not yet stored for ``kind``, in one committed batch."""
         suffix, parse, schema = KINDS[kind]
         wanted = A.distinct_archives(archives)
-        done = self.stored_digests(kind).select("digest").distinct()
+        done = self.stored_digests(kind).select("digest")
         todo = lookup(wanted, done.withColumn("__done", F.lit(True)), "digest", "left_anti").select(
             "archive_id", "digest"
         )
@@ -88,6 +90,7 @@ class ArchiveStore:
         batch = new_run_id()
         columns = [f.split()[0] for f in schema.split(", ") if not f.startswith(("batch", "digest"))]
         tagged.select(*columns, "digest").write.partitionBy("digest").parquet(f"{self._path(kind)}/batch={batch}")
+        todo.select("digest").distinct().write.parquet(f"{self._path(f'loaded/{kind}')}/batch={batch}")
 
     def loaded(self, kind: str, archives: DataFrame) -> DataFrame:
         """Committed lines of the archives' distinct contents, under the id of the archive

@@ -24,7 +24,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from ratecast.workspace import partition_values
 
 BATCH = "batch"
 AT = "at"
@@ -57,31 +58,23 @@ class KeyedChangeLog:
             f"{self.snapshot_path}/{AT}={int(batch_id)}"
         )
 
-    def _read(self, path: str, partition: str) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", path).parquet(path)
-        except AnalysisException:
-            return None
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.option("basePath", path).parquet(path)
 
     def _current(self, columns: Sequence[str], upto: int | None = None) -> DataFrame:
         values = [c for c in columns if c not in self.keys]
-        log = self._read(self.log_path, BATCH)
-        if log is None:
+        if not partition_values(self.spark, self.log_path, BATCH):
             raise LookupError(f"nothing recorded yet under {self.root}")
-        batches = [r[BATCH] for r in log.select(BATCH).distinct().collect()]
-        could_compact = self.compact_every and max(batches) + 1 >= self.compact_every
-        snaps = self._read(self.snapshot_path, AT) if could_compact else None
-        start = None
-        if snaps is not None:
-            ats = [r[AT] for r in snaps.select(AT).distinct().collect() if upto is None or r[AT] < upto]
-            start = max(ats) if ats else None
+        log = self._read(self.log_path)
+        ats = [int(at) for at in partition_values(self.spark, self.snapshot_path, AT)]
+        start = max([at for at in ats if upto is None or at < upto], default=None)
         parts = []
         recent = log if start is None else log.where(F.col(BATCH) > F.lit(start))
         if upto is not None:
             recent = recent.where(F.col(BATCH) <= F.lit(upto))
         parts.append(recent.select(*self.keys, *values, F.col(BATCH).cast("long").alias("__b")))
         if start is not None:
-            base = snaps.where(F.col(AT) == F.lit(start))
+            base = self._read(self.snapshot_path).where(F.col(AT) == F.lit(start))
             parts.append(base.select(*self.keys, *values, F.lit(start).cast("long").alias("__b")))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct(F.col("__b"), *[F.col(v) for v in values])).alias("__r"))

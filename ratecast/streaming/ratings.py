@@ -13,7 +13,7 @@ folder and writes to a sink that survives restarts:
 
 No query drops a row for being late: the aggregates keep state for every key (days and
 movies are bounded; pairs and distinct rows are distributed over the state store's
-partitions, for which the RocksDB provider is the right choice at scale).
+partitions and kept on disk).
 
 ``run_available`` processes everything currently in the source and stops, which is how
 a scheduled job or a test drives these queries; the same definitions run continuously
@@ -22,17 +22,19 @@ with any other trigger.
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from ratecast.functions.columns import is_valid_rating, on_rating_scale, utc_day
 from ratecast.operators.joins import lookup
 from ratecast.operators.quality import RAW_COLUMNS, rejection_reason
 from ratecast.sources.tables import RATINGS_SCHEMA
 from ratecast.streaming.changelog import KeyedChangeLog
-from ratecast.workspace import Workspace, materialize, new_run_id
+from ratecast.streaming.state import state_on_disk
+from ratecast.workspace import Workspace, folder_names, materialize, new_run_id
 
 AUDIT_SCHEMA = (
     "user_id bigint, movie_id bigint, rating double, rated_at bigint, watermark_at bigint, "
@@ -41,13 +43,18 @@ AUDIT_SCHEMA = (
 
 
 def rating_stream(spark: SparkSession, folder: str, file_glob: str = "ratings.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Rating rows arriving as Parquet files in ``folder`` (matching ``file_glob``)."""
-    return (
-        spark.readStream.schema(RATINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    """Rating rows arriving as Parquet files in ``folder``.
+
+    ``file_glob`` names a table, stored as one file or as a folder of part files, or is a
+    pattern for the files. Fails if there is no such folder or table.
+    """
+    stream = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    names = folder_names(spark, folder)
+    if names is None or not any(fnmatch(name, file_glob) for name in names):
+        raise FileNotFoundError(f"no {file_glob} in {folder}")
+    if file_glob in names and folder_names(spark, f"{folder}/{file_glob}") is not None:
+        return stream.parquet(f"{folder}/{file_glob}")
+    return stream.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -104,7 +111,8 @@ def latest_pair_rating(stream: DataFrame, ws: Workspace) -> DataFrame:
         "user_id", "movie_id", F.col("latest.rating").alias("rating"), F.col("latest.rated_at").alias("rated_at"), "n_events"
     )
     log = KeyedChangeLog(stream.sparkSession, ws.path("table"), ("user_id", "movie_id"))
-    _upsert(agg, log, ws.path("checkpoint"))
+    with state_on_disk(stream.sparkSession):
+        _upsert(agg, log, ws.path("checkpoint"))
     return log.current(["user_id", "movie_id", "rating", "rated_at", "n_events"])
 
 
@@ -117,12 +125,13 @@ def ratings_ingest(stream: DataFrame, ws: Workspace) -> DataFrame:
     reasoned = stream.withColumn("reason", rejection_reason())
     clean = reasoned.where(F.col("reason").isNull()).select(*RAW_COLUMNS).dropDuplicates(RAW_COLUMNS)
     bad = reasoned.where(F.col("reason").isNotNull())
-    run_available(
-        clean.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", ws.path("clean"))
-        .option("checkpointLocation", ws.path("checkpoint_clean"))
-    )
+    with state_on_disk(stream.sparkSession):
+        run_available(
+            clean.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", ws.path("clean"))
+            .option("checkpointLocation", ws.path("checkpoint_clean"))
+        )
     run_available(
         bad.writeStream.format("parquet")
         .outputMode("append")
@@ -192,11 +201,9 @@ def late_rating_audit(stream: DataFrame, ws: Workspace, delay_seconds: int = 864
         marks.append(spark.createDataFrame([("ratings", high)], "stream string, max_rated_at bigint"), batch_id)
 
     run_available(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", ws.path("checkpoint")))
-    try:
-        found = spark.read.schema(AUDIT_SCHEMA + ", batch bigint, attempt string").option("basePath", audit_path).parquet(
-            audit_path
-        )
-    except AnalysisException:
+    if folder_names(spark, audit_path) is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
+    stored = spark.read.schema(AUDIT_SCHEMA + ", batch bigint, attempt string").option("basePath", audit_path)
+    found = stored.parquet(audit_path)
     first = found.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return found.join(first, ["batch", "attempt"], "left_semi").select(*[f.split()[0] for f in AUDIT_SCHEMA.split(", ")])

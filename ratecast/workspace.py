@@ -8,6 +8,7 @@ missing setting is filled with a fresh folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 import weakref
@@ -39,6 +40,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The configured folder itself: Spark checkpoints to a new folder in it for each session,
+    but stores, models and stream state must be found again by later sessions."""
+    return checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+
+
+def source_id(data_dir: str) -> str:
+    """A short name for a folder of input tables, to keep what is derived from it apart."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Sorted names in a folder on any file system that Spark reads; None if it is no folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place) or not files.getFileStatus(place).isDirectory():
+        return None
+    return sorted(status.getPath().getName() for status in files.listStatus(place))
+
+
+def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of the partition folders ``name=<value>`` right below ``path``."""
+    return [x.partition("=")[2] for x in folder_names(spark, path) or [] if x.startswith(f"{name}=")]
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder for one family of tables, e.g. a job's outputs or a persistent store."""
@@ -47,7 +73,8 @@ class Workspace:
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str) -> "Workspace":
-        return cls(f"{checkpoint_root(spark).rstrip('/')}/ratecast/{name}")
+        """A folder that all sessions with the same ``spark.checkpoint.dir`` share."""
+        return cls(f"{lasting_root(spark)}/ratecast/{name}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -60,7 +87,7 @@ class Workspace:
 _ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
 
-def materialize(df: DataFrame, spread: bool = False, columnar: bool = False, **metrics: Column) -> DataFrame:
+def materialize(df: DataFrame, columnar: bool = False, **metrics: Column) -> DataFrame:
     """Cut lineage: checkpoint the rows to the session's reliable checkpoint folder.
 
     Used for intermediate tables that are read several times or whose plan would
@@ -69,19 +96,10 @@ def materialize(df: DataFrame, spread: bool = False, columnar: bool = False, **m
     extra aggregate ``metrics``) are observed while the checkpoint is written, so
     knowing a table's size costs no extra job; see ``known_rows`` and ``observed``.
 
-    ``spread`` is for large tables read many times: when the rows arrive in fewer
-    partitions than the session has cores (small inputs stored as a few row groups),
-    they are spread round-robin first so every later pass uses all cores. Inputs that
-    already have enough partitions, as at scale, are written as they are.
-
     ``columnar`` writes Parquet (below the same folder) instead of a checkpoint, for
     wide tables whose later passes each read only a few columns.
     """
     root = checkpoint_root(df.sparkSession).rstrip("/")
-    if spread:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
     obs = Observation(f"materialize_{new_run_id()}")
     observed_df = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(k) for k, c in metrics.items()])
     if columnar:
