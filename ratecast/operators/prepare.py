@@ -156,20 +156,6 @@ def enriched_valid_ratings(ratings: DataFrame, movies: DataFrame, year_fixes: Da
     )
 
 
-def to_clean_columns(enriched: DataFrame) -> DataFrame:
-    """Project rows of ``enriched_valid_ratings`` to the cleaned-table columns."""
-    return enriched.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        F.col("clean_title").alias("title"),
-        "genres",
-        "release_year",
-        "rate_year",
-        "year_diff",
-    )
-
-
 def rating_years(ratings: DataFrame) -> DataFrame:
     """Each rating's epoch seconds as a UTC instant and its UTC calendar year."""
     return ratings.select(
@@ -194,16 +180,23 @@ def derive_year_columns(enriched: DataFrame) -> DataFrame:
     ).withColumn("year_diff", F.col("rate_year") - F.col("release_year")).drop("rated_at")
 
 
+NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "long", "float", "double")
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def cast_columns(df: DataFrame, types: dict[str, str], trim: bool = True) -> DataFrame:
     """Cast text columns to the given types; a value that does not parse becomes null.
 
-    Numbers are read from the text trimmed of spaces when ``trim`` is set. Columns not
-    named in ``types`` pass through unchanged.
+    Numbers are read from the text trimmed of spaces when ``trim`` is set, and only from
+    digits with a sign, point or exponent (so ``7d`` is no number). Columns not named in
+    ``types`` pass through unchanged.
     """
     out = []
     for c in df.columns:
         if c in types:
             text = F.trim(F.col(c)) if trim else F.col(c)
+            if types[c] in NUMBER_TYPES:
+                text = F.when(text.rlike(NUMBER), text)
             out.append(text.try_cast(types[c]).alias(c))
         else:
             out.append(F.col(c))

@@ -87,13 +87,16 @@ def filter_by_count(df: DataFrame, user_cap: float | None = USER_CAP, movie_cap:
 def user_dispersion(df: DataFrame, cap: int = USER_CAP) -> DataFrame:
     """Per user with at most ``cap`` rows: the count and the sample standard deviation.
 
-    One aggregate computes both, so the count and the deviation come from one shuffle.
+    One aggregate computes both, so the count and the deviation come from one shuffle. Equal
+    ratings deviate by exactly 0, which partial variances alone would miss by rounding.
     """
     per = df.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col("rating").cast("double")).alias("rating_sd")
+        F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col("rating").cast("double")).alias("rating_sd"),
+        (F.min("rating") == F.max("rating")).alias("constant"),
     )
+    deviation = F.when(F.col("constant"), F.lit(0.0)).otherwise(F.col("rating_sd"))
     return per.where(F.col("n") <= F.lit(cap)).select(
-        "user_id", "n", F.when(F.col("n") > 1, F.col("rating_sd")).alias("rating_sd")
+        "user_id", "n", F.when(F.col("n") > 1, deviation).alias("rating_sd")
     )
 
 
@@ -101,8 +104,8 @@ def movie_age_correlation(df: DataFrame, x: str = "year_diff", y: str = "rating"
     """Per movie: rows and Pearson correlation of ``x`` and ``y``.
 
     Null (never an error or NaN) when any ``x`` is null, when there are fewer than two
-    rows, or when either column is constant. Welford-style variances are exactly zero
-    for constant columns, so the guard is exact.
+    rows, or when either column is constant: least and greatest value tell, as merged
+    variances of a constant column can be off zero by rounding.
     """
     xd = F.col(x).cast("double")
     yd = F.col(y).cast("double")
@@ -113,13 +116,13 @@ def movie_age_correlation(df: DataFrame, x: str = "year_diff", y: str = "rating"
         F.covar_samp(xd, yd).alias("__cov"),
         F.var_samp(xd).alias("__vx"),
         F.var_samp(yd).alias("__vy"),
+        ((F.min(xd) < F.max(xd)) & (F.min(yd) < F.max(yd))).alias("__varies"),
     )
     ok = (
         (F.col("__nx") == F.col("n"))
         & (F.col("__ny") == F.col("n"))
         & (F.col("n") >= 2)
-        & (F.col("__vx") > 0)
-        & (F.col("__vy") > 0)
+        & F.col("__varies")
     )
     return per.select(
         "movie_id", "n", F.when(ok, F.col("__cov") / F.sqrt(F.col("__vx") * F.col("__vy"))).alias("correlation")

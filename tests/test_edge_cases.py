@@ -171,3 +171,21 @@ def test_quarantine_reasons_in_order(spark):
     )
     got = sorted((r["rating"] if r["rating"] is not None else -9, r["reason"]) for r in quarantine_invalid_ratings(df).collect())
     assert got == [(-9, "null_rating"), (3.7, "bad_rating"), (4.0, "bad_time"), (4.0, "bad_time")]
+
+
+def test_constant_columns_in_many_partitions(spark):
+    from ratecast.operators import profile
+
+    rows = [(1, 7, 1.1, n % 5) for n in range(147)] + [(2, 8, float(1 + n % 3), 3) for n in range(147)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, year_diff int").repartition(3)
+    assert {r["movie_id"]: r["correlation"] for r in profile.movie_age_correlation(df).collect()} == {7: None, 8: None}
+    assert {r["user_id"]: r["rating_sd"] for r in profile.user_dispersion(df, 1000).collect()}[1] == 0.0
+
+
+def test_cast_columns_only_reads_numbers(spark):
+    from ratecast.operators import prepare
+
+    texts = ["7", " 7.5 ", "7d", "7f", "-1e2", ".5", "5.", "NaN", "Infinity", "", None, "0x1"]
+    df = spark.createDataFrame([(x,) for x in texts], "v string")
+    got = [r["v"] for r in prepare.cast_columns(df, {"v": "double"}).collect()]
+    assert got == [7.0, 7.5, None, None, -100.0, 0.5, 5.0, None, None, None, None, None]
