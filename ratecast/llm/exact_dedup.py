@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 
 from ratecast.streaming.changelog import KeyedChangeLog
 from ratecast.streaming.ratings import run_available
+from ratecast.streaming.state import state_on_disk
 from ratecast.workspace import Workspace
 
-#: State on disk. There is a store for each partition, so none takes space ahead of its use.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 #: Log files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
 
@@ -78,14 +74,8 @@ class Deduplicator:
             "at",
         ).write.mode("append").parquet(self._log)
         self._compare_whole_texts(documents)
-        before = {name: self.spark.conf.get(name, None) for name in STATE_SETTINGS}
-        for name, value in STATE_SETTINGS.items():
-            self.spark.conf.set(name, value)
-        try:
+        with state_on_disk(self.spark):
             self._update_state()
-        finally:
-            for name, value in before.items():
-                self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
 
     def _compare_whole_texts(self, documents: DataFrame) -> None:
         """Equal texts meet in a hash table that compares them byte by byte, in each task first."""
