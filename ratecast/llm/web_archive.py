@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.workspace import materialize
+from ratecast.workspace import folder_names, materialize
 
 #: Bytes of records after which a frame is closed, and of an archive after which it is.
 FRAME_BYTES = 1 << 20
@@ -200,8 +200,10 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame, payloads: b
     """The records that ``index`` names, whole or filtered, as ``RECORD_SCHEMA``.
 
     Of each archive only the frames that hold wanted records are decompressed. Without
-    ``payloads`` that column is null.
+    ``payloads`` that column is null. Where nothing was archived there are no records.
     """
+    if folder_names(spark, folder) is None:
+        return spark.createDataFrame([], RECORD_SCHEMA)
     place = F.struct("frame", "offset", "length")
     wanted = index.groupBy(F.element_at(F.split("archive", "/"), -1).alias("name")).agg(
         F.sort_array(F.collect_list(place)).alias("places")
