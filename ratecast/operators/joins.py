@@ -6,12 +6,12 @@ holds about a tenth of all rows and popular movies are hot everywhere. Lookup ta
 
 ``lookup`` picks the strategy from measured sizes rather than a hint:
 
-* a table whose counted rows times its row width fit the broadcast budget is broadcast;
-  its size is proven by the count, so the broadcast cannot grow unchecked;
-* otherwise both sides are shuffled on the key, and keys that hold at least 1/1000 of
-  the rows (at most 1000 keys, so that set is itself safely broadcast) are salted: their
-  rows spread over ``salts`` partitions by a hash of the row, and the table row for such
-  a key is copied once per salt. No row is dropped or sampled.
+* a table whose counted rows and measured texts fit the broadcast budget is broadcast, so
+  the broadcast cannot grow unchecked;
+* otherwise both sides are shuffled on the key, and every key with more rows than a part
+  should have (``ROWS_PER_PART``) is salted: its rows spread by a hash of the row over as
+  many parts as they fill, and the table row for such a key is copied once per part. No
+  row is dropped or sampled.
 
 Keys match null-safely by default: a null key is its own group and matches only null.
 """
@@ -26,31 +26,43 @@ from pyspark.sql import functions as F
 from ratecast.workspace import known_rows, materialize
 
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
-HOT_KEY_SHARE = 1.0 / 1000
-DEFAULT_SALTS = 32
+#: Rows of one key that a single task takes.
+ROWS_PER_PART = 1_000_000
+#: Keys that are salted, at most; beyond that, parts get larger instead.
+MOST_HOT_KEYS = 1_000_000
 
 
-_TYPE_BYTES = {"int": 4, "smallint": 2, "tinyint": 1, "boolean": 1, "float": 4, "string": 20, "binary": 100}
+_TYPE_BYTES = {"int": 4, "smallint": 2, "tinyint": 1, "boolean": 1, "float": 4}
+_TEXT_TYPES = ("string", "binary")
 
 
 def row_width(df: DataFrame) -> int:
-    """Size estimate of one row of ``df`` in bytes, using Spark's default type sizes."""
+    """Bytes of one row of ``df`` without the content of its texts."""
     return 8 + sum(_TYPE_BYTES.get(f.dataType.simpleString(), 8) for f in df.schema.fields)
 
 
+def text_bytes(df: DataFrame) -> Column | None:
+    """Sum of the bytes in all text columns; None if there are none."""
+    sizes = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.simpleString() in _TEXT_TYPES]
+    return F.coalesce(F.sum(sum(sizes[1:], sizes[0]).cast("long")), F.lit(0)) if sizes else None
+
+
 def fits_broadcast(table: DataFrame, budget: int | None = None, rows: int | None = None) -> bool:
-    """Check the table's estimated size (counted rows times row width) against the budget.
+    """Check the table's size (rows times row width, and the texts in them) against the budget.
 
     ``rows`` is used when the count is already known (e.g. observed while the table
-    was materialized); otherwise the table is counted, stopping past the budget.
+    was materialized) and no texts have to be measured; otherwise the table is read,
+    stopping past the budget.
     """
     budget = BROADCAST_BUDGET_BYTES if budget is None else budget
     width = row_width(table)
     if rows is None:
         rows = known_rows(table)
-    if rows is None:
-        rows = table.limit(budget // width + 1).count()
-    return rows * width <= budget
+    texts = text_bytes(table)
+    if rows is not None and (texts is None or rows * width > budget):
+        return rows * width <= budget
+    size = table.limit(budget // width + 1).agg(F.count(F.lit(1)), F.lit(0) if texts is None else texts).first()
+    return size[0] * width + size[1] <= budget
 
 
 def _key_match(key: str, rkey: str, null_safe: bool) -> Column:
@@ -58,7 +70,7 @@ def _key_match(key: str, rkey: str, null_safe: bool) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str | None = None, table: DataFrame | None = None) -> DataFrame:
-    """Keys holding at least HOT_KEY_SHARE of the rows: never more than 1/HOT_KEY_SHARE keys.
+    """Keys with more rows than one part should have, and the number of ``parts`` they fill.
 
     With ``weight`` the shares come from that column of ``table`` (e.g. an effect table's
     training counts); otherwise the rows are counted per key, with map-side partial
@@ -69,8 +81,8 @@ def hot_keys(rows: DataFrame, key: str, weight: str | None = None, table: DataFr
     else:
         counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__w"))
     total = counts.agg(F.sum("__w")).first()[0] or 0
-    threshold = max(1.0, total * HOT_KEY_SHARE)
-    return counts.where(F.col("__w") >= F.lit(threshold)).select(key)
+    part = max(ROWS_PER_PART, -(-total // MOST_HOT_KEYS))
+    return counts.where(F.col("__w") > part).select(key, F.ceil(F.col("__w") / part).cast("int").alias("parts"))
 
 
 def lookup(
@@ -81,7 +93,6 @@ def lookup(
     *,
     null_safe: bool = True,
     weight: str | None = None,
-    salts: int = DEFAULT_SALTS,
     budget: int | None = None,
     table_rows: int | None = None,
 ) -> DataFrame:
@@ -104,26 +115,22 @@ def lookup(
         return rows.join(F.broadcast(tab), _key_match(key, rkey, null_safe), how).select(*out_cols)
 
     hot = hot_keys(rows, key, weight, table if weight else None)
-    hot = F.broadcast(hot.withColumn("__hot", F.lit(True)).withColumnRenamed(key, "__hk"))
+    hot = F.broadcast(hot.toDF("__hk", "__parts"))
     salted_rows = (
         rows.join(hot, F.col(key).eqNullSafe(F.col("__hk")), "left")
         .withColumn(
             "__salt",
-            F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
-            .otherwise(F.lit(0))
-            .cast("int"),
+            F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce("__parts", F.lit(1))).cast("int"),
         )
-        .drop("__hk", "__hot")
+        .drop("__hk", "__parts")
     )
     salted_tab = (
         tab.join(hot, F.col(rkey).eqNullSafe(F.col("__hk")), "left")
         .withColumn(
             "__tsalt",
-            F.explode(
-                F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ),
+            F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1)),
         )
-        .drop("__hk", "__hot")
+        .drop("__hk", "__parts")
     )
     cond = _key_match(key, rkey, null_safe) & (F.col("__salt") == F.col("__tsalt"))
     return salted_rows.join(salted_tab, cond, how).select(*out_cols)

@@ -30,6 +30,7 @@ CLEAN_COLUMNS = [
     "year_diff",
 ]
 
+RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 ENRICHED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
 
 
@@ -122,38 +123,31 @@ def add_year_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_ratings(ratings: DataFrame, movies: DataFrame, year_fixes: DataFrame) -> DataFrame:
+def clean_ratings(
+    ratings: DataFrame, movies: DataFrame, year_fixes: DataFrame, dimension: DataFrame | None = None
+) -> DataFrame:
     """The cleaned modelling table: valid ratings with title, genres and year features.
 
-    One row per valid rating row (repeats and re-ratings kept); rated_at is dropped.
+    One row per valid rating row (repeats and re-ratings kept); rated_at is dropped. Pass
+    the movie ``dimension`` (without raw titles) where one is already stored.
     """
-    dim = movie_dimension(movies, year_fixes).drop("raw_title")
+    dim = movie_dimension(movies, year_fixes).drop("raw_title") if dimension is None else dimension
     rows = lookup(valid_ratings(ratings), dim, "movie_id", "left", null_safe=False)
     return add_year_features(rows).select(*CLEAN_COLUMNS)
 
 
-def enriched_valid_ratings(ratings: DataFrame, movies: DataFrame, year_fixes: DataFrame) -> DataFrame:
-    """Valid ratings with raw title, genres, and the clean-table features beside them.
+def with_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """``rows`` of ratings with title and genres beside the rating columns; others follow."""
+    catalogue = movies.select("movie_id", "title", "genres")
+    joined = lookup(rows, catalogue, "movie_id", "left", null_safe=False)
+    return joined.select(*ENRICHED_COLUMNS, *[c for c in rows.columns if c not in ENRICHED_COLUMNS])
 
-    Columns: the enriched columns (raw title as ``title``) plus ``clean_title``,
-    ``release_year``, ``rate_year``, ``year_diff``. Used where a split is drawn on
-    the enriched rows and the cleaned rows are written afterwards.
-    """
-    dim = movie_dimension(movies, year_fixes).withColumnRenamed("title", "clean_title")
-    rows = lookup(valid_ratings(ratings), dim, "movie_id", "left", null_safe=False)
-    rows = add_year_features(rows)
-    return rows.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        "rated_at",
-        F.col("raw_title").alias("title"),
-        "genres",
-        "clean_title",
-        "release_year",
-        "rate_year",
-        "year_diff",
-    )
+
+def clean_labelled(rows: DataFrame, movies: DataFrame, year_fixes: DataFrame, labels: list[str]) -> DataFrame:
+    """Valid ratings that carry ``labels``, e.g. of a split, as cleaned rows with the same labels."""
+    dim = movie_dimension(movies, year_fixes).drop("raw_title")
+    joined = lookup(rows.select(*RATING_COLUMNS, *labels), dim, "movie_id", "left", null_safe=False)
+    return add_year_features(joined).select(*CLEAN_COLUMNS, *labels)
 
 
 def rating_years(ratings: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from ratecast.operators import evaluate as E
 from ratecast.operators import model as M
 from ratecast.operators import prepare, profile, quality, split
 from ratecast.plans.profiling import CLEAN_CTE
-from ratecast.plans.splitting import HOLDOUT_SEED, HOLDOUT_SHARE, inner_split
+from ratecast.plans.splitting import HOLDOUT_SEED, HOLDOUT_SHARE, inner_split, rating_rows
 from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, write_table
 
@@ -56,21 +56,8 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str, out: Workspace) -> S
         quality.quarantine_invalid_ratings(t.ratings).where(F.col("reason") != "bad_time"),
         out.path("quarantine"),
     )
-    rows = prepare.enriched_valid_ratings(t.ratings, t.movies, t.year_fixes)
-    labelled = split.covered_holdout(
-        rows, p=HOLDOUT_SHARE, seed=HOLDOUT_SEED, hash_columns=prepare.ENRICHED_COLUMNS
-    )
-    cleaned = labelled.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        F.col("clean_title").alias("title"),
-        "genres",
-        "release_year",
-        "rate_year",
-        "year_diff",
-        "split",
-    )
+    labelled = split.covered_holdout(rating_rows(t), p=HOLDOUT_SHARE, seed=HOLDOUT_SEED)
+    cleaned = prepare.clean_labelled(labelled, t.movies, t.year_fixes, ["split"])
     cleaned.write.partitionBy("split").parquet(out.path("splits"))
     both = spark.read.parquet(out.path("splits")).select(*prepare.CLEAN_COLUMNS, "split")
     return Splits(

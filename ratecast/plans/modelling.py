@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ratecast.operators import model as M
 from ratecast.operators import prepare
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources.tables import Tables
+from ratecast.workspace import materialize
 
 TRAIN_LAST_YEAR = 2011
 TEST_LAST_YEAR = 2013
@@ -33,9 +35,38 @@ def _year_start(year: int) -> int:
 
 @dataclass(frozen=True)
 class YearSplit:
-    train: DataFrame
-    test: DataFrame
-    holdout: DataFrame
+    """The three sides of the rating-year split, each planned when it is first used."""
+
+    tables: Tables
+
+    @cached_property
+    def _movies(self) -> DataFrame:
+        """The movie table that all sides look up, built once; its size is then known."""
+        return materialize(prepare.movie_dimension(self.tables.movies, self.tables.year_fixes).drop("raw_title"))
+
+    def ratings(self, first_year: int | None, last_year: int | None) -> DataFrame:
+        """Raw ratings of some rating years, as a time range that is pushed into the scan."""
+        rows, at = self.tables.ratings, F.col("rated_at")
+        if first_year is not None:
+            rows = rows.where(at >= _year_start(first_year))
+        return rows if last_year is None else rows.where(at < _year_start(last_year + 1))
+
+    def _side(self, first_year: int | None, last_year: int | None) -> DataFrame:
+        rows = self.ratings(first_year, last_year)
+        clean = prepare.clean_ratings(rows, self.tables.movies, self.tables.year_fixes, self._movies)
+        return clean.select(*E.SCORING_COLUMNS)
+
+    @cached_property
+    def train(self) -> DataFrame:
+        return self._side(None, TRAIN_LAST_YEAR)
+
+    @cached_property
+    def test(self) -> DataFrame:
+        return self._side(TRAIN_LAST_YEAR + 1, TEST_LAST_YEAR)
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return self._side(TEST_LAST_YEAR + 1, None)
 
 
 def _split(spark: SparkSession, data_dir: str) -> YearSplit:
@@ -48,24 +79,17 @@ def _split(spark: SparkSession, data_dir: str) -> YearSplit:
     (scan, filter, catalogue lookup) rather than written out, which costs less than a
     copy of the table.
     """
-    t = Tables(spark, data_dir)
-    train_end, test_end = _year_start(TRAIN_LAST_YEAR + 1), _year_start(TEST_LAST_YEAR + 1)
-    at = F.col("rated_at")
-
-    def side(cond):
-        return prepare.clean_ratings(t.ratings.where(cond), t.movies, t.year_fixes).select(*E.SCORING_COLUMNS)
-
-    return YearSplit(
-        train=side(at < train_end),
-        test=side((at >= train_end) & (at < test_end)),
-        holdout=side(at >= test_end),
-    )
+    return YearSplit(Tables(spark, data_dir))
 
 
 def _effect(spark: SparkSession, data_dir: str, effects, lam: float, index: int) -> DataFrame:
     s = _split(spark, data_dir)
-    fitted = M.fit(s.train, effects[: index + 1], (lam,))
-    return fitted.table(index)
+    wanted = effects[: index + 1]
+    if {e.key for e in wanted} <= {"movie_id", "user_id"}:  # nothing from the catalogue
+        train = prepare.valid_ratings(s.ratings(None, TRAIN_LAST_YEAR))
+    else:
+        train = s.train
+    return M.fit(train, wanted, (lam,)).table(index)
 
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,30 +112,30 @@ def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effect(spark, data_dir, M.PLAIN_EFFECTS, 0.0, 3)
 
 
-def movie_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrunken movie effect at penalty 5."""
-    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 0)
+def movie_effect_reg(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Shrunken movie effect at penalty ``lam``."""
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, lam, 0)
 
 
-def user_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrunken user effect at penalty 5."""
-    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 1)
+def user_effect_reg(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Shrunken user effect at penalty ``lam``."""
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, lam, 1)
 
 
-def age_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrunken age effect at penalty 5, mean residual over (n + penalty)."""
-    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 2)
+def age_effect_reg(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Shrunken age effect at penalty ``lam``, mean residual over (n + penalty)."""
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, lam, 2)
 
 
-def genre_effect_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrunken genre effect at penalty 5, mean residual over (n + penalty)."""
-    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, 5.0, 3)
+def genre_effect_reg(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Shrunken genre effect at penalty ``lam``, mean residual over (n + penalty)."""
+    return _effect(spark, data_dir, M.SHRUNKEN_EFFECTS, lam, 3)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the shrunken four-effect model at penalty 5."""
+def predict_ratings(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Test rows scored by the shrunken four-effect model at penalty ``lam``."""
     s = _split(spark, data_dir)
-    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (5.0,))
+    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (lam,))
     return M.predict(s.test, fitted, keep=E.SCORING_COLUMNS)
 
 
@@ -168,16 +192,16 @@ def quantile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.quantile_pairs(lambda_sweep(spark, data_dir))
 
 
-def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out RMSE of the shrunken model at penalty 5 fitted on training rows only."""
+def final_holdout_rmse(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Hold-out RMSE of the shrunken model at penalty ``lam`` fitted on training rows only."""
     s = _split(spark, data_dir)
-    return E.holdout_rmse(s.train, s.holdout, 5.0)
+    return E.holdout_rmse(s.train, s.holdout, lam)
 
 
-def sum_form_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_form_holdout_rmse(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
     """Hold-out RMSE when every shrunken effect is a sum over (n + penalty)."""
     s = _split(spark, data_dir)
-    return E.holdout_rmse(s.train, s.holdout, 5.0, M.SUM_EFFECTS)
+    return E.holdout_rmse(s.train, s.holdout, lam, M.SUM_EFFECTS)
 
 
 def results_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

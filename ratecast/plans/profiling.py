@@ -15,13 +15,13 @@ from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, materialize, write_table
 
 
-def cleaned(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     clean = prepare.clean_ratings(t.ratings, t.movies, t.year_fixes)
-    return materialize(clean) if reuse else clean
+    return clean
 
 
-def cleaned_keys(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+def cleaned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table's user_id, movie_id and rating, read without the catalogue join.
 
     Cleaning keeps exactly the valid ratings, one row each: movie ids are unique in the
@@ -31,7 +31,7 @@ def cleaned_keys(spark: SparkSession, data_dir: str, reuse: bool = False) -> Dat
     """
     t = Tables(spark, data_dir)
     keys = prepare.valid_ratings(t.ratings).select("user_id", "movie_id", "rating")
-    return materialize(keys) if reuse else keys
+    return keys
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,26 +78,28 @@ def movie_popularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.activity_summary(counts, "movie_id")
 
 
-def user_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_distribution(spark: SparkSession, data_dir: str, cap: int = profile.USER_CAP) -> DataFrame:
     """Users per rating count, flagged within the activity cap of 141."""
     counts = profile.counts_per(cleaned_keys(spark, data_dir), "user_id")
-    return profile.count_distribution(counts, profile.USER_CAP, "n_users")
+    return profile.count_distribution(counts, cap, "n_users")
 
 
-def movie_popularity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_popularity_distribution(spark: SparkSession, data_dir: str, cap: int = profile.MOVIE_CAP) -> DataFrame:
     """Movies per rating count, flagged within the popularity cap of 565."""
     counts = profile.counts_per(cleaned_keys(spark, data_dir), "movie_id")
-    return profile.count_distribution(counts, profile.MOVIE_CAP, "n_movies")
+    return profile.count_distribution(counts, cap, "n_movies")
 
 
-def filter_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with at most 141 and movies with at most 565 valid ratings."""
-    return profile.filter_by_count(cleaned_keys(spark, data_dir, reuse=True))
+def filter_by_count(
+    spark: SparkSession, data_dir: str, user_cap: float | None = profile.USER_CAP, movie_cap: float | None = profile.MOVIE_CAP
+) -> DataFrame:
+    """Users and movies with at most so many valid ratings; a null cap is the third quartile."""
+    return profile.filter_by_count(cleaned_keys(spark, data_dir), user_cap, movie_cap)
 
 
-def user_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_dispersion(spark: SparkSession, data_dir: str, cap: int = profile.USER_CAP) -> DataFrame:
     """Per user with at most 141 ratings: count and sample standard deviation."""
-    return profile.user_dispersion(cleaned_keys(spark, data_dir))
+    return profile.user_dispersion(cleaned_keys(spark, data_dir), cap)
 
 
 def left_join_natural(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +119,15 @@ def movie_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.movie_age_correlation(cleaned(spark, data_dir))
 
 
-def correlation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_histogram(spark: SparkSession, data_dir: str, bins: int = 250) -> DataFrame:
     """250-bin equal-width histogram of the per-movie correlations."""
     corr = materialize(profile.movie_age_correlation(cleaned(spark, data_dir)))
-    return profile.equal_width_histogram(corr, "correlation", 250)
+    return profile.equal_width_histogram(corr, "correlation", bins)
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """First three cleaned rows by user, movie, rating year and rating."""
-    return profile.preview_rows(cleaned(spark, data_dir), 3)
+    return profile.preview_rows(cleaned(spark, data_dir), n)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

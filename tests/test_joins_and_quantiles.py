@@ -13,7 +13,8 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_broadcast(spark, how):
+def test_salted_lookup_equals_broadcast(spark, how, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
     # one hot key holding most rows, a null key, and a key missing from the table
     rows = spark.createDataFrame(
         [(1, i) for i in range(3000)] + [(2, 1), (None, 5), (None, 6), (9, 1)], "k bigint, v bigint"
@@ -25,6 +26,18 @@ def test_salted_lookup_equals_broadcast(spark, how):
     assert _rows(plain) == _rows(salted) == _rows(salted_counted)
 
 
+def test_hot_keys_are_split_in_proportion_to_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
+    rows = spark.range(10_000).selectExpr("if(id % 10 = 0, 1, if(id % 50 = 1, 2, id)) as k", "id as v")
+    assert {r["k"]: r["parts"] for r in joins.hot_keys(rows, "k").collect()} == {1: 10, 2: 3}
+
+
+def test_long_texts_count_against_the_broadcast_budget(spark):
+    table = spark.createDataFrame([(n, "x" * 1000) for n in range(50)], "k bigint, title string")
+    assert joins.fits_broadcast(table, 60_000) and not joins.fits_broadcast(table, 40_000)
+    assert not joins.fits_broadcast(table, 40_000, rows=50)
+
+
 def test_lookup_rejects_clashing_columns(spark):
     rows = spark.createDataFrame([(1, 2)], "k bigint, n bigint")
     table = spark.createDataFrame([(1, 3)], "k bigint, n bigint")
@@ -50,5 +63,6 @@ def test_queries_on_the_salted_path_match_sql(spark, data_root, monkeypatch, que
     from ratecast.plans import modelling
 
     monkeypatch.setattr(joins, "BROADCAST_BUDGET_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 200)
     data_dir = f"{data_root}/odd"
     assert_same_rows(getattr(modelling, query)(spark, data_dir), data_dir, getattr(modelling, f"{query.upper()}_SQL"))

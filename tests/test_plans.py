@@ -7,8 +7,9 @@ import io
 
 import pytest
 
-from ratecast.operators import joins
+from ratecast.operators import joins, prepare
 from ratecast.plans import archives, modelling, preparation, profiling, splitting
+from ratecast.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -19,7 +20,8 @@ def plan_text(df) -> str:
 
 
 def test_validity_filter_is_pushed_to_the_scan(spark, data_root):
-    text = plan_text(preparation.clean_ratings(spark, f"{data_root}/sf0.001"))
+    t = Tables(spark, f"{data_root}/sf0.001")
+    text = plan_text(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes))
     assert "PushedFilters: [In(rating" in text
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double,rated_at:bigint>" in text
 

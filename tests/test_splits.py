@@ -84,3 +84,10 @@ def test_stand_in_repair_gives_back_every_candidate(spark, data_root):
     clean = _clean(spark, data_dir)
     both = rebuilt.unionByName(covered)
     assert both.exceptAll(clean).count() == 0 and clean.exceptAll(both).count() == 0
+
+
+def test_quota_is_exact_where_repeated_rows_lie_at_the_cut(spark):
+    rows = [(user, 1, 3.0, 5) for user in range(4) for _ in range(25)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint").repartition(5)
+    drawn = split.stratified_split(df, "rating", 0.1, 3)
+    assert drawn.count() == 100 and drawn.where("in_sample").count() == 10
