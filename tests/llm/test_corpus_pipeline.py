@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from odd_rows import documents, words
 from ratecast.llm import queries
@@ -17,7 +19,9 @@ def tables(spark, scratch: str, texts: list, labels: list) -> str:
 
 
 def test_stages_drop_what_they_should(spark, scratch):
-    good = [words(120 + at, at) for at in range(60)]
+    rng = random.Random(6)
+    stems = words(150).split()
+    good = [" ".join(rng.choices(stems, k=120 + at)) for at in range(60)]
     texts = good + [good[0].replace(" ", "\n"), good[1] + " end", *[x.upper() + " !!! ###" * 60 for x in good[2:32]], None, ""]
     labels = [(at, int(at < 60), 0) for at in range(92) if at not in (60, 61)]
     folder = tables(spark, scratch, texts, labels)
