@@ -1,7 +1,7 @@
 """Find secrets in text: fixed patterns, and a conditional random field that adds to them.
 
 The patterns catch assignments, access keys and long hexadecimal strings. What they mark in
-a bounded sample of documents teaches a linear-chain conditional random field, which tags
+a bounded sample of documents, half of it chosen among those with a match, teaches a linear-chain conditional random field, which tags
 the tokens of every document as begin, inside or outside of a secret by their shape, the
 words beside them and traits of the whole document. It also finds secrets that have no
 fixed form. Spans of the patterns always stay; decoded spans that touch none are added.
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents that the random field is fitted on, at most.
+#: Documents that the random field is fitted on, at most: so many with a match of the patterns, and so many of all.
 SAMPLE_DOCUMENTS = 20_000
 #: Kinds of spans, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -211,13 +211,29 @@ def labelled_chains(text: str) -> list[tuple[np.ndarray, list[int]]]:
     return found
 
 
+def sampled_texts(documents: DataFrame, most: int) -> DataFrame:
+    """Texts to learn from: ``most`` documents with a pattern match and ``most`` of all, at most.
+
+    The patterns run over every document, so rare secrets are found wherever they are. A
+    hash of id and text chooses among the documents; repeated rows count once, and documents
+    without doc_id are left out.
+    """
+    documents = documents.where("doc_id is not null")
+    mark = F.xxhash64("doc_id", "text").alias("mark")
+    matches = F.pandas_udf(lambda texts: texts.map(lambda text: bool(pattern_spans(text or ""))), "boolean")
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.select(mark).distinct().orderBy("mark").limit(most)
+
+    chosen = first(documents.where(matches("text"))).union(first(documents)).distinct()
+    return documents.select(mark, "text").join(F.broadcast(chosen), "mark").dropDuplicates(["mark"]).select("text")
+
+
 def fit_secret_tags(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> TagModel | None:
-    """A model from at most ``most`` documents, chosen by a hash of their id.
+    """A model from the ``sampled_texts`` of the documents.
 
-    None if the patterns find no secret in them: then there is nothing to learn from.
+    None if the patterns find no secret in any document: then there is nothing to learn from.
     """
-    sample = documents.select(F.col("doc_id").alias("sampled_id")).where("sampled_id is not null").distinct()
-    sample = sample.orderBy(F.xxhash64("sampled_id"), "sampled_id").limit(most)
 
     def chains(texts: pd.Series) -> pd.Series:
         return pd.Series(
@@ -226,12 +242,7 @@ def fit_secret_tags(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> TagMo
         )
 
     learnt = F.pandas_udf(chains, "array<struct<traits: array<array<int>>, tags: array<int>>>")
-    rows = (
-        documents.join(F.broadcast(sample), F.col("doc_id") == F.col("sampled_id"))
-        .select(F.explode(learnt("text")).alias("chain"))
-        .select("chain.*")
-        .collect()
-    )
+    rows = sampled_texts(documents, most).select(F.explode(learnt("text")).alias("chain")).select("chain.*").collect()
     found = [(np.array(row["traits"]), list(row["tags"])) for row in rows if len(row["tags"]) <= 50]
     if not any(tag != OUTSIDE for _, tags in found for tag in tags):
         return None

@@ -49,6 +49,13 @@ def test_learnt_tags_find_secrets_without_a_keyword(spark):
     assert all(spans[at] == [] for at in (2, 3, 4, 5))
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    texts = [words(20, at) for at in range(200)]
+    for at in (70, 140):
+        texts[at] += " token=aB3dE5gH7jK9mN1pQ3sT5"
+    assert fit_secret_tags(documents(spark, texts), most=3) is not None
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_secret_tags(documents(spark, ["quiet harbor 12345678", None, (None, "token=abcdefgh1")])) is None
     assert fit_secret_tags(documents(spark, [])) is None
