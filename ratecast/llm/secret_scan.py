@@ -2,8 +2,8 @@
 
 The patterns catch assignments, access keys and long hexadecimal strings. What they mark in
 a bounded sample of documents, half of it chosen among those with a match, teaches a linear-chain conditional random field, which tags
-the tokens of every document as begin, inside or outside of a secret by their shape, the
-words beside them and traits of the whole document. It also finds secrets that have no
+every token of every document as begin, inside or outside of a secret by its shape, the
+words beside it and traits of the whole document. It also finds secrets that have no
 fixed form. Spans of the patterns always stay; decoded spans that touch none are added.
 """
 
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents that the random field is fitted on, at most: so many with a match of the patterns, and so many of all.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 10_000
 #: Kinds of spans, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
 
@@ -33,13 +34,18 @@ ASSIGN_WORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: Signs that part words. Runs of them are tokens too, so that every character but white space is in one.
+SIGNS = r"\"'`()<>\[\]{},;:=|"
+TOKEN = re.compile(rf"[^\s{SIGNS}]+(?:=+(?![^\s{SIGNS}]))?|[{SIGNS}]+")
+SIGN = re.compile(f"[{SIGNS}]")
 DIGIT = re.compile(r"[0-9]")
-CHUNK_END = re.compile(r"\s|\Z")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=@-]{8,}")
-WORD = re.compile(r"[^\W\d_]+")
 
 BEGIN, INSIDE, OUTSIDE = range(3)
 WEIGHTS = 1 << 12
+#: Tokens in a piece of text that the random field is fitted on.
+PIECE = 12
+#: Tokens whose scores a task remembers, at most.
+REMEMBERED = 1 << 18
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -54,67 +60,56 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda span: (span[0], span[2]))
 
 
-def token_chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that may be secrets: 8 or more characters with a digit.
+def hashed(*names: str) -> list[int]:
+    return [crc32(name.encode(errors="replace")) % WEIGHTS for name in names]
 
-    All other words are outside by rule. A tag only depends on the tag before it, so each
-    run between such words is decoded by itself, exactly as it would be in the whole text.
-    """
-    chain: list[tuple[int, int]] = []
-    found = DIGIT.search(text)
-    while found:
-        at = found.start()
-        start = max(text.rfind(space, chain[-1][1] if chain else 0, at) for space in " \n\t") + 1
-        start = max(start, chain[-1][1] if chain else 0)
-        end = CHUNK_END.search(text, at).start()
-        for token in TOKEN.finditer(text, start, end):
-            if not DIGIT.search(token[0]):
-                continue
-            if chain and text[chain[-1][1] : token.start()].strip("\"' \n\t"):
-                yield chain
-                chain = []
-            chain.append(token.span())
-        found = DIGIT.search(text, end)
-        if chain and found and found.start() - chain[-1][1] > 200:
-            yield chain
-            chain = []
-    if chain:
-        yield chain
-
-
-def document_traits(text: str) -> list[str]:
+
+def document_traits(text: str) -> list[int]:
     marks = text.count("=") + text.count("{") + text.count(";")
-    return [f"marks{min(3, int(math.log10(1 + marks * 1000 / (1 + len(text)))))}", f"key block{'-----BEGIN' in text}"]
-
-
-def token_traits(text: str, start: int, end: int) -> list[str]:
-    """Shape of a token, and the words and signs beside it."""
-    token = text[start:end]
-    shape = re.sub(r"[A-Z]+", "A", re.sub(r"[a-z]+", "a", re.sub(r"[0-9]+", "9", token)))
-    turns = re.sub(r"[^Aa9]", "", shape)
-    letters = Counter(token)
-    entropy = -sum(n / len(token) * math.log2(n / len(token)) for n in letters.values())
-    before = text[max(0, start - 24) : start]
-    words = WORD.findall(before)
-    behind = WORD.match(text, min(len(text), end + 1))
-    return [
-        "any",
-        f"length{min(12, len(token) // 4)}",
-        f"turns{min(6, len(turns) // 3)}",
-        f"entropy{int(entropy * 2)}",
-        f"digits only{token.isdigit()}",
-        f"signs{''.join(sorted(set(re.sub('[A-Za-z0-9]', '', token))))}",
-        f"cases{'A' in shape}{'a' in shape}",
-        f"sign before{before.strip(' ')[-1:] or '-'}",
-        f"word before {words[-1].lower() if words else ''}",
-        f"word behind {behind[0].lower() if behind else ''}",
-    ]
-
-
-def chain_traits(text: str, chain: list[tuple[int, int]]) -> np.ndarray:
-    """Hashed traits of each token of a chain, one row a token."""
-    shared = document_traits(text)
-    return np.array([[crc32(x.encode()) % WEIGHTS for x in token_traits(text, *span) + shared] for span in chain])
+    return hashed(f"marks{min(3, int(math.log10(1 + marks * 1000 / (1 + len(text)))))}", f"key block{'-----BEGIN' in text}")
+
+
+#: n * log2(n) for small n.
+TIMES_LOG = [0.0, *(n * math.log2(n) for n in range(1, 256))]
+
+
+def shape(token: str) -> tuple:
+    """Length, turns between kinds of characters, entropy, digits, signs and cases of a token; many tokens share one."""
+    length = len(token)
+    counts = map(token.count, set(token))
+    repeated = sum(map(TIMES_LOG.__getitem__, counts)) if length < len(TIMES_LOG) else sum(n * math.log2(n) for n in counts)
+    entropy = int(2 * (math.log2(length) - repeated / length)) if length else 0
+    if token.isalpha() and token.islower() and token.isascii():
+        return min(12, length // 4), 0, entropy, False, False, "", False, True
+    kinds = re.sub(r"[A-Z]+", "A", re.sub(r"[a-z]+", "a", re.sub(r"[0-9]+", "9", token)))
+    turns = len(re.sub(r"[^Aa9]", "", kinds)) // 3
+    signs = "".join(sorted(set(re.sub("[Aa9]", "", kinds)))) if token.isascii() else "other"
+    return min(12, length // 4), min(6, turns), entropy, "9" in kinds, token.isdigit(), signs, "A" in kinds, "a" in kinds
+
+
+@lru_cache(1 << 14)
+def shape_traits(length: int, turns: int, entropy: int, digits: bool, number: bool, signs: str, upper: bool, lower: bool) -> list[int]:
+    return hashed(
+        "any", f"length{length}", f"turns{turns}", f"entropy{entropy}", f"digits{digits}{number}", f"signs{signs}", f"cases{upper}{lower}"
+    )
+
+
+def neighbour_traits(token: str) -> tuple[int, int, int]:
+    """What a token is to the word before it, to the word behind it and to the next token."""
+    word = token.rstrip("=").lower().encode(errors="replace")
+    sign = token[-1:].encode() if SIGN.match(token) else b"-"
+    return crc32(b"word behind " + word) % WEIGHTS, crc32(b"word before " + word) % WEIGHTS, crc32(b"sign before " + sign) % WEIGHTS
+
+
+def neighbours(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the next word, the last word and the last token, for each token but the closing one.
+
+    ``words`` tells words from signs. The closing token stands for both ends of the text.
+    """
+    places, end = np.arange(len(words)), len(words) - 1
+    behind = np.minimum.accumulate(np.where(words, places, end)[::-1])[::-1][1:]
+    before = np.maximum.accumulate(np.where(words, places, -1))[:-1]
+    return behind, np.concatenate(([-1], before[:-1])), places[:-1] - 1
 
 
 @dataclass(frozen=True)
@@ -124,28 +119,96 @@ class TagModel:
     traits: np.ndarray
     after: np.ndarray
 
-    def decode(self, rows: np.ndarray) -> list[int]:
-        """The likeliest tags of a chain, by Viterbi's algorithm."""
-        emitted = self.traits[rows].sum(axis=1)
+    def best_tags(self, emitted: np.ndarray, goes_on: bool = False) -> list[int]:
+        """The likeliest tags of a chain that follows an outside token, by Viterbi's algorithm.
+
+        ``goes_on`` tells that an outside token follows it, too.
+        """
         best, back = emitted[0] + self.after[OUTSIDE], []
         for scores in emitted[1:]:
             ways = best[:, None] + self.after
             back.append(ways.argmax(axis=0))
             best = ways.max(axis=0) + scores
-        tags = [int(best.argmax())]
+        tags = [int((best + self.after[:, OUTSIDE] * goes_on).argmax())]
         for step in reversed(back):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
+    def surely_outside(self, emitted: np.ndarray) -> np.ndarray:
+        """Tokens that are outside in the likeliest tags of the chain, whatever tags their neighbours have.
+
+        There, another tag loses more by the token itself than it can gain by the tags before
+        and behind it. If an inside tag follows, it would have to become a beginning.
+        """
+        after, sure = self.after, np.ones(len(emitted), bool)
+        turned = np.append(emitted[1:, INSIDE] - emitted[1:, BEGIN], -np.inf) + (after[INSIDE] - after[BEGIN]).max()
+        for tag in (BEGIN, INSIDE):
+            gain_before = (after[:, tag] - after[:, OUTSIDE]).max()
+            gain_behind = max(0.0, *(after[tag] - after[OUTSIDE])[[BEGIN, OUTSIDE]])
+            gain_behind = np.maximum(gain_behind, turned + after[tag, INSIDE] - after[OUTSIDE, BEGIN])
+            sure &= emitted[:, OUTSIDE] - emitted[:, tag] > gain_before + gain_behind + 1e-6
+        return sure
+
+    def decode(self, emitted: np.ndarray) -> np.ndarray:
+        """The likeliest tags of a whole text; only stretches between sure tokens are searched."""
+        tags = np.full(len(emitted), OUTSIDE)
+        open_ends = np.diff(np.concatenate(([False], ~self.surely_outside(emitted), [False])).astype(np.int8))
+        for start, end in zip(np.flatnonzero(open_ends == 1).tolist(), np.flatnonzero(open_ends == -1).tolist()):
+            tags[start:end] = self.best_tags(emitted[start:end], goes_on=end < len(emitted))
+        return tags
+
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """(start, end, kind) of decoded secrets."""
+        return Tagger(self).spans(text)
+
+
+class Tagger(dict):
+    """Decodes texts with a model. Maps the tokens seen so far to their places in ``seen``."""
+
+    def __init__(self, model: TagModel):
+        super().__init__()
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.shapes: dict[tuple, int] = {}
+        self.shape_scores = np.zeros((0, 3))
+        self.seen = array("i")  # for each token its shape, three traits for neighbours, and whether it is a word
+
+    def __missing__(self, token: str) -> int:
+        number = self[token] = len(self)
+        form = shape(token)
+        if form not in self.shapes:
+            self.shapes[form] = len(self.shapes)
+            self.shape_scores = np.vstack([self.shape_scores, self.model.traits[shape_traits(*form)].sum(axis=0)])
+        self.seen.extend((self.shapes[form], *neighbour_traits(token), not SIGN.match(token)))
+        return number
+
+    def emitted(self, text: str) -> np.ndarray:
+        """Score of each tag for each token of a text."""
+        tokens = [*TOKEN.findall(text), ""]
+        if len(self) > REMEMBERED:
+            self.forget()
+        numbers = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        seen = np.frombuffer(self.seen, np.int32).reshape(-1, 5).take(numbers, axis=0)
+        scores = self.shape_scores.take(seen[:-1, 0], axis=0)
+        scores += self.model.traits[document_traits(text)].sum(axis=0)
+        for kind, places in enumerate(neighbours(seen[:, 4] == 1), 1):
+            scores += self.model.traits.take(seen[:, kind].take(places, mode="wrap"), axis=0)
+        return scores
+
+    def spans(self, text: str) -> list[tuple[int, int, int]]:
+        """(start, end, kind) of decoded secrets."""
+        tags = self.model.decode(self.emitted(text))
         found: list[tuple[int, int, int]] = []
-        for chain in token_chains(text):
-            for (start, end), tag in zip(chain, self.decode(chain_traits(text, chain))):
-                if tag == BEGIN:
-                    found.append((start, end, 3))
-                elif tag == INSIDE:
-                    found[-1] = (found[-1][0], end, 3)
+        if (tags == OUTSIDE).all():
+            return found
+        for token, tag in zip(TOKEN.finditer(text), tags.tolist()):
+            if tag == BEGIN:
+                found.append((*token.span(), 3))
+            elif tag == INSIDE:
+                found[-1] = (found[-1][0], token.end(), 3)
         return found
 
 
@@ -158,8 +221,11 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 NEVER = np.array([[0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [0.0, -1e4, 0.0]])
 
 
-def fit_tags(chains: list[tuple[np.ndarray, list[int]]], steps: int = 80, rate: float = 0.3, penalty: float = 1e-3) -> TagModel:
-    """Fit on (traits, tags) of chains by the gradient of the likelihood, with adaptive steps."""
+def fit_tags(chains: list[tuple[np.ndarray, np.ndarray]], steps: int = 80, rate: float = 0.3, penalty: float = 1.0) -> TagModel:
+    """Fit on (traits, tags) of chains by the gradient of the likelihood, with adaptive steps.
+
+    The penalty counts once for all chains, so a few secrets among many chains are learnt, too.
+    """
     traits, after = np.zeros((WEIGHTS, 3)), np.zeros((3, 3))
     seen_traits, seen_after = np.full_like(traits, 1e-8), np.full_like(after, 1e-8)
     by_length: dict[int, list] = {}
@@ -168,7 +234,7 @@ def fit_tags(chains: list[tuple[np.ndarray, list[int]]], steps: int = 80, rate:
     groups = [(np.array([r for r, _ in group]), np.array([t for _, t in group])) for group in by_length.values()]
     total = max(1, len(chains))
     for _ in range(steps):
-        slope, slope_after = -penalty * traits, -penalty * after
+        slope, slope_after = -penalty / total * traits, -penalty / total * after
         links = after + NEVER
         for rows, tags in groups:
             emitted = traits[rows].sum(axis=2)
@@ -183,7 +249,9 @@ def fit_tags(chains: list[tuple[np.ndarray, list[int]]], steps: int = 80, rate:
             whole = _log_sum(ahead[-1], 1)
             for at in range(length):
                 wrong = np.eye(3)[tags[:, at]] - np.exp(ahead[at] + behind[at] - whole[:, None])
-                np.add.at(slope, rows[:, at], wrong[:, None, :] / total)
+                for tag in range(3):
+                    shares = np.repeat(wrong[:, tag] / total, rows.shape[2])
+                    slope[:, tag] += np.bincount(rows[:, at].ravel(), shares, WEIGHTS)
                 if at:
                     both = ahead[at - 1][:, :, None] + links + (emitted[:, at] + behind[at])[:, None, :]
                     expected = np.exp(both - whole[:, None, None]).sum(axis=0)
@@ -198,16 +266,42 @@ def fit_tags(chains: list[tuple[np.ndarray, list[int]]], steps: int = 80, rate:
     return TagModel(traits, after + NEVER)
 
 
-def labelled_chains(text: str) -> list[tuple[np.ndarray, list[int]]]:
-    """Chains of a text with the tags that the fixed patterns give them."""
-    marked, found = pattern_spans(text), []
-    for chain in token_chains(text):
-        tags, last = [], None
-        for start, end in chain:
-            span = next((x for x in marked if x[0] < end and start < x[1]), None)
-            tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
-            last = span
-        found.append((chain_traits(text, chain), tags))
+def marked_tags(text: str) -> list[int]:
+    """The tag of each token by the fixed patterns; of an assignment, only the value is secret."""
+    marked: list[tuple[int, int]] = []
+    for start, end, kind in pattern_spans(text):
+        marked.append(ASSIGN.match(text, start).span(2) if kind == 0 else (start, end))
+    marked.sort(reverse=True)
+    tags, last = [], None
+    for token in TOKEN.finditer(text):
+        while marked and marked[-1][1] <= token.start():
+            marked.pop()
+        inside = bool(marked) and marked[-1][0] < token.end()
+        tags.append(OUTSIDE if not inside else INSIDE if marked[-1] == last else BEGIN)
+        last = marked[-1] if inside else None
+    return tags
+
+
+def labelled_pieces(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Traits and tags of some pieces of a text: two with secrets, one with other digits and one without, at most."""
+    tokens = [*TOKEN.findall(text), ""]
+    tags = np.array(marked_tags(text), np.int16)
+    places = neighbours(np.array([not SIGN.match(token) for token in tokens]))
+    shared, left, found = document_traits(text), {"secret": 2, "digit": 1, "plain": 1}, []
+    for start in np.random.default_rng(len(text)).permutation(np.arange(0, len(tags), PIECE)).tolist():
+        part = slice(start, min(start + PIECE, len(tags)))
+        digits = any(map(DIGIT.search, tokens[part]))
+        kind = "secret" if (tags[part] != OUTSIDE).any() else "digit" if digits else "plain"
+        if not left[kind]:
+            continue
+        left[kind] -= 1
+        rows = [
+            shape_traits(*shape(tokens[at])) + [neighbour_traits(tokens[other[at]])[nth] for nth, other in enumerate(places)] + shared
+            for at in range(part.start, part.stop)
+        ]
+        labels = tags[part].copy()
+        labels[0] = BEGIN if labels[0] == INSIDE else labels[0]
+        found.append((np.array(rows, np.int16), labels))
     return found
 
 
@@ -235,16 +329,18 @@ def fit_secret_tags(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> TagMo
     None if the patterns find no secret in any document: then there is nothing to learn from.
     """
 
-    def chains(texts: pd.Series) -> pd.Series:
+    def pieces(texts: pd.Series) -> pd.Series:
         return pd.Series(
-            [[{"traits": row.tolist(), "tags": tags} for row, tags in labelled_chains(text or "")] for text in texts],
+            [[{"traits": rows.tobytes(), "tags": tags.tobytes()} for rows, tags in labelled_pieces(text or "")] for text in texts],
             dtype=object,
         )
 
-    learnt = F.pandas_udf(chains, "array<struct<traits: array<array<int>>, tags: array<int>>>")
-    rows = sampled_texts(documents, most).select(F.explode(learnt("text")).alias("chain")).select("chain.*").collect()
-    found = [(np.array(row["traits"]), list(row["tags"])) for row in rows if len(row["tags"]) <= 50]
-    if not any(tag != OUTSIDE for _, tags in found for tag in tags):
+    learnt = F.pandas_udf(pieces, "array<struct<traits: binary, tags: binary>>")
+    found = []
+    for row in sampled_texts(documents, most).select(F.explode(learnt("text")).alias("piece")).select("piece.*").collect():
+        tags = np.frombuffer(row["tags"], np.int16)
+        found.append((np.frombuffer(row["traits"], np.int16).reshape(len(tags), -1), tags))
+    if all((tags == OUTSIDE).all() for _, tags in found):
         return None
     return fit_tags(found)
 
@@ -256,15 +352,17 @@ def secret_spans(text: Column, model: TagModel | None) -> Column:
     counts as empty.
     """
 
-    def search(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            spans = pattern_spans(text or "")
-            added = model.spans(text or "") if model else []
-            fixed = list(spans)
-            spans += [x for x in added if not any(x[0] < y[1] and y[0] < x[1] for y in fixed)]
-            spans.sort(key=lambda span: (span[0], span[2]))
-            found.append([{"start": start, "end": end, "kind": KINDS[kind]} for start, end, kind in spans])
-        return pd.Series(found, dtype=object)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tagger = Tagger(model) if model else None
+        for texts in batches:
+            found = []
+            for text in texts:
+                spans = pattern_spans(text or "")
+                added = tagger.spans(text) if tagger is not None and text else []
+                fixed = list(spans)
+                spans += [x for x in added if not any(x[0] < y[1] and y[0] < x[1] for y in fixed)]
+                spans.sort(key=lambda span: (span[0], span[2]))
+                found.append([{"start": start, "end": end, "kind": KINDS[kind]} for start, end, kind in spans])
+            yield pd.Series(found, dtype=object)
 
     return F.pandas_udf(search, "array<struct<start: long, end: long, kind: string>>")(text)

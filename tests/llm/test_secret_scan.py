@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from odd_rows import documents, words
-from ratecast.llm.secret_scan import fit_secret_tags, pattern_spans, secret_spans
+from ratecast.llm.secret_scan import NEVER, TagModel, fit_secret_tags, pattern_spans, secret_spans
 
 
 def found(text: str) -> list[tuple[str, int]]:
@@ -56,6 +57,24 @@ def test_rare_secrets_are_learnt_from(spark):
     assert fit_secret_tags(documents(spark, texts), most=3) is not None
 
 
+def test_every_token_can_be_a_secret(spark):
+    model = fit_secret_tags(samples(spark))
+    for secret in ("kQzWvXbTnMpLrJhGfDsYcRtPqZxKwVbN", "aB3$dE5#gH7!jK9mN1&pQ3sT5vW7yZ9bC1dE"):
+        text = f'quiet harbor "{secret}" stone winter'
+        assert [text[a:b] for a, b, _ in model.spans(text)] == [secret]
+
+
+def test_skipping_keeps_the_likeliest_tags():
+    rng = np.random.default_rng(3)
+    skipped = 0
+    for _ in range(300):
+        model = TagModel(np.zeros((1, 3)), rng.normal(size=(3, 3)) + NEVER)
+        emitted = rng.normal(size=(40, 3)) * 4
+        skipped += model.surely_outside(emitted).sum()
+        assert model.decode(emitted).tolist() == model.best_tags(emitted)
+    assert skipped > 500
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_secret_tags(documents(spark, ["quiet harbor 12345678", None, (None, "token=abcdefgh1")])) is None
     assert fit_secret_tags(documents(spark, [])) is None
