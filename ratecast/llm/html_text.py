@@ -45,6 +45,10 @@ AROUND = re.compile(
     r"header|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+#: Those that mark text beside the main text however long it is.
+BESIDE = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|related|replies|sponsor\w*)(?:$|[^a-z])")
+#: Elements that show that the main text is around or in them.
+MAIN = frozenset("article h1 main".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[/a-z][^>]*\Z",
@@ -64,11 +68,34 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *classes])
 
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+Block = tuple[tuple[str, ...], tuple[int, ...], str, int]
+
+
+def text_blocks(html: str) -> list[Block]:
     """The readable blocks of a page: path and numbers of the containers around, text, letters in links.
 
     Navigation, forms, scripts and elements whose class or id names them as something around
-    the main text are passed over, with all they hold. White space in a block is one space.
+    the main text are passed over, with all they hold. But a form or a named element that
+    holds most of the page's text outside links is read, and only what is so in it is passed
+    over. White space in a block is one space.
+    """
+    opened: set[int] = set()
+    while True:
+        passed: dict[int, int] = {}
+        blocks = list(_blocks(html, opened, passed))
+        most = max(passed, key=passed.__getitem__, default=None)
+        if most is None:
+            return blocks
+        shown = sum(max(0, len(text) - linked) for _, _, text, linked in blocks)
+        if 2 * passed[most] <= shown + sum(passed.values()):
+            return blocks
+        opened.add(most)
+
+
+def _blocks(html: str, opened: set[int], passed: dict[int, int]) -> Iterator[Block]:
+    """One reading of a page, in which elements that start at a place in ``opened`` are not passed over.
+
+    ``passed`` gets the letters outside links of each element that could be opened.
     """
     numbers = count()
     open_tags: list[tuple[str, bool]] = []  # tag, and whether it opened a container
@@ -77,6 +104,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
     skipped = 0  # depth at which an unread element began, plus one
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    inner, letters, may_open = -1, 0, False  # the element passed over: its start, letters, whether it can be opened
 
     def block() -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
         nonlocal linked
@@ -88,6 +116,8 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
 
     def close(depth: int) -> None:
         nonlocal skipped
+        if skipped > depth and may_open and letters:
+            passed[inner] = letters
         while len(open_tags) > depth:
             if open_tags.pop()[1]:
                 path.pop()
@@ -100,6 +130,8 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
             text = html[at : token.start()]
             parts.append(text)
             linked += len(text) * in_link
+        elif skipped and not in_link:
+            letters += len(html[at : token.start()].strip())
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -111,6 +143,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
         if tag == "br":
             parts.append(" " * (not skipped))
             continue
+        may_open = may_open or bool(skipped) and inner >= 0 and tag in MAIN
         breaks = tag in BLOCKS or tag in UNREAD
         if breaks:
             yield from block()
@@ -123,9 +156,8 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
             continue
         if tag in IMPLIED_END and open_tags and open_tags[-1][0] in IMPLIED_END[tag]:
             close(len(open_tags) - 1)
-        around = tag in UNREAD or tag not in ("html", "body") and bool(
-            token[4] and AROUND.search(_named(ATTRIBUTE, token[4]))
-        )
+        names = _named(ATTRIBUTE, token[4]) if token[4] and tag not in ("html", "body") else ""
+        around = (tag in UNREAD or bool(AROUND.search(names))) and token.start() not in opened
         if not (skipped or around or tag in CONTAINERS or tag in IMPLIED_END):
             continue
         holds = tag in CONTAINERS and not around and not skipped
@@ -135,8 +167,12 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], s
         open_tags.append((tag, holds))
         if around and not skipped:
             skipped = len(open_tags)
+            inner, letters = token.start() if tag == "form" or tag not in UNREAD else -1, 0
+            may_open = inner >= 0 and not BESIDE.search(names)
     if not skipped:
         parts.append(html[at:])
+    elif may_open and letters:
+        passed[inner] = letters
     yield from block()
 
 

@@ -33,6 +33,21 @@ def test_pages_without_a_template():
     assert text_at(page(f"<main>{long}</main>"), []).count("\n") == 49_999
 
 
+def test_elements_around_the_main_text_are_read():
+    story = "<h1>Head</h1><p>" + "long story " * 20 + "</p>"
+    expected = "Head\n" + " ".join(["long story"] * 20)
+    side = '<div class="sidebar"><p>side</p></div><select><option>one</select>'
+    for start, end in (
+        ('<form id="page">', "</form>"),
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<form><div class="content-sidebar-wrap">', "</div></form>"),
+        ('<div class="post has-comments">', "</div>"),
+    ):
+        assert text_at(page(f"<nav>menu</nav>{start}{story}{side}{end}<footer>end</footer>"), []) == expected
+    remarks = '<div class="comments"><p>' + "reader " * 90 + "</p></div>"
+    assert text_at(page(f"<div>{story}</div>{remarks}"), []) == expected
+
+
 def test_pages_of_a_host_agree_on_a_path(spark):
     story = "<div class='story-17'><p>{}</p></div><div class='tips'><p>{}</p></div>"
     pages = [(n, f"https://News.example.com:80/{n}", page(story.format(f"long story number {n} " * 9, "see also")), "x", "x", "x") for n in range(8)]
