@@ -198,16 +198,33 @@ def best_path(html: str | None) -> str | None:
     return "/".join(paths[max(scores, key=lambda number: (scores[number], number))])
 
 
+def _with_surroundings(blocks: list[Block], path: tuple[str, ...]) -> list[str]:
+    """The texts at a path, with headings and text that stand beside it in the containers around.
+
+    Goes outwards until a container says that it holds the main text, or has links beside
+    the path. Other containers beside the path stay out.
+    """
+    chosen = {at for at, block in enumerate(blocks) if block[0][: len(path)] == path}
+    around = {blocks[at][1][: len(path)] for at in chosen}
+    while chosen and len(path) > 1 and path[-1].partition(".")[0] not in MEANT:
+        path, around = path[:-1], {chain[:-1] for chain in around}
+        beside = [at for at, block in enumerate(blocks) if block[1] in around]
+        if any(2 * blocks[at][3] >= len(blocks[at][2]) for at in beside):
+            break
+        chosen.update(beside)
+    return [blocks[at][2] for at in sorted(chosen)]
+
+
 def text_at(html: str | None, paths: list[str]) -> str:
-    """The blocks, one a line, at the first of ``paths`` that the page has text at.
+    """The blocks, one a line, at and around the first of ``paths`` that the page has text at.
 
     Without one, at the page's own best path; a page without containers is read whole.
     """
-    blocks = [("/".join(path) + "/", text) for path, _, text, _ in text_blocks(html or "")]
+    blocks = text_blocks(html or "")
     for path in [*paths, None]:
         if path is None:
             path = best_path(html) or ""
-        found = [text for at, text in blocks if at.startswith(path + "/") or not path]
+        found = _with_surroundings(blocks, tuple(path.split("/"))) if path else [block[2] for block in blocks]
         if found:
             return "\n".join(found)
     return ""

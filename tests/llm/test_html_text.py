@@ -48,6 +48,13 @@ def test_elements_around_the_main_text_are_read():
     assert text_at(page(f"<div>{story}</div>{remarks}"), []) == expected
 
 
+def test_headline_and_intro_beside_the_text_are_read():
+    text = "<p>" + "long story " * 40 + "</p>"
+    html = page(f'<div class="post"><h1>Head</h1><p>intro</p><div class="text">{text}</div></div><div class="tips"><p>tips</p></div>')
+    assert best_path(html) == "body/div.post/div.text"
+    assert text_at(html, ["body/div.post/div.text"]) == "Head\nintro\n" + " ".join(["long story"] * 40)
+
+
 def test_pages_of_a_host_agree_on_a_path(spark):
     story = "<div class='story-17'><p>{}</p></div><div class='tips'><p>{}</p></div>"
     pages = [(n, f"https://News.example.com:80/{n}", page(story.format(f"long story number {n} " * 9, "see also")), "x", "x", "x") for n in range(8)]
