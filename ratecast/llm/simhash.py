@@ -175,23 +175,37 @@ def near_duplicate_components(
     marked = materialize(
         documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")), columnar=True
     )
+    rooted = _rooted(marked, max_bits, key_segments)
+    lowest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    labels = rooted.join(lowest, "root").select("bits", "component_id")
+    return marked.join(labels, "bits").select("doc_id", "bits", "component_id")
+
+
+def _rooted(marked: DataFrame, max_bits: int, key_segments: int = 3) -> DataFrame:
+    """Each fingerprint once: bits, the smallest doc_id that has it, and the root of its component."""
     nodes = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("smallest")), columnar=True)
     stars = connected_components(similar_fingerprints(nodes.select("bits"), max_bits, key_segments))
-    rooted = nodes.join(stars, nodes.bits == stars.node, "left").select(
+    return nodes.join(stars, nodes.bits == stars.node, "left").select(
         "bits", "smallest", F.coalesce("root", "bits").alias("root")
     )
-    lowest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    labels = rooted.join(lowest, "root").select("bits", "component_id")
-    return marked.join(labels, "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each component its smallest doc_id stays.
+    """The documents without near-duplicates: of each component its first document stays.
 
-    Rows that repeat a doc_id are one document and stay or go together. Documents without
-    doc_id go when a document with one is in their component, and stay otherwise.
+    That is the one with the smallest doc_id, null last, then the smallest fingerprint and
+    hash of the text. Rows that repeat both doc_id and text are one document and stay or go
+    together; rows that share only a doc_id, or have none, are decided each by its own text.
     """
-    components = near_duplicate_components(documents, shingle_words, max_bits)
-    dropped = components.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    text_hash = F.xxhash64(documents["text"])
+    marked = materialize(
+        documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits"), text_hash.alias("content")),
+        columnar=True,
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "bits", "content")
+    placed = marked.join(_rooted(marked, max_bits).select("bits", "root"), "bits").select("root", order.alias("place"))
+    first = placed.groupBy("root").agg(F.min("place").alias("first"))
+    dropped = placed.join(first, "root").where(~F.col("place").eqNullSafe(F.col("first")))
+    dropped = dropped.select(F.col("place.doc_id").alias("dropped_id"), F.col("place.content").alias("dropped_text")).distinct()
+    same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_hash == dropped["dropped_text"])
+    return documents.join(dropped, same, "left_anti")

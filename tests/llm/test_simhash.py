@@ -66,3 +66,11 @@ def test_components_of_odd_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 3, 4, 5, 7]
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_rows_that_share_an_id_are_decided_by_their_text(spark):
+    base, other, third = words(400), words(400, 5), " ".join(f"item{n}" for n in range(300))
+    docs = documents(spark, [(1, base), (None, base), (None, other), (2, base), (2, third)])
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in drop_near_duplicates(docs).collect()) == sorted(
+        [(0, other), (1, base), (2, third)]
+    )
