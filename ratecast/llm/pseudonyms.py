@@ -29,6 +29,9 @@ PATTERNS = {
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!-?\d)",
 }
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
+DAY_FIRST = "dd/MM/yyyy"
+#: Moves after which practically every date has met a day after the 12th; each finds one in six of ten cases.
+MOST_MOVES = 60
 
 
 def _any_value() -> str:
@@ -116,17 +119,32 @@ def _ipv4(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda part: part < 256), F.array_join(new.cast("array<string>"), "."))
 
 
+def _moved_date(date: Column, key: str) -> Column:
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
+    place = F.pmod(day, F.lit(DATE_SIDE**2))
+    halves = F.array(F.floor(place / DATE_SIDE).cast("int"), place % DATE_SIDE)
+    moved = feistel(halves, F.array(F.lit(DATE_SIDE), F.lit(DATE_SIDE)), key, "date")
+    back = _let(moved, lambda x: F.element_at(x, 1) * DATE_SIDE + F.element_at(x, 2))
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day - place + back)
+
+
 def _date(value: Column, key: str) -> Column:
+    """Dates with slashes are read month first, and day first where that is no date.
+
+    A date that can only be read day first is moved on until its pseudonym is such a date
+    too, so that it never equals the pseudonym of another date.
+    """
     new = F.lit(None).cast("string")
     for start, form in DATE_FORMATS.items():
-        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
-        place = F.pmod(day, F.lit(DATE_SIDE**2))
-        halves = F.array(F.floor(place / DATE_SIDE).cast("int"), place % DATE_SIDE)
-        moved = feistel(halves, F.array(F.lit(DATE_SIDE), F.lit(DATE_SIDE)), key, "date")
-        back = _let(moved, lambda x: F.element_at(x, 1) * DATE_SIDE + F.element_at(x, 2))
-        date = F.date_add(F.lit(FIRST_DAY).cast("date"), day - place + back)
-        new = F.when(value.rlike(start), F.date_format(date, form)).otherwise(new)
-    return new
+        new = F.when(value.rlike(start), F.date_format(_moved_date(F.try_to_date(value, form), key), form)).otherwise(new)
+
+    def move_on(date: Column, turn: Column) -> Column:
+        return F.when((turn > 0) & (F.dayofmonth(date) > 12), date).otherwise(_moved_date(date, key))
+
+    day_first = F.try_to_date(value, DAY_FIRST)
+    walked = F.aggregate(F.sequence(F.lit(0), F.lit(MOST_MOVES)), day_first, move_on)
+    only_day_first = value.rlike("^(?:1[3-9]|[23][0-9])/") & day_first.isNotNull()
+    return F.when(only_day_first, F.date_format(walked, DAY_FIRST)).otherwise(new)
 
 
 def _phone(value: Column, key: str) -> Column:

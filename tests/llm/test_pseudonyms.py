@@ -50,6 +50,17 @@ def test_formats_and_links(spark):
     assert other != rows[0]["text"]
 
 
+def test_dates_with_the_day_first(spark):
+    values = [f"{day}/{month:02}/1980" for day in range(13, 29) for month in range(1, 13)]
+    rows = pseudonymise(documents(spark, [f"le {value}." for value in values] + ["31/02/1980"]), "key").collect()
+    new = {r["row"]["doc_id"]: r["text"] for r in rows}
+    assert new.pop(len(values)) == "31/02/1980"
+    assert len(set(new.values())) == len(values)
+    for at, text in new.items():
+        day, month, year = map(int, re.fullmatch(r"le (\d\d)/(\d\d)/(\d{4})\.", text).groups())
+        assert date(year, month, day) and day > 12 and text != f"le {values[at]}."
+
+
 def test_other_text_stays(spark):
     texts = [None, "", words(50_000), "4111 1111 1111 1112 version 4.0. 300.1.1.1 on 2023-02-30 in 1999, 12345", "a@b", "\n@ 7 $1 \\1", (4, "a@b")]
     rows = pseudonymise(documents(spark, texts), "key").collect()
