@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm import exact_dedup, html_text, mixing, packing, pseudonyms, quality, secret_scan, simhash, web_archive
+from ratecast.llm import exact_dedup, html_text, mixing, packing, pseudonyms, quality, secret_scan, simhash, vector_links, web_archive
 from ratecast.workspace import Workspace
 
 #: Key of the pseudonyms where the environment doesn't name one. Not secret: set your own.
@@ -123,3 +123,8 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     read = html_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return read.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and survivor of every vector; links are cosines of 0.98 and more."""
+    return vector_links.linked_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least_cosine=0.98)
