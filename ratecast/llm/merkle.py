@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.ranks import ranked, ranked_in_groups
+from ratecast.operators.ranks import ranked, ranked_in_groups
 from ratecast.workspace import materialize, observed
 
 WIDTH = 16

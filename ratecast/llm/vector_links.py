@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.components import connected_components
-from ratecast.llm.ranks import ranked
+from ratecast.operators.ranks import ranked
 from ratecast.workspace import known_rows, materialize
 
 #: Any two nodes at most WINDOW places apart in the order of a pass are compared.
