@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import tab_delimited
 from ratecast.operators import prepare
 from ratecast.sources import archives as A
+from ratecast.sources import export_files
 from ratecast.sources import lines as L
 from ratecast.sources import store as S
 from ratecast.sources.tables import Tables
@@ -97,3 +98,18 @@ def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = S.upsert_catalog(t.movies, store, t.rating_archives)
     out = Workspace(store.root).run("catalog")
     return write_table(merged, out.path("movies"))
+
+
+def load_export_folder(spark: SparkSession, folder: str, movies: DataFrame) -> DataFrame:
+    """Ratings of all zip exports that lie as files in ``folder``, with title and genres.
+
+    Titles and genres come from the exports themselves and else from ``movies``. Writes the
+    joined table to a new folder and returns it read back; beside it lie ``unreadable_files``
+    (file_name, error) and ``rejected_lines`` (file_name, line_no, line, reason).
+    """
+    exports = export_files.read_exports(spark, folder)
+    out = Workspace.for_session(spark, "tables").run("load_export_folder")
+    rejected = exports.ratings.select("file_name", "line_no", "line", "reason").where(F.col("reason").isNotNull())
+    write_table(exports.unreadable, out.path("unreadable_files"))
+    write_table(rejected, out.path("rejected_lines"))
+    return write_table(export_files.exported_ratings(movies, exports), out.path("ratings"))

@@ -19,8 +19,8 @@ from ratecast.operators import prepare
 from ratecast.operators.joins import lookup
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources import store as S
-from ratecast.sources.tables import Tables
-from ratecast.workspace import Workspace, folder_names, new_run_id, partition_values, source_id
+from ratecast.sources.tables import Tables, table_path
+from ratecast.workspace import Workspace, content_id, folder_names, new_run_id, partition_values, source_id
 
 KINDS = ("movie", "user", "age", "genre")
 KEY_TYPES = {"movie": "bigint", "user": "bigint", "age": "int", "genre": "string"}
@@ -82,10 +82,27 @@ def fit_production(clean: DataFrame, lam: float = 5.0) -> M.FittedModel:
     return M.fit(clean.select("user_id", "movie_id", "year_diff", "genres", "rating"), M.SHRUNKEN_EFFECTS, (lam,))
 
 
+def _fitted_on(spark: SparkSession, data_dir: str, lam: float) -> str:
+    """Names the penalty and the files that a model is fitted on, as they are now."""
+    files = content_id(spark, *[table_path(data_dir, name) for name in ("ratings", "movies", "year_fixes")])
+    return f"ratings-{lam:g}-{files}"
+
+
 def _publish(spark: SparkSession, data_dir: str, lam: float) -> str:
-    t = Tables(spark, data_dir)
+    t, fitted_on = Tables(spark, data_dir), _fitted_on(spark, data_dir, lam)
     fitted = fit_production(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), lam)
-    return ModelRegistry.for_tables(spark, data_dir).publish(fitted, f"ratings-{lam:g}")
+    return ModelRegistry.for_tables(spark, data_dir).publish(fitted, fitted_on)
+
+
+def published_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> M.FittedModel:
+    """The model last published for the ratings as they are now; fitted first if there is none.
+
+    Models refitted with exports are left aside. A table that was added to or rewritten since
+    the last fit needs a new model.
+    """
+    registry = ModelRegistry.for_tables(spark, data_dir)
+    published = registry.versions(f"-{_fitted_on(spark, data_dir, lam)}")
+    return registry.load(published[-1] if published else _publish(spark, data_dir, lam))
 
 
 def fit_production_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
@@ -104,13 +121,10 @@ def clean_with_catalog(rows: DataFrame, catalog: DataFrame, year_fixes: DataFram
 def score_new_ratings(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
     """Score the ratings loaded from exports with the model last published for the tables.
 
-    Models refitted with exports are left aside, as they have seen these ratings. Where none
-    is published for the penalty yet, one is fitted first.
+    Models refitted with exports are left aside, as they have seen these ratings.
     """
     t = Tables(spark, data_dir)
-    registry = ModelRegistry.for_tables(spark, data_dir)
-    published = registry.versions(f"-ratings-{lam:g}")
-    fitted = registry.load(published[-1] if published else _publish(spark, data_dir, lam))
+    fitted = published_model(spark, data_dir, lam)
     store = S.ArchiveStore.for_session(spark)
     catalog = S.upsert_catalog(t.movies, store, t.rating_archives)
     rows = clean_with_catalog(S.ingest_ratings(store, t.rating_archives), catalog, t.year_fixes)

@@ -35,7 +35,7 @@ LINES_SCHEMA = "archive_id bigint, member string, line_no bigint, line string"
 MEMBERS_SCHEMA = "archive_id bigint, member string, size_bytes bigint, n_lines bigint"
 
 
-def _member_line_batches(archive_id: int, z: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[pd.DataFrame]:
+def member_line_batches(archive_id: int, z: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[pd.DataFrame]:
     line_no = 0
     carry = b""
     first = True
@@ -88,7 +88,7 @@ def _lines_of(suffix: str):
                     for info in z.infolist():
                         if info.is_dir() or not info.filename.endswith(suffix):
                             continue
-                        yield from _member_line_batches(int(archive_id), z, info)
+                        yield from member_line_batches(int(archive_id), z, info)
 
     return run
 

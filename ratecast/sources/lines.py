@@ -44,9 +44,11 @@ def scan_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_ratings(lines: DataFrame) -> DataFrame:
+def load_ratings(lines: DataFrame, *origin: str) -> DataFrame:
     """Strict parse of rating lines with a quarantine ``reason`` (null for valid lines).
 
+    ``origin`` names the columns that tell where a line is from, archive_id by default.
+
     Valid: exactly four fields; user and movie ids and the time unsigned integers; the
     rating a decimal equal to a half star from 0.5 to 5.0. Blank lines are dropped.
     """
@@ -63,7 +65,7 @@ def load_ratings(lines: DataFrame) -> DataFrame:
         .when(rated_at.isNull(), F.lit("bad_rated_at"))
     )
     return lines.where(~is_blank()).select(
-        "archive_id",
+        *(origin or ("archive_id",)),
         "line_no",
         user.alias("user_id"),
         movie.alias("movie_id"),
@@ -95,12 +97,15 @@ def scan_movies(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_movies(lines: DataFrame) -> DataFrame:
-    """Catalogue-change lines with a quarantine ``reason`` when the id is not numeric."""
+def load_movies(lines: DataFrame, *origin: str) -> DataFrame:
+    """Catalogue-change lines with a quarantine ``reason`` when the id is not numeric.
+
+    ``origin`` is as in ``load_ratings``.
+    """
     mid, title, genres = _three_fields(F.col("line"))
     movie = _typed(mid, UNSIGNED_INT, "bigint")
     return lines.where(~is_blank()).select(
-        "archive_id",
+        *(origin or ("archive_id",)),
         "line_no",
         movie.alias("movie_id"),
         title.alias("title"),

@@ -65,6 +65,19 @@ def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
     return [x.partition("=")[2] for x in folder_names(spark, path) or [] if x.startswith(f"{name}=")]
 
 
+def source_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """(path, length, modified) of all files below ``paths``, without reading their content."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return found.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
+def content_id(spark: SparkSession, *paths: str) -> str:
+    """A short name for the files below ``paths``; another one once any is added, gone or rewritten."""
+    files = source_files(spark, *paths)
+    mark = files.agg(F.sha2(F.concat_ws(",", F.count("path"), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(20,0)"))), 256)).first()
+    return mark[0][:12]
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder for one family of tables, e.g. a job's outputs or a persistent store."""
