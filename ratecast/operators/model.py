@@ -69,7 +69,7 @@ SUM_EFFECTS = PLAIN_EFFECTS
 PENALTY_GRID = tuple(k / 2 for k in range(0, 21))  # 0, 0.5, ..., 10
 
 
-def _value(form: str, s: Column, n: Column, lam: float) -> Column:
+def effect_value(form: str, s: Column, n: Column, lam: float) -> Column:
     if form == "sum":
         return s / (n + F.lit(float(lam)))
     if form == "mean":
@@ -174,7 +174,7 @@ def fit(
 
     def values(i: int, s_cols: Sequence, n: Column) -> list[Column]:
         e = effects[i]
-        return [_value(v.forms[i], s, n, v.lam).alias(c) for v, s, c in zip(variants, s_cols, names(e))]
+        return [effect_value(v.forms[i], s, n, v.lam).alias(c) for v, s, c in zip(variants, s_cols, names(e))]
 
     first = effects[0]
     g1 = materialize(

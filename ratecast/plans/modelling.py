@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.operators import evaluate as E
+from ratecast.operators import factors as taste
 from ratecast.operators import model as M
 from ratecast.operators import prepare
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources.tables import Tables
-from ratecast.workspace import materialize
+from ratecast.workspace import Workspace, materialize, write_table
 
 TRAIN_LAST_YEAR = 2011
 TEST_LAST_YEAR = 2013
@@ -139,6 +140,20 @@ def predict_ratings(spark: SparkSession, data_dir: str, lam: float = 5.0) -> Dat
     return M.predict(s.test, fitted, keep=E.SCORING_COLUMNS)
 
 
+def factor_model_scores(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Test rows scored by the shrunken model alone and with users' hidden tastes added.
+
+    Writes the user and movie vectors and the scores to a new folder.
+    """
+    s = _split(spark, data_dir)
+    fitted = M.fit(s.train, M.SHRUNKEN_EFFECTS, (lam,))
+    factors = taste.fit_factors(s.train, fitted)
+    out = Workspace.for_session(spark, "tables").run("factor_model_scores")
+    stored = taste.Factors(write_table(factors.users, out.path("users")), write_table(factors.movies, out.path("movies")))
+    scored = taste.score(s.test.select("user_id", "movie_id", "year_diff", "genres", "rating"), fitted, stored)
+    return scored.select("user_id", "movie_id", "rating", "base", "scored", "prediction")
+
+
 def fill_missing_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows under the plain four-effect model: the raw prediction (null when a key
     was unseen in training) and the prediction with a missing value replaced by 0.0."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.operators import prepare, profile, quality
+from ratecast.operators import prepare, profile, quality, trends
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL, VALID_RATING_SQL
 from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, materialize, write_table
@@ -259,3 +259,18 @@ LEFT_JOIN_NATURAL_SQL = f"""{CLEAN_CTE},
 d AS (SELECT user_id, stddev_samp(rating) AS rating_sd FROM clean GROUP BY user_id),
 c AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id)
 SELECT d.user_id, d.rating_sd, c.n FROM d LEFT JOIN c ON d.user_id = c.user_id"""
+
+
+def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters, movies and mean rating per single genre and rating year, with totals."""
+    t = Tables(spark, data_dir)
+    return trends.genre_trends(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes))
+
+
+GENRE_TRENDS_SQL = f"""
+WITH clean AS (SELECT row_number() OVER () AS id, * FROM ({CLEAN_RATINGS_SQL})),
+named AS (SELECT id, list_distinct(list_filter(list_transform(string_split(lower(genres), '|'), lambda x: trim(x, ' ')), lambda x: x <> '')) AS names FROM clean),
+g AS (SELECT id, unnest(CASE WHEN len(names) > 0 THEN names ELSE ['(none)'] END) AS genre FROM named),
+r AS (SELECT c.*, g.genre FROM clean c JOIN g ON g.id = c.id UNION ALL SELECT *, NULL FROM clean)
+SELECT genre, rate_year, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM r GROUP BY GROUPING SETS ((genre, rate_year), (genre))"""

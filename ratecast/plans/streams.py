@@ -3,44 +3,62 @@
 Each call takes in the input that earlier calls, in this session or before, have not seen,
 and returns the sink's current table, which equals the same aggregate computed in one
 batch. Checkpoint and sink lie together in the shared folder, one for each source folder.
+New files are taken in; once a file that was read is gone or changed, the table was
+rewritten, and a new checkpoint and sink start from its beginning.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.sources.tables import table_path
 from ratecast.streaming import ratings as R
-from ratecast.workspace import Workspace, source_id
+from ratecast.workspace import Workspace, new_run_id, partition_values, source_files, source_id
 
 
-def _stream_folder(spark: SparkSession, data_dir: str, name: str) -> Workspace:
-    """Checkpoint and sink of one query over one source folder, found again after a stop."""
-    return Workspace(Workspace.for_session(spark, "streams").path(name, f"source-{source_id(data_dir)}"))
+def stream_folder(spark: SparkSession, data_dir: str, name: str) -> Workspace:
+    """Checkpoint and sink of one query over one source folder, found again after a stop.
+
+    The folder keeps a list of the source's files as of each call. Any of them that no longer
+    is as listed makes this call begin a new folder.
+    """
+    source = Workspace(Workspace.for_session(spark, "streams").path(name, f"source-{source_id(data_dir)}"))
+    files = source_files(spark, table_path(data_dir, "ratings"))
+    begun = sorted(int(x) for x in partition_values(spark, source.root, "since"))
+    if begun:
+        folder = Workspace(source.path(f"since={begun[-1]}"))
+        listed = spark.read.schema(files.schema).option("recursiveFileLookup", "true").parquet(folder.path("files"))
+        if listed.join(files, files.columns, "left_anti").limit(1).count() == 0:
+            files.join(listed, files.columns, "left_anti").write.parquet(folder.path("files", new_run_id()))
+            return folder
+    folder = Workspace(source.path(f"since={(begun or [0])[-1] + 1}"))
+    files.write.parquet(folder.path("files", new_run_id()))
+    return folder
 
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-movie count, sum and mean of valid ratings."""
-    return R.movie_rating_stats(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "movie_rating_stats"))
+    return R.movie_rating_stats(R.rating_stream(spark, data_dir), stream_folder(spark, data_dir, "movie_rating_stats"))
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-UTC-day row counts and mean valid rating; late rows update old days."""
-    return R.daily_rating_counts(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "daily_rating_counts"))
+    return R.daily_rating_counts(R.rating_stream(spark, data_dir), stream_folder(spark, data_dir, "daily_rating_counts"))
 
 
 def stream_latest_pair_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest valid rating of each movie, upserted by key."""
-    return R.latest_pair_rating(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "latest_pair_rating"))
+    return R.latest_pair_rating(R.rating_stream(spark, data_dir), stream_folder(spark, data_dir, "latest_pair_rating"))
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, deduplicated rating rows; invalid rows quarantined; late rows kept."""
-    return R.ratings_ingest(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "ratings_ingest"))
+    return R.ratings_ingest(R.rating_stream(spark, data_dir), stream_folder(spark, data_dir, "ratings_ingest"))
 
 
 def stream_late_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving more than a day behind the stream's event-time high-water mark."""
-    return R.late_rating_audit(R.rating_stream(spark, data_dir), _stream_folder(spark, data_dir, "late_rating_audit"))
+    return R.late_rating_audit(R.rating_stream(spark, data_dir), stream_folder(spark, data_dir, "late_rating_audit"))
 
 
 STREAM_MOVIE_RATING_STATS_SQL = """
