@@ -6,6 +6,8 @@ behave the same under ANSI mode and in every session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,11 @@ def utc_year(epoch_seconds: str | Column = "rated_at") -> Column:
     return F.year(utc_day(epoch_seconds))
 
 
+def year_start(year: int) -> int:
+    """Epoch seconds at the start of a UTC calendar year."""
+    return int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
 def epoch_instant(epoch_seconds: str | Column = "rated_at") -> Column:
     """The instant that many seconds after 1970-01-01 00:00:00 UTC."""
     return F.timestamp_seconds(col_of(epoch_seconds))

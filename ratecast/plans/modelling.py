@@ -10,13 +10,13 @@ constants state the same results for DuckDB over views named like the tables.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import year_start
 from ratecast.operators import evaluate as E
 from ratecast.operators import factors as taste
 from ratecast.operators import model as M
@@ -29,11 +29,6 @@ TRAIN_LAST_YEAR = 2011
 TEST_LAST_YEAR = 2013
 
 
-def _year_start(year: int) -> int:
-    """Epoch seconds at the start of a UTC calendar year."""
-    return int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
-
-
 @dataclass(frozen=True)
 class YearSplit:
     """The three sides of the rating-year split, each planned when it is first used."""
@@ -49,8 +44,8 @@ class YearSplit:
         """Raw ratings of some rating years, as a time range that is pushed into the scan."""
         rows, at = self.tables.ratings, F.col("rated_at")
         if first_year is not None:
-            rows = rows.where(at >= _year_start(first_year))
-        return rows if last_year is None else rows.where(at < _year_start(last_year + 1))
+            rows = rows.where(at >= year_start(first_year))
+        return rows if last_year is None else rows.where(at < year_start(last_year + 1))
 
     def _side(self, first_year: int | None, last_year: int | None) -> DataFrame:
         rows = self.ratings(first_year, last_year)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ratecast.operators.joins import lookup
 from ratecast.sources import archives as A
 from ratecast.sources import lines as L
-from ratecast.workspace import Workspace, new_run_id, partition_values
+from ratecast.workspace import Workspace, known_rows, materialize, new_run_id, partition_values
 
 RATING_LINES_SCHEMA = (
     "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, "
@@ -74,15 +74,16 @@ class ArchiveStore:
         loaded = self.spark.read.schema("digest string, batch string").option("basePath", path).parquet(path)
         return loaded.groupBy("digest").agg(F.min("batch").alias("batch"))
 
-    def load(self, kind: str, archives: DataFrame) -> None:
-        """Load every distinct archive not yet stored for ``kind``, in one committed batch."""
+    def load(self, kind: str, archives: DataFrame, wanted: DataFrame | None = None) -> None:
+        """Load every distinct archive not yet stored for ``kind``, in one committed batch.
+
+        ``wanted`` is the stored list of ``distinct_archives``, where it is already known.
+        """
         suffix, parse, schema = KINDS[kind]
-        wanted = A.distinct_archives(archives)
+        wanted = materialize(A.distinct_archives(archives)) if wanted is None else wanted
         done = self.stored_digests(kind).select("digest")
-        todo = lookup(wanted, done.withColumn("__done", F.lit(True)), "digest", "left_anti").select(
-            "archive_id", "digest"
-        )
-        if todo.limit(1).count() == 0:
+        todo = materialize(wanted.join(done, "digest", "left_anti").select("archive_id", "digest"))
+        if known_rows(todo) == 0:
             return
         chosen = lookup(archives, todo, "archive_id", "inner")
         parsed = parse(A.member_lines(chosen, suffix))
@@ -95,10 +96,9 @@ class ArchiveStore:
     def loaded(self, kind: str, archives: DataFrame) -> DataFrame:
         """Committed lines of the archives' distinct contents, under the id of the archive
         that first delivered each content. Loads whatever is missing first."""
-        self.load(kind, archives)
-        keepers = A.distinct_archives(archives).select(
-            F.col("archive_id").alias("__keeper"), "received_at", "digest"
-        )
+        wanted = materialize(A.distinct_archives(archives))  # the only pass that hashes the archives
+        self.load(kind, archives, wanted)
+        keepers = wanted.select(F.col("archive_id").alias("__keeper"), "received_at", "digest")
         rows = lookup(self.stored(kind), keepers, "digest", "inner")
         return rows.withColumn("archive_id", F.col("__keeper")).drop("__keeper")
 

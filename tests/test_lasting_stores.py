@@ -111,7 +111,7 @@ def test_scores_come_from_the_published_model(spark, tables, next_session):
     production.refit_model_with_archives(spark, tables)
     next_session()
     registry = production.ModelRegistry.for_tables(spark, tables)
-    assert len(registry.versions()) == 2 and len(registry.versions("-ratings-5")) == 1
+    assert len(registry.versions()) == 2 and sum("-ratings-5-" in x for x in registry.versions()) == 1
     effects = {(r["effect"], r["key"]): r["value"] for r in published}
     scored = {r["movie_id"] if "movie_id" in r else r["line_no"]: r for r in production.score_new_ratings(spark, tables).collect()}
     assert len(registry.versions()) == 2
