@@ -42,3 +42,33 @@ def best_unrated(rated: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     free = users.select("user_id", F.posexplode(free_places(F.col("taken"), n, places)).alias("at", "place"))
     chosen = lookup(free, placed, "place", "inner", null_safe=False)
     return chosen.select("user_id", (F.col("at") + 1).alias("rank"), *movies.columns)
+
+
+def ranking_quality(lists: DataFrame, relevant: DataFrame, most: int = 10) -> DataFrame:
+    """(k, n_users, hit_rate, precision, recall, ndcg) of recommendation lists cut at 1 to ``most``.
+
+    ``lists`` has user_id, rank and movie_id, ``relevant`` the (user_id, movie_id) pairs that
+    should have been found, each once. Averages go over the users of ``relevant``, also those
+    without a list, and are null if there are none.
+    """
+    wanted = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("wanted"))
+    hits = lists.where(F.col("rank") <= most).join(relevant, ["user_id", "movie_id"], "left_semi")
+    hits = hits.groupBy("user_id").agg(F.collect_list("rank").alias("ranks"))
+    judged = wanted.join(hits, "user_id", "left").select("wanted", F.coalesce("ranks", F.array().cast("array<int>")).alias("ranks"))
+
+    def gain(ranks: Column) -> Column:
+        return F.aggregate(ranks, F.lit(0.0), lambda total, rank: total + F.lit(1.0) / F.log2(rank + F.lit(1.0)))
+
+    def measured(k: int) -> Column:
+        found = F.filter("ranks", lambda rank: rank <= k)
+        best = gain(F.sequence(F.lit(1), F.least(F.lit(k), F.col("wanted").cast("int"))))
+        return F.struct(
+            F.lit(k).alias("k"), (F.size(found) > 0).cast("double").alias("hit"), (F.size(found) / F.lit(k)).alias("precision"),
+            (F.size(found) / F.col("wanted")).alias("recall"), (gain(found) / best).alias("ndcg"),
+        )
+
+    per_user = judged.select(F.inline(F.array(*[measured(k) for k in range(1, most + 1)]))).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_users"), *[F.avg(x).alias(y) for x, y in (("hit", "hit_rate"), ("precision", "precision"), ("recall", "recall"), ("ndcg", "ndcg"))]
+    )
+    cuts = relevant.sparkSession.range(1, most + 1).select(F.col("id").cast("int").alias("k"))
+    return cuts.join(per_user, "k", "left").withColumn("n_users", F.coalesce("n_users", F.lit(0)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import year_start
+from ratecast.operators import bootstrap
 from ratecast.operators import evaluate as E
 from ratecast.operators import factors as taste
 from ratecast.operators import model as M
@@ -180,6 +181,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.compare_models(s.train, s.test)
 
 
+def rmse_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the test RMSE of each plain model, and for its gain over the one before."""
+    s = _split(spark, data_dir)
+    fitted = M.fit(s.train, M.PLAIN_EFFECTS, (0.0,))
+    models = range(1, len(fitted.effects) + 1)
+    predictions = [F.coalesce(M.prediction(fitted, upto=k), F.lit(0.0)).alias(f"p{k}") for k in models]
+    scored = M.attach(s.test.select(*E.SCORING_COLUMNS), fitted).select(*E.SCORING_COLUMNS, *predictions)
+    methods = F.array(*[F.lit(x) for x in E.MODEL_METHODS])
+    found = bootstrap.rmse_intervals(scored, "rating", [f"p{k}" for k in models]).withColumn("method", methods[F.col("model") - 1])
+    return found.select("model", "method", "rmse", "rmse_low", "rmse_high", "gain", "gain_low", "gain_high")
+
+
 def missing_prediction_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows each plain model cannot score."""
     s = _split(spark, data_dir)
