@@ -2,7 +2,9 @@
 
 Each source gets a target number of words. Its repetition rate is that target over its
 size, and each of its documents is emitted floor(rate) times plus once more with the
-probability of the fraction, drawn from a seeded hash so that reruns agree.
+probability of the fraction, drawn from a seeded hash so that reruns agree. In a source with
+few or very unequal documents one draw can miss the target by far, so the words taken are
+summed for several seeds at once, and each source uses the seed that comes nearest.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 #: Greatest number of times that a source is repeated.
 MOST_REPEATS = 2.0
+#: Seeds that each source chooses from.
+SEEDS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -60,18 +64,32 @@ def source_targets(
     )
 
 
-def copies(rate: Column, seed: int, *identity: Column) -> Column:
-    """floor(rate), plus one with the probability of the fraction, by a hash of ``identity``."""
-    draw = F.xxhash64(F.lit(seed), *identity).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+def copies(rate: Column, seed: Column, mark: Column) -> Column:
+    """floor(rate), plus one with the probability of the fraction, by a hash of seed and ``mark``."""
+    draw = F.xxhash64(seed, mark).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
+def nearest_seeds(marked: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the repetition rate of each source and its seed.
+
+    ``marked`` has source, size and mark of every document.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = targets.withColumn("rate", rate)
+    drawn = marked.join(rates.toDF("named", "source_size", "target", "rate"), F.col("source").eqNullSafe(F.col("named")))
+    taken = [F.sum(F.col("size") * copies(F.col("rate"), F.lit(seed), F.col("mark"))).alias(f"taken_{seed}") for seed in range(SEEDS)]
+    misses = [F.struct(F.abs(F.col(f"taken_{seed}") - F.col("target")).alias("miss"), F.lit(seed).alias("seed")) for seed in range(SEEDS)]
+    return drawn.groupBy("source", "source_size", "target", "rate").agg(*taken).select(
+        "source", "source_size", "target", "rate", F.least(*misses)["seed"].alias("seed")
+    )
+
+
 def planned_copies(
     documents: DataFrame,
     weights: Sequence[float] = WEIGHTS,
     mix_share: float = MIX_SHARE,
     most_repeats: float = MOST_REPEATS,
-    seed: int = 17,
 ) -> DataFrame:
     """Each row of ``documents`` as struct ``row``, with size, source_size, target and copies.
 
@@ -81,13 +99,14 @@ def planned_copies(
     The table of sources has one row each and is written once, so that Spark knows its
     size and broadcasts it only when it is small.
     """
-    sized = documents.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"))
-    sources = sized.select(F.col("row.source").alias("source"), "size")
-    targets = materialize(source_targets(sources, weights, mix_share, most_repeats), columnar=True)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    identity = F.xxhash64("row.doc_id", "row.text")
+    sized = documents.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size")).withColumn("mark", identity)
+    marked = materialize(sized.select(F.col("row.source").alias("source"), "size", "mark"), columnar=True)
+    targets = materialize(source_targets(marked, weights, mix_share, most_repeats), columnar=True)
+    chosen = materialize(nearest_seeds(marked, targets), columnar=True)
     return (
-        sized.join(targets, F.col("row.source").eqNullSafe(targets["source"]))
-        .select("row", "size", "source_size", "target", copies(rate, seed, F.col("row.doc_id"), F.col("row.text")).alias("copies"))
+        sized.join(chosen, F.col("row.source").eqNullSafe(chosen["source"]))
+        .select("row", "size", "source_size", "target", copies(F.col("rate"), F.col("seed"), F.col("mark")).alias("copies"))
     )
 
 

@@ -8,6 +8,7 @@ numbers keep a right check digit, IPv4 addresses and dates stay real ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,10 @@ ROUNDS = 8
 DATE_SIDE = 270
 FIRST_DAY = "1900-01-01"
 
-#: What may be a personal value. Only valid ones are replaced.
+#: What may be a personal value. Only valid ones are replaced. Repeated groups have a greatest
+#: number, as each repetition takes up stack; a domain name has no more than 127 labels.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.)+[\p{L}]{2,63}+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}[\p{L}]{2,63}+",
     "ipv4": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![./-]?\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?!\d)",
@@ -30,7 +32,7 @@ PATTERNS = {
 }
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
 DAY_FIRST = "dd/MM/yyyy"
-#: Moves after which practically every date has met a day after the 12th; each finds one in six of ten cases.
+#: Moves after which practically every value has met one of its own sort; that takes two or three on average.
 MOST_MOVES = 60
 
 
@@ -128,23 +130,32 @@ def _moved_date(date: Column, key: str) -> Column:
     return F.date_add(F.lit(FIRST_DAY).cast("date"), day - place + back)
 
 
+def _walked(value: Column, move: Callable[[Column], Column], fits: Callable[[Column], Column]) -> Column:
+    """Move a value until it ``fits``. Among fitting values this is a permutation again."""
+
+    def move_on(now: Column, turn: Column) -> Column:
+        return F.when((turn > 0) & fits(now), now).otherwise(move(now))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(MOST_MOVES)), value, move_on)
+
+
 def _date(value: Column, key: str) -> Column:
     """Dates with slashes are read month first, and day first where that is no date.
 
-    A date that can only be read day first is moved on until its pseudonym is such a date
-    too, so that it never equals the pseudonym of another date.
+    A date after the 12th gets a pseudonym after the 12th, and others one up to the 12th. So
+    each spelling can be read back in its own way, and all spellings of a date stay linked.
     """
     new = F.lit(None).cast("string")
-    for start, form in DATE_FORMATS.items():
-        new = F.when(value.rlike(start), F.date_format(_moved_date(F.try_to_date(value, form), key), form)).otherwise(new)
+    for start, form in ((r"^\d{2}/", DAY_FIRST), *DATE_FORMATS.items()):
+        date = F.try_to_date(value, form)
+        late = F.dayofmonth(date) > 12
+        walked = _walked(date, lambda x: _moved_date(x, key), lambda x: (F.dayofmonth(x) > 12) == late)
+        new = F.when(value.rlike(start) & date.isNotNull(), F.date_format(walked, form)).otherwise(new)
+    return new
 
-    def move_on(date: Column, turn: Column) -> Column:
-        return F.when((turn > 0) & (F.dayofmonth(date) > 12), date).otherwise(_moved_date(date, key))
 
-    day_first = F.try_to_date(value, DAY_FIRST)
-    walked = F.aggregate(F.sequence(F.lit(0), F.lit(MOST_MOVES)), day_first, move_on)
-    only_day_first = value.rlike("^(?:1[3-9]|[23][0-9])/") & day_first.isNotNull()
-    return F.when(only_day_first, F.date_format(walked, DAY_FIRST)).otherwise(new)
+def _social(value: Column, key: str) -> Column:
+    return _walked(value, lambda x: _permuted_characters(x, key, "social"), lambda x: x.rlike(f"^{PATTERNS['social']}$"))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -167,7 +178,7 @@ def pseudonym(value: Column, key: str) -> Column:
         "date": _date(value, key),
         "card": _card(value, key),
         "phone": _phone(value, key),
-        "social": _permuted_characters(value, key, "social"),
+        "social": _social(value, key),
     }
     choices = [(value.rlike(f"^(?:{PATTERNS[kind]})$"), new) for kind, new in kinds.items()]
     return reduce(lambda rest, choice: F.when(*choice).otherwise(rest), reversed(choices), F.lit(None).cast("string"))

@@ -61,6 +61,32 @@ def test_dates_with_the_day_first(spark):
         assert date(year, month, day) and day > 12 and text != f"le {values[at]}."
 
 
+def test_all_spellings_of_a_date_stay_linked(spark):
+    days = [date(1980 + n % 30, 1 + n % 12, 1 + n % 28) for n in range(120)]
+    forms = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
+    texts = [" ".join([day.strftime(form) for form in forms] + [day.strftime("%d/%m/%Y")] * (day.day > 12)) for day in days]
+    rows = {r["row"]["doc_id"]: r["text"].split() for r in pseudonymise(documents(spark, texts), "key").collect()}
+    new = []
+    for at, day in enumerate(days):
+        new.append(date.fromisoformat(rows[at][0]))
+        assert rows[at] == [new[-1].strftime(form) for form in forms] + [new[-1].strftime("%d/%m/%Y")] * (day.day > 12)
+    assert len(set(new)) == len(set(days)) and (new[0].day > 12) == (days[0].day > 12)
+
+
+def test_social_security_numbers_stay_valid(spark):
+    values = [f"{100 + 7 * n % 799:03}-{1 + n % 99:02}-{1 + n * 37 % 9999:04}" for n in range(1500)]
+    values = [x for x in values if not x.startswith("666")]
+    new = pseudonymise(documents(spark, [" ".join(values)]), "key").first()["text"].split(" ")
+    assert len(set(new)) == len(set(values)) and not set(new) & {"000-00-0000"}
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new)
+
+
+def test_very_long_addresses(spark):
+    texts = ["a@" + "b." * 50_000, "a@" + "bb." * 50_000, "a@b.example.com" * 20_000, "a@b@" * 50_000, "1.1." * 50_000]
+    assert pseudonymise(documents(spark, texts), "key").count() == len(texts)
+    assert pseudonymise(documents(spark, [texts[0]]), "key").first()["text"] == texts[0]
+
+
 def test_other_text_stays(spark):
     texts = [None, "", words(50_000), "4111 1111 1111 1112 version 4.0. 300.1.1.1 on 2023-02-30 in 1999, 12345", "a@b", "\n@ 7 $1 \\1", (4, "a@b")]
     rows = pseudonymise(documents(spark, texts), "key").collect()
