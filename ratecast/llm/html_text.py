@@ -8,9 +8,8 @@ page is then read again at the path that its host prefers among those that it ha
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -68,11 +67,25 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *classes])
 
 
-Block = tuple[tuple[str, ...], tuple[int, ...], str, int]
+#: Readings of a page, each of which opens one more element; after that all that may be opened are.
+MOST_READINGS = 8
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The readable blocks of a page: path and numbers of the containers around, text, letters in links.
+@dataclass
+class Page:
+    """What one reading finds.
+
+    Containers are numbered in the order in which they begin, so each one's number is above
+    its parent's (-1 for none). ``blocks`` are (container, text, letters in links).
+    """
+
+    parents: list[int] = field(default_factory=list)
+    steps: list[str] = field(default_factory=list)
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+
+
+def read_page(html: str) -> Page:
+    """The readable blocks of a page and the containers around them.
 
     Navigation, forms, scripts and elements whose class or id names them as something around
     the main text are passed over, with all they hold. But a form or a named element that
@@ -80,48 +93,51 @@ def text_blocks(html: str) -> list[Block]:
     over. White space in a block is one space.
     """
     opened: set[int] = set()
-    while True:
+    for _ in range(MOST_READINGS):
         passed: dict[int, int] = {}
-        blocks = list(_blocks(html, opened, passed))
+        page = _read(html, opened, passed)
         most = max(passed, key=passed.__getitem__, default=None)
         if most is None:
-            return blocks
-        shown = sum(max(0, len(text) - linked) for _, _, text, linked in blocks)
+            return page
+        shown = sum(max(0, len(text) - linked) for _, text, linked in page.blocks)
         if 2 * passed[most] <= shown + sum(passed.values()):
-            return blocks
+            return page
         opened.add(most)
+    return _read(html, None, {})
 
 
-def _blocks(html: str, opened: set[int], passed: dict[int, int]) -> Iterator[Block]:
+def _read(html: str, opened: set[int] | None, passed: dict[int, int]) -> Page:
     """One reading of a page, in which elements that start at a place in ``opened`` are not passed over.
 
-    ``passed`` gets the letters outside links of each element that could be opened.
+    None opens all that may be. ``passed`` gets the letters outside links of each element
+    that could be opened.
     """
-    numbers = count()
+    page = Page()
     open_tags: list[tuple[str, bool]] = []  # tag, and whether it opened a container
-    path: list[str] = []
-    chain: list[int] = []
+    depths: dict[str, list[int]] = {}  # where each tag is open
+    inside = -1  # the innermost open container
     skipped = 0  # depth at which an unread element began, plus one
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
     inner, letters, may_open = -1, 0, False  # the element passed over: its start, letters, whether it can be opened
 
-    def block() -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+    def block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        found = [(tuple(path), tuple(chain), text, linked)] if text else []
+        if text:
+            page.blocks.append((inside, text, linked))
         parts.clear()
         linked = 0
-        return found
 
     def close(depth: int) -> None:
-        nonlocal skipped
+        nonlocal skipped, inside
         if skipped > depth and may_open and letters:
             passed[inner] = letters
         while len(open_tags) > depth:
-            if open_tags.pop()[1]:
-                path.pop()
-                chain.pop()
+            tag, held = open_tags.pop()
+            depths[tag].pop()
+            if held:
+                inside = page.parents[inside]
         if skipped > depth:
             skipped = 0
 
@@ -146,24 +162,27 @@ def _blocks(html: str, opened: set[int], passed: dict[int, int]) -> Iterator[Blo
         may_open = may_open or bool(skipped) and inner >= 0 and tag in MAIN
         breaks = tag in BLOCKS or tag in UNREAD
         if breaks:
-            yield from block()
+            block()
         if ends:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), -1)
-            if depth >= max(0, skipped - 1):
-                close(depth)
+            if depths.get(tag) and depths[tag][-1] >= skipped - 1:
+                close(depths[tag][-1])
             continue
         if tag in VOID or skipped and token[4].endswith("/"):
             continue
         if tag in IMPLIED_END and open_tags and open_tags[-1][0] in IMPLIED_END[tag]:
             close(len(open_tags) - 1)
         names = _named(ATTRIBUTE, token[4]) if token[4] and tag not in ("html", "body") else ""
-        around = (tag in UNREAD or bool(AROUND.search(names))) and token.start() not in opened
+        around = tag in UNREAD or bool(AROUND.search(names))
+        can_open = (tag == "form" or tag not in UNREAD) and not BESIDE.search(names)
+        around = around and not (can_open if opened is None else token.start() in opened)
         if not (skipped or around or tag in CONTAINERS or tag in IMPLIED_END):
             continue
         holds = tag in CONTAINERS and not around and not skipped
         if holds:
-            path.append(_step(tag, token[4]))
-            chain.append(next(numbers))
+            page.parents.append(inside)
+            page.steps.append(_step(tag, token[4]))
+            inside = len(page.steps) - 1
+        depths.setdefault(tag, []).append(len(open_tags))
         open_tags.append((tag, holds))
         if around and not skipped:
             skipped = len(open_tags)
@@ -173,7 +192,8 @@ def _blocks(html: str, opened: set[int], passed: dict[int, int]) -> Iterator[Blo
         parts.append(html[at:])
     elif may_open and letters:
         passed[inner] = letters
-    yield from block()
+    block()
+    return page
 
 
 #: What a container keeps of the text of the containers in it, for each level between.
@@ -182,37 +202,61 @@ INHERITED = 0.8
 MEANT = {"article": 4.0, "main": 4.0}
 
 
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
+def _own_path(page: Page) -> str | None:
+    worth = [0.0] * len(page.steps)
+    best, score = -1, 0.0
+    for container, text, linked in page.blocks:
+        if container >= 0:
+            worth[container] += max(0, len(text) - 2 * linked)
+            best = max(best, container)
+    for number in range(len(page.steps) - 1, -1, -1):  # a container comes after those around it
+        here = worth[number] * MEANT.get(_tag(page.steps[number]), 1.0)
+        if here > score:
+            best, score = number, here
+        if page.parents[number] >= 0:
+            worth[page.parents[number]] += worth[number] * INHERITED
+    steps = []
+    while best >= 0:
+        steps.append(page.steps[best])
+        best = page.parents[best]
+    return "/".join(reversed(steps)) or None
+
+
 def best_path(html: str | None) -> str | None:
     """The path of the container that holds most of the text outside links, as near as can be."""
-    scores: dict[int, float] = {}
-    paths: dict[int, tuple[str, ...]] = {}
-    for path, chain, text, linked in text_blocks(html or ""):
-        worth = max(0, len(text) - 2 * linked)
-        for depth in range(len(chain), 0, -1):
-            number, tag = chain[depth - 1], path[depth - 1].partition(".")[0]
-            scores[number] = scores.get(number, 0.0) + worth * MEANT.get(tag, 1.0)
-            paths[number] = path[:depth]
-            worth *= INHERITED
-    if not scores:
-        return None
-    return "/".join(paths[max(scores, key=lambda number: (scores[number], number))])
-
-
-def _with_surroundings(blocks: list[Block], path: tuple[str, ...]) -> list[str]:
+    return _own_path(read_page(html or ""))
+
+
+def _with_surroundings(page: Page, path: list[str]) -> list[str]:
     """The texts at a path, with headings and text that stand beside it in the containers around.
 
     Goes outwards until a container says that it holds the main text, or has links beside
     the path. Other containers beside the path stay out.
     """
-    chosen = {at for at, block in enumerate(blocks) if block[0][: len(path)] == path}
-    around = {blocks[at][1][: len(path)] for at in chosen}
-    while chosen and len(path) > 1 and path[-1].partition(".")[0] not in MEANT:
-        path, around = path[:-1], {chain[:-1] for chain in around}
-        beside = [at for at, block in enumerate(blocks) if block[1] in around]
-        if any(2 * blocks[at][3] >= len(blocks[at][2]) for at in beside):
+    agreed: list[int] = []  # steps of the path that lead to a container, -1 if it lies elsewhere
+    found: list[int] = []  # the container at the path that this one is or lies in, or -1
+    for number, (parent, step) in enumerate(zip(page.parents, page.steps)):
+        upto = agreed[parent] if parent >= 0 else 0
+        agreed.append(upto + 1 if 0 <= upto < len(path) and path[upto] == step else -1)
+        found.append(number if agreed[number] == len(path) else found[parent] if parent >= 0 else -1)
+    held: dict[int, list[int]] = {}
+    for at, (container, _, _) in enumerate(page.blocks):
+        held.setdefault(container, []).append(at)
+    chosen = {at for container, blocks in held.items() if container >= 0 and found[container] >= 0 for at in blocks}
+    around = {found[page.blocks[at][0]] for at in chosen}
+    for length in range(len(path), 1, -1):
+        if not chosen or _tag(path[length - 1]) in MEANT:
+            break
+        around = {page.parents[number] for number in around}
+        beside = [at for number in around for at in held.get(number, ())]
+        if any(2 * page.blocks[at][2] >= len(page.blocks[at][1]) for at in beside):
             break
         chosen.update(beside)
-    return [blocks[at][2] for at in sorted(chosen)]
+    return [page.blocks[at][1] for at in sorted(chosen)]
 
 
 def text_at(html: str | None, paths: list[str]) -> str:
@@ -220,11 +264,11 @@ def text_at(html: str | None, paths: list[str]) -> str:
 
     Without one, at the page's own best path; a page without containers is read whole.
     """
-    blocks = text_blocks(html or "")
+    page = read_page(html or "")
     for path in [*paths, None]:
         if path is None:
-            path = best_path(html) or ""
-        found = _with_surroundings(blocks, tuple(path.split("/"))) if path else [block[2] for block in blocks]
+            path = _own_path(page)
+        found = _with_surroundings(page, path.split("/")) if path else [text for _, text, _ in page.blocks]
         if found:
             return "\n".join(found)
     return ""

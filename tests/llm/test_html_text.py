@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from ratecast.llm.html_text import best_path, extract_text, text_at
 
 SCHEMA = "page_id long, url string, html string, host string, paths string, text string"
@@ -33,6 +35,15 @@ def test_pages_without_a_template():
     assert text_at(page(f"<main>{long}</main>"), []).count("\n") == 49_999
 
 
+def test_deeply_nested_pages_take_seconds():
+    begun = time.monotonic()
+    story = "<p>long story</p>"
+    for start in ("<div>", '<div class="sidebar">', "<form>", "<div><p>word</p>", "<b><div>", "<table><tr><td>"):
+        assert "long story" in text_at(start * 100_000 + story, [])
+        text_at(start * 50_000 + story + "</span></div></nav>" * 50_000, ["div/div", "body/main"])
+    assert time.monotonic() - begun < 100
+
+
 def test_elements_around_the_main_text_are_read():
     story = "<h1>Head</h1><p>" + "long story " * 20 + "</p>"
     expected = "Head\n" + " ".join(["long story"] * 20)
