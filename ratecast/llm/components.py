@@ -21,7 +21,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.toDF("node", "other")
-    least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    least = materialize(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), columnar=True)
     return (
         both.join(least, "node").where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("high"), F.col("least").alias("low"))
@@ -30,7 +30,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = materialize(links.groupBy("high").agg(F.min("low").alias("least")), columnar=True)
     moved = links.join(least, "high").where(F.col("low") > F.col("least"))
     return moved.select(F.col("low").alias("high"), F.col("least").alias("low")).union(least.toDF("high", "low"))
 
@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids, in any order. Each round turns the links more
     towards stars, in a number of rounds that grows with the logarithm of the nodes; it is
     written to the shared folder, so a lost executor costs one round at most. A node with
-    very many links is aggregated before it is shuffled, and its join can be split.
+    very many links is aggregated before it is shuffled. What is aggregated is written before it
+    is joined, as Spark only splits the rows of such a node where both sides come straight
+    from a shuffle.
     """
     a, b = links.columns
     table, mark = _written(

@@ -10,6 +10,7 @@ A shared digest only counts as a copy when the whole texts are the same.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ratecast.streaming.changelog import KeyedChangeLog
 from ratecast.streaming.ratings import run_available
 from ratecast.streaming.state import state_on_disk
-from ratecast.workspace import Workspace
+from ratecast.workspace import Workspace, folder_names, materialize
 
 #: Log files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
@@ -63,27 +64,47 @@ class Deduplicator:
     def add(self, documents: DataFrame) -> None:
         """Log the documents and let the stream take them into its state.
 
-        Fails if two different texts share a digest, before either is dropped.
+        Fails if two different texts share a digest, of these documents or of any added
+        before; then nothing is logged. Rows that are logged already are left out, so a call
+        can be repeated after a failure.
         """
         text = F.col("row.text")
-        self._located(documents).select(
+        arrivals = self._located(documents)
+        known = folder_names(self.spark, self._log) is not None
+        if known:
+            arrivals = arrivals.join(self.spark.read.parquet(self._log).select("file", "at"), ["file", "at"], "left_anti")
+        self._compare_whole_texts(arrivals.select(self.digest(text).alias("digest"), without_space(text).alias("whole")), known)
+        arrivals.select(
             F.col("row.doc_id").alias("doc_id"),
             F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("characters"),
             self.digest(text).alias("digest"),
             "file",
             "at",
         ).write.mode("append").parquet(self._log)
-        self._compare_whole_texts(documents)
         with state_on_disk(self.spark):
             self._update_state()
 
-    def _compare_whole_texts(self, documents: DataFrame) -> None:
+    def _compare_whole_texts(self, texts: DataFrame, known: bool) -> None:
         """Equal texts meet in a hash table that compares them byte by byte, in each task first."""
-        texts = documents.select(self.digest(F.col("text")).alias("digest"), without_space(F.col("text")).alias("whole"))
+        if known:
+            texts = texts.unionByName(self._stored_texts(texts.select("digest").distinct()))
         different = texts.groupBy("digest", "whole").agg(F.count(F.lit(1))).groupBy("digest").count()
         if not different.where("count > 1").isEmpty():
             raise ValueError("different texts share a digest")
 
+    def _stored_texts(self, digests: DataFrame) -> DataFrame:
+        """(digest, whole) of documents added before, read where the state's locators point.
+
+        Only digests that arrive again are looked up, and only the files that hold them are read.
+        """
+        hits = self._groups().current(["digest", "first", "group_size"]).join(digests, "digest", "left_semi")
+        hits = materialize(hits.select("digest", "first.file", "first.at"))
+        files = [unquote(r["file"]) for r in hits.select("file").distinct().collect()]
+        if not files:
+            return self.spark.createDataFrame([], "digest binary, whole string")
+        stored = self._located(self.spark.read.parquet(*files)).join(hits, ["file", "at"])
+        return stored.select("digest", without_space(F.col("row.text")).alias("whole"))
+
     def _update_state(self) -> None:
         arrivals = (
             self.spark.readStream.schema(self.spark.read.parquet(self._log).schema)
@@ -109,7 +130,8 @@ class Deduplicator:
         Columns: doc_id, keep_id (of the row that stays), group_size, kept, digest, and the
         locator (file, at).
         """
-        groups = self._groups().current(["digest", "first", "group_size"])
+        # written first, so that Spark can split the rows of a digest that very many documents share
+        groups = materialize(self._groups().current(["digest", "first", "group_size"]), columnar=True)
         return (
             self.spark.read.parquet(self._log)
             .join(groups, "digest")

@@ -55,13 +55,36 @@ def test_state_lasts_for_later_arrivals(spark, scratch):
     assert [r["doc_id"] for r in store.keep_first(later).collect()] == [2]
 
 
-def test_texts_that_only_share_a_digest_are_not_copies(spark, scratch):
-    class Weak(Deduplicator):
-        digest = staticmethod(lambda text: F.substring(text, 1, 1).cast("binary"))
+class FirstLetter(Deduplicator):
+    """Different texts often share this digest."""
+
+    digest = staticmethod(lambda text: F.substring(text, 1, 1).cast("binary"))
+
 
+def test_texts_that_only_share_a_digest_are_not_copies(spark, scratch):
     docs = stored(documents(spark, ["harbor", "house"]), f"{scratch}/docs")
+    store = FirstLetter(spark, f"{scratch}/state")
+    with pytest.raises(ValueError, match="share a digest"):
+        store.add(docs)
+    store.add(docs.where("text = 'house'"))  # the failed call left nothing behind
+    assert [tuple(r)[:4] for r in store.decisions().collect()] == [(1, 1, 1, True)]
+
+
+def test_texts_of_earlier_calls_are_compared_too(spark, scratch):
+    store = FirstLetter(spark, f"{scratch}/state")
+    store.add(stored(documents(spark, ["harbor", "lantern"]), f"{scratch}/a first one"))
+    store.add(stored(documents(spark, ["har bor"], first_id=7), f"{scratch}/copy"))
     with pytest.raises(ValueError, match="share a digest"):
-        Weak(spark, f"{scratch}/state").add(docs)
+        store.add(stored(documents(spark, ["house"], first_id=8), f"{scratch}/other"))
+    assert {r["doc_id"]: r["kept"] for r in store.decisions().collect()} == {0: False, 1: True, 7: True}
+
+
+def test_a_repeated_call_counts_nothing_twice(spark, scratch):
+    docs = stored(documents(spark, ["a", "a", "b"]), f"{scratch}/docs")
+    store = Deduplicator(spark, f"{scratch}/state")
+    store.add(docs)
+    store.add(docs)
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in store.decisions().collect()} == {0: (0, 2), 1: (0, 2), 2: (2, 1)}
 
 
 def test_empty_table(spark, scratch):
