@@ -10,7 +10,7 @@ constants state the same results for DuckDB over views named like the tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from ratecast.operators import evaluate as E
 from ratecast.operators import factors as taste
 from ratecast.operators import model as M
 from ratecast.operators import prepare
+from ratecast.operators.joint import fit_jointly
 from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 from ratecast.sources.tables import Tables
 from ratecast.workspace import Workspace, materialize, write_table
@@ -150,6 +151,19 @@ def factor_model_scores(spark: SparkSession, data_dir: str, lam: float = 5.0) ->
     return scored.select("user_id", "movie_id", "rating", "base", "scored", "prediction")
 
 
+def joint_bias_model(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """Test rows scored by the model whose four effects are fitted together at penalty ``lam``.
+
+    Writes the mean and one table per effect to a new folder, and scores with them.
+    """
+    s = _split(spark, data_dir)
+    fitted = fit_jointly(s.train, lam)
+    out = Workspace.for_session(spark, "tables").run("joint_bias_model")
+    write_table(spark.createDataFrame([(fitted.mu, fitted.n_rows)], "mu double, n bigint"), out.path("mean"))
+    stored = tuple(write_table(table, out.path(effect.key)) for effect, table in zip(fitted.effects, fitted.tables))
+    return M.predict(s.test, replace(fitted, tables=stored), keep=E.SCORING_COLUMNS)
+
+
 def fill_missing_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows under the plain four-effect model: the raw prediction (null when a key
     was unseen in training) and the prediction with a missing value replaced by 0.0."""
