@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup
 from ratecast.operators.ranks import ranked
+from ratecast.operators.trends import genre_names
 from ratecast.workspace import known_rows, materialize
 
 
@@ -72,3 +73,24 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, most: int = 10) -> Da
     )
     cuts = relevant.sparkSession.range(1, most + 1).select(F.col("id").cast("int").alias("k"))
     return cuts.join(per_user, "k", "left").withColumn("n_users", F.coalesce("n_users", F.lit(0)))
+
+
+def catalogue_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """How much of the catalogue recommendation lists reach, per genre and decade of release.
+
+    ``lists`` has a movie_id per recommendation; ``movies`` has movie_id (unique), genres and
+    release_year. Columns: genre, decade (null where the year is unknown), n_movies,
+    n_shown (movies on at least one list), share_shown, n_places (places on all lists). A
+    movie counts under each of its genres.
+    """
+    places = materialize(lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("places")))
+    shown = lookup(movies.select("movie_id", "genres", "release_year"), places, "movie_id", null_safe=False)
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int")
+    named = shown.select(F.explode(genre_names(F.col("genres"))).alias("genre"), decade.alias("decade"), "places")
+    reached = F.count("places")
+    return named.groupBy("genre", "decade").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        reached.alias("n_shown"),
+        (reached / F.count(F.lit(1))).alias("share_shown"),
+        F.coalesce(F.sum("places"), F.lit(0)).alias("n_places"),
+    )

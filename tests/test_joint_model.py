@@ -6,11 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from compare import duckdb_rows
 from pyspark.sql import functions as F
 
 from ratecast.operators import model as M
 from ratecast.operators.joint import fit_jointly
 from ratecast.plans import modelling
+from ratecast.plans.preparation import CLEAN_RATINGS_SQL
 
 COLUMNS = "user_id bigint, movie_id bigint, year_diff int, genres string, rating double"
 
@@ -63,3 +65,19 @@ def test_a_single_rating_and_wrong_input(spark):
         fit_jointly(one, 0.0)
     with pytest.raises(ValueError, match="genres string"):
         fit_jointly(one.union(one.withColumn("genres", F.lit("War"))))
+
+
+def test_test_ratings_are_scored_as_by_the_dense_solution(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = duckdb_rows(folder, f"SELECT user_id, movie_id, year_diff, genres, rating, rate_year FROM ({CLEAN_RATINGS_SQL})")[1]
+    train = [row for row in rows if row[5] <= 2011]
+    effects, mu = dense_effects(train, 5.0), np.mean([row[4] for row in train])
+
+    def prediction(row: tuple) -> float:
+        groups = [(kind, row[kind]) for kind in range(4)]
+        return mu + sum(effects[group] for group in groups) if all(group in effects for group in groups) else 0.0
+
+    wanted = sorted((*map(str, row[:5]), prediction(row)) for row in rows if 2012 <= row[5] <= 2013)
+    found = sorted((*map(str, row[:5]), row["prediction"]) for row in modelling.joint_bias_model(spark, folder).collect())
+    assert [row[:5] for row in found] == [row[:5] for row in wanted]
+    assert max(abs(a[5] - b[5]) for a, b in zip(found, wanted)) < 1e-3
