@@ -12,9 +12,9 @@ number of passes over the ratings small (about a dozen, whatever their number):
   solver only the ties between them and the users.
 
 Ratings enter as one row per user, movie and age, so an account that rates the same movies
-over and over is no larger than the catalogue times the years. These rows are dealt out by
-user once; passes don't shuffle them again while the movies' values can be broadcast. What
-is kept per movie stays in Spark tables. Only ages, whole years, are numbered and collected.
+over and over is no larger than the catalogue times the years. Each pass shuffles these
+narrow rows by user, and what it finds per movie and age. What is kept per movie stays in
+Spark tables. Only ages, whole years, are numbered and collected.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def fit_jointly(train: DataFrame, lam: float = 5.0) -> M.FittedModel:
     titles = titles.drop("strings").withColumn("movies", F.count(F.lit(1)).over(W.partitionBy("genres")))
 
     user = W.partitionBy("user_id")
-    numbered = lookup(grouped.drop("genres"), ages, "year_diff").drop("year_diff").repartition("user_id")
+    numbered = lookup(grouped.drop("genres"), ages, "year_diff").drop("year_diff")
     cells = materialize(
         numbered.select(
             "user_id", "movie_id", "age", "n", (F.col("total") - F.col("n") * F.lit(mu)).alias("rest"), F.sum("n").over(user).alias("n_user")

@@ -310,3 +310,19 @@ def long_form(model: FittedModel, kinds: Sequence[str] = ("movie", "user", "age"
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def effect_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each effect differs between two models in long form.
+
+    Columns: effect, key, n_before, n_after, value_before, value_after, shift, and moved: the
+    shift times the ratings behind the new value, to rank changes by what they touch. An effect
+    that only one model has is null on the other side, and so are its shift and moved.
+    """
+    sides = {"before": before, "after": after}
+    both = [rows.select("effect", "key", "value", "n", F.lit(name).alias("side")) for name, rows in sides.items()]
+    found = both[0].union(both[1]).groupBy("effect", "key").agg(
+        *[F.max(F.when(F.col("side") == name, F.col(x))).alias(f"{x}_{name}") for x in ("n", "value") for name in sides]
+    )
+    shift = F.col("value_after") - F.col("value_before")
+    return found.withColumn("shift", shift).withColumn("moved", F.abs(shift) * F.col("n_after"))

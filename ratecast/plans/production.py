@@ -145,6 +145,15 @@ def refit_model_with_archives(spark: SparkSession, data_dir: str, lam: float = 5
     return registry.read(version)
 
 
+def model_version_diff(spark: SparkSession, data_dir: str, lam: float = 5.0) -> DataFrame:
+    """What a refit with the loaded exports changes in each effect of the published model.
+
+    For review before the refit goes live. Both versions are in the registry afterwards.
+    """
+    before = M.long_form(published_model(spark, data_dir, lam), KINDS)
+    return M.effect_changes(before, refit_model_with_archives(spark, data_dir, lam))
+
+
 # Reference SQL (DuckDB) for the published model fitted on every cleaned row at penalty 5.
 FIT_PRODUCTION_MODEL_SQL = f"""WITH clean AS ({CLEAN_RATINGS_SQL}),
 mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM clean),
