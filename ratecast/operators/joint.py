@@ -60,6 +60,23 @@ def _age_sums(movies: DataFrame, ages: int, movie_value: Column) -> tuple[np.nda
     return left, weighted
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Inverse of a positive definite matrix by Gauss-Jordan elimination.
+
+    ``numpy.linalg.inv`` starts threads from about a hundred rows on, and they can hang in a
+    process that has forked, as one that started Spark has.
+    """
+    left = matrix.copy()
+    for at in range(len(left)):
+        pivot, others = left[at, at], left[:, at].copy()
+        others[at] = 0.0
+        left[:, at] = 0.0
+        left[at, at] = 1.0
+        left[at] /= pivot
+        left -= np.outer(others, left[at])
+    return left
+
+
 def _age_correction(movies: DataFrame, age_rows: np.ndarray, lam: float) -> np.ndarray:
     """Inverse of the ages' equations after movies have taken their part."""
     one, two = (F.explode("terms").alias(x) for x in ("one", "two"))
@@ -70,7 +87,7 @@ def _age_correction(movies: DataFrame, age_rows: np.ndarray, lam: float) -> np.n
     equations = np.diag(age_rows + lam)
     for a, b, amount in shared.collect():
         equations[a, b] -= amount
-    return np.linalg.inv(equations)
+    return _inverse(equations)
 
 
 def fit_jointly(train: DataFrame, lam: float = 5.0) -> M.FittedModel:

@@ -56,6 +56,16 @@ def test_effects_equal_the_dense_solution(spark, lam):
     assert max(abs(found[group] - wanted[group]) for group in wanted) < 1e-4
 
 
+def test_a_catalogue_of_many_ages(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(40), movie := rng.randrange(30), rng.randrange(160), f"g{movie % 4}", rng.randrange(1, 11) / 2) for _ in range(900)]
+    fitted = fit_jointly(spark.createDataFrame(rows, COLUMNS), 2.0)
+    wanted = dense_effects(rows, 2.0)
+    ages = {row["year_diff"]: row["b_v"] for row in fitted.tables[2].collect()}
+    assert len(ages) > 150
+    assert max(abs(b - wanted[(2, age)]) for age, b in ages.items()) < 1e-4
+
+
 def test_a_single_rating_and_wrong_input(spark):
     one = spark.createDataFrame([(1, 2, None, None, 3.5)], COLUMNS)
     assert M.predict(one, fit_jointly(one)).first()["prediction"] == 3.5
