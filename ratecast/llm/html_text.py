@@ -2,7 +2,8 @@
 
 Pages of one host come from one template. Each page scores its containers and votes for
 the best one's path of tags and classes; Spark counts the votes of each host, and every
-page is then read again at the path that its host prefers among those that it has.
+page is then read again at the path that its host prefers among those that it has. A host
+can have any number of layouts, as long as each is more than a stray page or two of many.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
 
 from ratecast.workspace import materialize
 
-#: Paths that each host's pages are read at; a page that has none of them uses its own best.
-PATHS_PER_HOST = 5
+#: Share of a host's votes from which a path counts as one of its layouts. A page that has no such
+#: path uses its own best.
+LEAST_SHARE = 0.01
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -62,8 +63,11 @@ def _named(pattern: re.Pattern, attributes: str) -> str:
 
 
 def _step(tag: str, attributes: str) -> str:
-    """A tag and its classes without numbers, so that pages with numbered classes agree."""
-    classes = sorted(set(re.sub(r"\d+", "", _named(CLASS, attributes)).split()))
+    """A tag and its classes without numbers, so that pages with numbered classes agree.
+
+    Slashes go, too, as they part the steps of a path.
+    """
+    classes = sorted(set(re.sub(r"[\d/]+", "", _named(CLASS, attributes)).split()))
     return ".".join([tag, *classes])
 
 
@@ -265,9 +269,12 @@ def text_at(html: str | None, paths: list[str]) -> str:
     Without one, at the page's own best path; a page without containers is read whole.
     """
     page = read_page(html or "")
+    steps = set(page.steps)
     for path in [*paths, None]:
         if path is None:
             path = _own_path(page)
+        elif not steps.issuperset(path.split("/")):
+            continue
         found = _with_surroundings(page, path.split("/")) if path else [text for _, text, _ in page.blocks]
         if found:
             return "\n".join(found)
@@ -279,27 +286,29 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """For each host the paths that most of its pages vote for: host, paths (best first)."""
+def host_paths(pages: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """For each host the paths that its pages vote for: host, paths (most votes first).
+
+    Each has at least ``least_share`` of the host's votes, so a host has at most
+    1 / ``least_share`` of them.
+    """
     vote = F.pandas_udf(lambda htmls: htmls.map(best_path), "string")
-    votes = (
-        pages.select(host(F.col("url")).alias("host"), vote("html").alias("path"))
-        .where("path is not null")
-        .groupBy("host", "path")
-        .count()
+    votes = materialize(
+        pages.select(host(F.col("url")).alias("host"), vote("html").alias("path")).where("path is not null").groupBy("host", "path").count(),
+        columnar=True,
     )
-    place = F.row_number().over(W.partitionBy("host").orderBy(F.desc("count"), "path"))
-    ranked = votes.withColumn("place", place).where(F.col("place") <= PATHS_PER_HOST)
-    ordered = F.array_sort(F.collect_list(F.struct("place", "path")))
-    return ranked.groupBy("host").agg(F.transform(ordered, lambda x: x["path"]).alias("paths"))
+    totals = votes.groupBy("host").agg(F.sum("count").alias("total"))
+    layouts = votes.join(totals, "host").where(F.col("count") >= F.lit(least_share) * F.col("total"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path")))
+    return layouts.groupBy("host").agg(F.transform(ordered, lambda x: x["path"]).alias("paths"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The rows of ``pages`` as struct ``row``, each with ``text``, its main text.
 
     Needs columns url and html; others are carried along. The whole html is read. A null
-    or empty page has an empty text; pages without a host vote together. Only a few short
-    paths are kept for each host, so Spark broadcasts them while they are small and can
+    or empty page has an empty text; pages without a host vote together. A bounded number of
+    paths is kept for each host, so Spark broadcasts them while they are small and can
     split the pages of a large host otherwise.
     """
     paths = materialize(host_paths(pages), columnar=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from ratecast.llm.html_text import best_path, extract_text, text_at
+from ratecast.llm.html_text import best_path, extract_text, host_paths, text_at
 
 SCHEMA = "page_id long, url string, html string, host string, paths string, text string"
 
@@ -66,6 +66,11 @@ def test_headline_and_intro_beside_the_text_are_read():
     assert text_at(html, ["body/div.post/div.text"]) == "Head\nintro\n" + " ".join(["long story"] * 40)
 
 
+def test_classes_with_slashes():
+    html = page('<div class="md:w-1/2 p-4"><p>long story</p></div><div class="w-1/4"><p>tips</p></div>')
+    assert text_at(html, []) == text_at(html, [best_path(html)]) == "long story"
+
+
 def test_pages_of_a_host_agree_on_a_path(spark):
     story = "<div class='story-17'><p>{}</p></div><div class='tips'><p>{}</p></div>"
     pages = [(n, f"https://News.example.com:80/{n}", page(story.format(f"long story number {n} " * 9, "see also")), "x", "x", "x") for n in range(8)]
@@ -76,3 +81,18 @@ def test_pages_of_a_host_agree_on_a_path(spark):
     assert sorted(got)[8:] == [(8, "short"), (9, "alone"), (10, ""), (10, "")]
     assert dict(got)[3] == " ".join(["long story number 3"] * 9)
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_layout_of_a_host_counts(spark):
+    layouts = [chr(ord("a") + n) * 3 for n in range(12)]
+    body = "<div class='{}'><p>{}</p></div><div class='tips'><p>{}</p></div>"
+    pages = [
+        (n, "http://many.example.com/", page(body.format(name, f"long story number {n} " * 9, "see also")), None, None, None)
+        for n, name in enumerate(layouts * 4)
+    ]
+    pages += [(100 + n, "http://many.example.com/", page(body.format(name, "short", "see also " * 40)), None, None, None) for n, name in enumerate(layouts[:3])]
+    got = {r["row"]["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert [got[100 + n] for n in range(3)] == ["short"] * 3
+    paths = host_paths(spark.createDataFrame(pages, SCHEMA)).first()["paths"]
+    assert sorted(paths) == sorted([*(f"body/div.{name}" for name in layouts), "body/div.tips"])
+    assert host_paths(spark.createDataFrame(pages, SCHEMA), least_share=0.07).first()["paths"] == [f"body/div.{name}" for name in layouts]
