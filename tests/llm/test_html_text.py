@@ -67,8 +67,8 @@ def test_headline_and_intro_beside_the_text_are_read():
 
 
 def test_classes_with_slashes():
-    html = page('<div class="md:w-1/2 p-4"><p>long story</p></div><div class="w-1/4"><p>tips</p></div>')
-    assert text_at(html, []) == text_at(html, [best_path(html)]) == "long story"
+    html = page('<div class="md:w-1/2 p-4"><p>a much longer story</p></div><div class="w-1/4"><p>tips</p></div>')
+    assert text_at(html, []) == text_at(html, [best_path(html)]) == "a much longer story"
 
 
 def test_pages_of_a_host_agree_on_a_path(spark):
