@@ -149,7 +149,8 @@ def similar_fingerprints(nodes: DataFrame, max_bits: int, key_segments: int = 3)
     earlier = F.lit(False)
     for other in range(SEGMENTS - 1):
         earlier = earlier | ((start > other) & within_ring_budget(differing, F.lit(other), max_bits))
-    return a.join(
+    # Spark takes the keys to be as few as the fingerprints, and would broadcast them all
+    return a.hint("merge").join(
         b,
         (F.col("a.start") == F.col("b.start"))
         & (F.col("a.pattern") == F.col("b.pattern"))

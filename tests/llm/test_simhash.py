@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
@@ -46,6 +47,12 @@ def test_every_similar_pair_is_found_once(spark, max_bits, key_segments):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_keys_of_few_fingerprints_are_not_broadcast(spark):
+    nodes = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    plan = similar_fingerprints(nodes, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1200)] + [(5, 5), (9, 8), (8, 9)]
     random.Random(1).shuffle(links)
