@@ -42,13 +42,20 @@ AUDIT_SCHEMA = (
 )
 
 
-def rating_stream(spark: SparkSession, folder: str, file_glob: str = "ratings.parquet", files_per_trigger: int = 1) -> DataFrame:
+#: Size of the files that one micro-batch takes in; each takes at least one.
+BATCH_BYTES = 1 << 30
+#: Rows of one file that are read in order by a single task.
+ROWS_IN_ORDER = 1_000_000
+
+
+def rating_stream(spark: SparkSession, folder: str, file_glob: str = "ratings.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Rating rows arriving as Parquet files in ``folder``.
 
-    ``file_glob`` names a table, stored as one file or as a folder of part files, or is a
+    A micro-batch takes in waiting files up to ``batch_bytes``, so that a table of many small
+    files costs as many batches as its size needs. ``file_glob`` names a table, stored as one file or as a folder of part files, or is a
     pattern for the files. Fails if there is no such folder or table.
     """
-    stream = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(RATINGS_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     names = folder_names(spark, folder)
     if names is None or not any(fnmatch(name, file_glob) for name in names):
         raise FileNotFoundError(f"no {file_glob} in {folder}")
@@ -141,32 +148,33 @@ def ratings_ingest(stream: DataFrame, ws: Workspace) -> DataFrame:
     return stream.sparkSession.read.parquet(ws.path("clean")).select(*RAW_COLUMNS)
 
 
+def arrivals(stream: DataFrame) -> DataFrame:
+    """The rows of a stream of files with their place in it: ``file`` (time and path), ``row``."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return stream.select(*RAW_COLUMNS, file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def flag_late(batch: DataFrame, seen_before: int | None, delay_seconds: int) -> DataFrame:
     """Rows of one micro-batch that arrive behind the watermark, with how late they are.
 
     The watermark at a row is the greatest event time seen before it (in earlier
     batches, or earlier in this batch's arrival order) minus ``delay_seconds``. Within the
-    batch, arrival order is the read order: per input partition a running maximum, plus
-    the maxima of the partitions before it (one number per partition).
+    batch, files arrive in order of their time, then path, and rows as they stand in a file:
+    per part of a file a running maximum, plus the maxima of the parts before it (one number
+    per part). ``batch`` comes from ``arrivals``.
     """
-    rows = materialize(
-        batch.withColumn("__part", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
-    )
-    part_max = sorted(
-        (r["__part"], r["m"]) for r in rows.groupBy("__part").agg(F.max("rated_at").alias("m")).collect()
-    )
-    carried = seen_before
-    prefix = []
-    for part, m in part_max:
-        prefix.append((part, carried))
-        if m is not None:
-            carried = m if carried is None else max(carried, m)
-    before = rows.sparkSession.createDataFrame(prefix, "__part int, __before bigint")
-    rows = lookup(rows, before, "__part", "left")
-    w = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.col("__before"), F.max("rated_at").over(w))
-    mark = seen - F.lit(int(delay_seconds))
-    flagged = rows.withColumn("watermark", mark)
+    part = F.struct("file", F.floor(F.col("row") / ROWS_IN_ORDER).alias("block"))
+    rows = batch.withColumn("part", part)
+    tops = materialize(rows.groupBy("part").agg(F.max("rated_at").alias("top")))
+    order = Window.orderBy("part")
+    earlier = F.max("top").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.greatest(earlier, F.lit(seen_before).cast("long")).alias("before")
+    parts = materialize(tops.select("part", F.row_number().over(order).alias("number"), before))
+    # from here on a row carries its part's number, not the path
+    rows = lookup(rows, parts, "part", "left").select(*RAW_COLUMNS, "number", "row", "before")
+    w = Window.partitionBy("number").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.col("before"), F.max("rated_at").over(w))
+    flagged = rows.withColumn("watermark", seen - F.lit(int(delay_seconds)))
     return flagged.where(F.col("rated_at") < F.col("watermark")).select(
         *RAW_COLUMNS,
         F.col("watermark").alias("watermark_at"),
@@ -200,7 +208,7 @@ def late_rating_audit(stream: DataFrame, ws: Workspace, delay_seconds: int = 864
         high = top if seen_before is None else max(seen_before, top if top is not None else seen_before)
         marks.append(spark.createDataFrame([("ratings", high)], "stream string, max_rated_at bigint"), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", ws.path("checkpoint")))
+    run_available(arrivals(stream).writeStream.foreachBatch(per_batch).option("checkpointLocation", ws.path("checkpoint")))
     if folder_names(spark, audit_path) is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     stored = spark.read.schema(AUDIT_SCHEMA + ", batch bigint, attempt string").option("basePath", audit_path)

@@ -70,6 +70,21 @@ def test_late_audit_flags_rows_behind_the_high_water_mark(spark, scratch):
     assert sorted((r["movie_id"], r["late_by_seconds"], r["batch_id"]) for r in late.collect()) == [(3, 500, 0), (4, 100, 1)]
 
 
+def test_waiting_files_come_in_together_and_in_order(spark, scratch):
+    src = f"{scratch}/src"
+    for at in range(6):  # later files are larger, and each begins behind the end of the one before
+        rows = [(1, 10 * at + n, 4.0, 300 * at + 100 * n) for n in range(-8, 2 + at)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    found = {}
+    for name, size in {"together": R.BATCH_BYTES, "alone": 1}.items():
+        stream = R.rating_stream(spark, src, file_glob="*.parquet", batch_bytes=size)
+        found[name] = R.late_rating_audit(stream, Workspace(f"{scratch}/{name}"), delay_seconds=500).collect()
+    assert {r["batch_id"] for r in found["together"]} == {0}
+    assert len({r["batch_id"] for r in found["alone"]}) == 5
+    together, alone = (sorted(tuple(r)[:-1] for r in rows) for rows in found.values())
+    assert together == alone and len(together) > 5
+
+
 def test_change_log_snapshots_keep_the_latest_row_per_key(spark, scratch):
     from ratecast.streaming.changelog import KeyedChangeLog
 
