@@ -9,18 +9,20 @@ n training rows with residual sum S (rating minus mu minus earlier effects):
 
 Null keys are groups of their own and match only null keys when looked up.
 
-How it runs on Spark, with one pass over the training rows after the first effect:
+How it runs on Spark, with two passes over the training rows after the first effect:
 
 1. group training rows by key_1 (partial aggregation absorbs hot keys) -> b_1, and mu
    from the same table;
-2. attach b_1 to each row (one lookup join) and pre-aggregate residual sums by the
-   remaining keys (key_2, ..., key_K); this table is far smaller than the rows;
-3. every later effect is a group-by of that pre-aggregated table, and the table is
+2. attach key_1's residual sum and count to each row and group by key_2 -> b_2;
+3. attach b_2 as well and sum the residuals by the remaining keys (key_3, ..., key_K), which
+   have few values together; every later effect is a group-by of that small table, and it is
    re-aggregated on the keys still to come after subtracting the new effect.
 
 Because residuals are linear, summing before subtracting gives the same effects as the
 row-by-row procedure. A whole penalty grid is fitted at once: each stage carries one
-residual sum and one effect column per penalty, so the grid costs no extra passes.
+residual sum and one effect column per penalty, so the grid costs no extra passes. Rows that
+are shuffled carry the sum and count behind b_1, from which b_1 follows for any penalty, and
+never a column per penalty.
 Every stage's table is checkpointed, so plans never grow with the number of stages.
 """
 
@@ -95,6 +97,7 @@ class FittedModel:
     variants: tuple[Variant, ...]
     tables: tuple[DataFrame, ...]
     table_rows: tuple[int | None, ...] | None = None
+    first_sums: DataFrame | None = None  # (key, __s, __n): what the first effect follows from
 
     @property
     def lams(self) -> tuple[float, ...]:
@@ -141,7 +144,7 @@ class FittedModel:
             for e, t in zip(self.effects, self.tables)
         )
         return FittedModel(
-            self.mu, self.n_rows, self.effects, tuple(self.variants[j] for j in js), tables, self.table_rows
+            self.mu, self.n_rows, self.effects, tuple(self.variants[j] for j in js), tables, self.table_rows, self.first_sums
         )
 
 
@@ -191,26 +194,38 @@ def fit(
     mu = total["sr"] / n_rows
     s1 = F.col("__sr") - F.col("n") * F.lit(mu)
     t1 = g1.select(first.key, *values(0, [s1] * J, F.col("n")), "n")
+    first_sums = g1.select(first.key, s1.alias("__s"), F.col("n").alias("__n"))
     tables = [t1]
     sizes = [known_rows(g1)]
+
+    def fitted() -> FittedModel:
+        return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes), first_sums)
+
     if len(effects) == 1:
-        return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes))
+        return fitted()
 
-    rest = [e.key for e in effects[1:]]
+    second, rest = effects[1], [e.key for e in effects[2:]]
     rows = lookup(
-        train.select(first.key, *rest, rating), t1, first.key, "left",
-        null_safe=first.nullable, weight="n", table_rows=sizes[0],
+        train.select(first.key, second.key, *rest, rating), first_sums, first.key, "left",
+        null_safe=first.nullable, weight="__n", table_rows=sizes[0],
+    ).select(second.key, *rest, (F.col(rating) - F.lit(mu)).alias("__r"), "__s", "__n")
+    left = [F.col("__r") - b for b in values(0, [F.col("__s")] * J, F.col("__n"))]
+    grouped = rows.groupBy(second.key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(s) for x, s in zip(left, sums)])
+    t2 = materialize(grouped.select(second.key, *values(1, [F.col(s) for s in sums], F.col("n")), "n"))
+    tables.append(t2)
+    sizes.append(known_rows(t2))
+    if not rest:
+        return fitted()
+
+    known = lookup(
+        rows, t2.withColumnRenamed("n", "__c"), second.key, "left",
+        null_safe=second.nullable, weight="__c", table_rows=sizes[1],
     )
-    w = materialize(
-        rows.groupBy(*rest).agg(
-            F.count(F.lit(1)).alias("__c"),
-            *[
-                F.sum(F.col(rating) - F.lit(mu) - F.col(b)).alias(s)
-                for b, s in zip(names(first), sums)
-            ],
-        )
+    w = known.groupBy(*rest).agg(
+        F.count(F.lit(1)).alias("__c"), *[F.sum(x - F.col(b)).alias(s) for x, b, s in zip(left, names(second), sums)]
     )
-    for i, e in enumerate(effects[1:], start=1):
+    w = materialize(w)
+    for i, e in enumerate(effects[2:], start=2):
         grouped = w.groupBy(e.key).agg(
             F.sum("__c").alias("n"), *[F.sum(s).alias(s) for s in sums]
         )
@@ -230,7 +245,7 @@ def fit(
         if len(later) > 1:
             # read twice (next effect and next re-aggregation); the last one only once
             w = materialize(w)
-    return FittedModel(mu, n_rows, effects, variants, tuple(tables), tuple(sizes))
+    return fitted()
 
 
 def attach(rows: DataFrame, model: FittedModel, upto: int | None = None) -> DataFrame:
@@ -240,13 +255,25 @@ def attach(rows: DataFrame, model: FittedModel, upto: int | None = None) -> Data
     """
     k = len(model.effects) if upto is None else upto
     out = rows
+    # of many variants the first effect is worked out last: until then two columns stand for all
+    late = len(model.variants) > 1 and k > 0 and model.first_sums is not None
     for i in range(k):
         e = model.effects[i]
-        t = model.tables[i].select(e.key, *model.value_columns(e), F.col("n").alias(f"__n{i}"))
-        out = lookup(
-            out, t, e.key, "left", null_safe=e.nullable, weight=f"__n{i}", table_rows=model.rows_of(i)
-        ).drop(f"__n{i}")
-    return out
+        if late and i == 0:
+            t = model.first_sums.toDF(e.key, "__s0", "__n0")
+        else:
+            t = model.tables[i].select(e.key, *model.value_columns(e), F.col("n").alias(f"__n{i}"))
+        out = lookup(out, t, e.key, "left", null_safe=e.nullable, weight=f"__n{i}", table_rows=model.rows_of(i))
+        out = out if late and i == 0 else out.drop(f"__n{i}")
+    if not late:
+        return out
+    first = model.effects[0]
+    found = [
+        effect_value(v.forms[0], F.col("__s0"), F.col("__n0"), v.lam).alias(name)
+        for v, name in zip(model.variants, model.value_columns(first))
+    ]
+    others = [c for e in model.effects[1:k] for c in model.value_columns(e)]
+    return out.select(*rows.columns, *found, *others)
 
 
 def prediction(model: FittedModel, j: int | None = None, upto: int | None = None) -> Column:

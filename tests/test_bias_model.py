@@ -6,10 +6,12 @@ The rows are made up for the test; every expected effect is an exact fraction.
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
 from ratecast.operators import evaluate as E
+from ratecast.operators import joins
 from ratecast.operators import model as M
 
 SCHEMA = "user_id bigint, movie_id bigint, year_diff int, genres string, rating double"
@@ -131,3 +133,17 @@ def test_long_grids_are_scored_in_chunks(rows, monkeypatch):
     chunked = {r["lam"]: r["rmse"] for r in E.sweep_fitted(grid, test).collect()}
     assert whole.keys() == chunked.keys() and all(math.isclose(whole[k], chunked[k]) for k in whole)
     assert round(whole[0.0], 6) == 2.530345 and round(whole[1.0], 6) == 2.452825
+
+
+def test_a_grid_shuffles_no_column_per_penalty_with_the_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BUDGET_BYTES", 0)
+    train, test = spark.createDataFrame(TRAIN, SCHEMA), spark.createDataFrame(TEST, SCHEMA)
+    grid = M.fit(train, M.SHRUNKEN_EFFECTS[:2], (0.0, *range(1, 20)))
+    M.attach(test, grid).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[([^\]]*)\]", capsys.readouterr().out)
+    widths = [int(n) for n, columns in shuffled if "rating#" in columns]
+    assert len(widths) == 2 and max(widths) < 12
+    one = M.fit(train, M.SHRUNKEN_EFFECTS[:2], (1.0,))
+    alone = [tuple(r) for r in M.attach(test, one).select("user_id", "movie_id", "b_i", "b_u").collect()]
+    among = [tuple(r) for r in M.attach(test, grid).select("user_id", "movie_id", "b_i_1", "b_u_1").collect()]
+    assert sorted(alone, key=str) == sorted(among, key=str)
