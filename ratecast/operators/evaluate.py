@@ -127,8 +127,10 @@ def mark_best(sweep: DataFrame) -> DataFrame:
 def quantile_pairs(grid: DataFrame, x: str = "lam", y: str = "rmse") -> DataFrame:
     """Pair the i-th smallest ``x`` with the i-th smallest ``y`` of a small grid table.
 
-    Meant for result grids (one row per penalty); both columns are ranked on their own.
+    Meant for result grids (one row per penalty); both columns are ranked on their own. The
+    grid is worked out once and stored, as each column reads it.
     """
+    grid = materialize(grid)
     wx = Window.orderBy(F.col(x).asc())
     wy = Window.orderBy(F.col(y).asc())
     xs = grid.select(F.row_number().over(wx).cast("int").alias("i"), F.col(x).alias(f"{x}_q"))

@@ -9,6 +9,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratecast.operators import evaluate as E
 from ratecast.operators import joins
@@ -147,3 +148,10 @@ def test_a_grid_shuffles_no_column_per_penalty_with_the_rows(spark, monkeypatch,
     alone = [tuple(r) for r in M.attach(test, one).select("user_id", "movie_id", "b_i", "b_u").collect()]
     among = [tuple(r) for r in M.attach(test, grid).select("user_id", "movie_id", "b_i_1", "b_u_1").collect()]
     assert sorted(alone, key=str) == sorted(among, key=str)
+
+
+def test_quantile_pairs_work_out_the_grid_once(spark):
+    rows = spark.createDataFrame([(0.0, 3.0), (1.0, 1.0), (1.0, 3.0)], "lam double, x double")
+    pairs = E.quantile_pairs(rows.groupBy("lam").agg(F.avg("x").alias("rmse")))
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 0.0, 2.0), (2, 1.0, 3.0)]
