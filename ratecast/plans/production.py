@@ -77,9 +77,9 @@ class ModelRegistry:
         return M.FittedModel(mu_row["value"], mu_row["n"], M.SHRUNKEN_EFFECTS, (stored,), tuple(tables))
 
 
-def fit_production(clean: DataFrame, lam: float = 5.0) -> M.FittedModel:
-    """The shrunken model (sum, sum, mean, mean forms) fitted on every cleaned row."""
-    return M.fit(clean.select("user_id", "movie_id", "year_diff", "genres", "rating"), M.SHRUNKEN_EFFECTS, (lam,))
+def fit_production(rows: M.Training, lam: float = 5.0) -> M.FittedModel:
+    """The shrunken model (sum, sum, mean, mean forms) fitted on every valid rating."""
+    return M.fit(rows, M.SHRUNKEN_EFFECTS, (lam,))
 
 
 def _fitted_on(spark: SparkSession, data_dir: str, lam: float) -> str:
@@ -90,7 +90,7 @@ def _fitted_on(spark: SparkSession, data_dir: str, lam: float) -> str:
 
 def _publish(spark: SparkSession, data_dir: str, lam: float) -> str:
     t, fitted_on = Tables(spark, data_dir), _fitted_on(spark, data_dir, lam)
-    fitted = fit_production(prepare.clean_ratings(t.ratings, t.movies, t.year_fixes), lam)
+    fitted = fit_production(prepare.training_rows(t.ratings, prepare.movie_dimension(t.movies, t.year_fixes)), lam)
     return ModelRegistry.for_tables(spark, data_dir).publish(fitted, fitted_on)
 
 
@@ -139,9 +139,9 @@ def refit_model_with_archives(spark: SparkSession, data_dir: str, lam: float = 5
     store = S.ArchiveStore.for_session(spark)
     merged = S.merge_ratings(t.ratings, store, t.rating_archives)
     catalog = S.upsert_catalog(t.movies, store, t.rating_archives)
-    clean = clean_with_catalog(merged.select("user_id", "movie_id", "rating", "rated_at"), catalog, t.year_fixes)
+    rows = prepare.training_rows(merged, prepare.movie_dimension(catalog.select("movie_id", "title", "genres"), t.year_fixes))
     registry = ModelRegistry.for_tables(spark, data_dir)
-    version = registry.publish(fit_production(clean, lam), f"exports-{lam:g}")
+    version = registry.publish(fit_production(rows, lam), f"exports-{lam:g}")
     return registry.read(version)
 
 
