@@ -70,6 +70,9 @@ SHRUNKEN_EFFECTS = (
 
 SUM_EFFECTS = PLAIN_EFFECTS
 
+#: Parts that the rows of one key are dealt over before many sums of it are taken.
+SPREAD = 8
+
 PENALTY_GRID = tuple(k / 2 for k in range(0, 21))  # 0, 0.5, ..., 10
 
 
@@ -230,10 +233,15 @@ def fit(
     if isinstance(train, Training):
         rows = train.complete(rows)
     rows = rows.select(second.key, *rest, F.col(rating).alias("__r"), "__s", "__n")
+    alike = rows
     if not fits_broadcast(known_first, rows=sizes[0]):
-        rows = materialize(rows, columnar=True)
+        alike = rows = materialize(rows, columnar=True)
+        if J > 1:
+            # the rows of a key lie apart now; moving them is less than moving J sums for nearly each
+            part = F.pmod(F.xxhash64("__r", "__s", "__n"), F.lit(SPREAD))
+            alike = rows.select(second.key, "__r", "__s", "__n").repartition(second.key, part)
     left = [F.col("__r") - F.lit(mu) - b for b in values(0, [F.col("__s")] * J, F.col("__n"))]
-    grouped = rows.groupBy(second.key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(s) for x, s in zip(left, sums)])
+    grouped = alike.groupBy(second.key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(s) for x, s in zip(left, sums)])
     t2 = materialize(grouped.select(second.key, *values(1, [F.col(s) for s in sums], F.col("n")), "n"))
     tables.append(t2)
     sizes.append(known_rows(t2))
