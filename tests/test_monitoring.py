@@ -10,7 +10,7 @@ import random
 import pytest
 
 from ratecast.operators.backtest import backtest_by_year
-from ratecast.operators import backtest
+from ratecast.operators import backtest, joins
 from ratecast.plans import monitoring, production, streams
 
 CLEAN = "user_id bigint, movie_id bigint, year_diff int, genres string, rating double, rate_year int"
@@ -89,3 +89,18 @@ def test_rewritten_tables_are_noticed(spark, movie_tables):
     spark.createDataFrame([(1, 1, 1.0, YEAR), (2, 1, 1.0, YEAR)], RATINGS).write.mode("overwrite").parquet(f"{folder}/ratings.parquet")
     assert [tuple(r) for r in streams.stream_movie_rating_stats(spark, folder).collect()] == [(1, 2, 2.0, 1.0)]
     assert production.published_model(spark, folder).mu == 1.0
+
+
+def test_a_replay_moves_no_rating_with_values_of_all_years(spark, monkeypatch):
+    monkeypatch.setattr(backtest, "BROADCAST_BUDGET_BYTES", 0)
+    wide = []
+
+    def lookup(rows, table, key, **options):
+        wide.extend(f.name for f in rows.schema.fields if f.dataType.typeName() == "array")
+        return joins.lookup(rows, table, key, **options)
+
+    monkeypatch.setattr(backtest, "lookup", lookup)
+    rows = [(u, m, y - 2000, "Drama", 0.5 + (u * m + y) % 10 / 2, y) for u in range(4) for m in range(3) for y in (2001, 2002, 2003)]
+    clean = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, year_diff int, genres string, rating double, rate_year int")
+    assert [(r["test_year"], r["n_train"], r["n_test"]) for r in backtest.backtest_by_year(clean).orderBy("test_year").collect()] == [(2002, 12, 12), (2003, 24, 12)]
+    assert wide == []
