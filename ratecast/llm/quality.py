@@ -9,6 +9,7 @@ them into a decision, and becomes a fixed threshold on a scale from 0 to 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -17,12 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.operators.quantiles import exact_quantiles
+from ratecast.workspace import materialize, observed
+
 #: Documents with at least this score are good.
 THRESHOLD = 0.3
-#: Labelled documents of each class that the model is fitted on, at most.
-SAMPLE_PER_CLASS = 10_000
-#: Preference pairs that the model is fitted on, at most.
-PAIRS = 200_000
+#: Documents of the rarer class that each document of the other class is compared with, about.
+RIVALS = 128
+#: Documents of the more frequent class in one group of comparisons, about.
+GROUP = 1024
 
 _SPACE = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
 _BYTES = np.arange(256)
@@ -80,64 +84,95 @@ class QualityModel:
         return scored(text)
 
 
-def fit_ranking(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-3, seed: int = 5) -> np.ndarray:
-    """Bradley-Terry weights: logistic loss on the differences of preference pairs.
+def preference_groups(marked: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Deal labelled documents into groups: lists ``good`` and ``bad`` of their measures.
+
+    ``marked`` has doc_id, quality and measures; ``counts`` tells how many documents a quality
+    has. Within a group every good document is preferred to every bad one. Each document
+    meets about ``RIVALS`` of the rarer class, or all of them if there are no more. A group
+    holds about ``GROUP`` documents of the other class; documents of the rarer class enter
+    as many groups as that takes.
+    """
+    rarer = min(counts, key=counts.get)
+    blocks = -(-counts[rarer] // RIVALS)
+    parts = -(-counts[1 - rarer] // (blocks * GROUP))
+    part = F.pmod(F.xxhash64(F.lit(parts), "doc_id"), F.lit(parts)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(parts - 1))
+    dealt = marked.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
+        F.explode(F.when(F.col("quality") == rarer, every).otherwise(F.array(part))).alias("part"),
+        "quality",
+        "measures",
+    )
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("quality") == kind, F.col("measures")))).alias(name)
+        for kind, name in ((1, "good"), (0, "bad"))
+    ]
+    return dealt.groupBy("block", "part").agg(*lists).select("good", "bad")
+
+
+def preference_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Over all pairs of one group: their number, then the slope and the bend of the loss."""
+    lost = 1 - _sigmoid(np.subtract.outer(good @ weights, bad @ weights))
+    bend = lost * (1 - lost)
+    slope = lost.sum(axis=1) @ good - lost.sum(axis=0) @ bad
+    across = good.T @ bend @ bad
+    within = (good.T * bend.sum(axis=1)) @ good + (bad.T * bend.sum(axis=0)) @ bad
+    return np.concatenate([[lost.size], slope, (within - across - across.T).ravel()])
+
+
+def fit_ranking(groups: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Bradley-Terry weights: logistic loss on the preference pairs of all ``groups``.
 
-    Every document stands in about as many pairs as the others of its class. The loss is
-    minimised by Newton's method; the penalty keeps the weights finite where the classes
+    The loss is minimised by Newton's method, each step a pass over the groups that brings
+    back a few sums from each task. The penalty keeps the weights finite where the classes
     part completely.
     """
-    rng = np.random.default_rng(seed)
-    pairs = min(PAIRS, len(good) * len(bad))
-    winners = rng.permutation(np.arange(pairs) % len(good))
-    losers = rng.permutation(np.arange(pairs) % len(bad))
-    differences = good[winners] - bad[losers]
-    weights = np.zeros(good.shape[1])
+    size = len(measures(""))
+    weights = np.zeros(size)
     for _ in range(50):
-        lost = 1 - _sigmoid(differences @ weights)
-        slope = differences.T @ lost / pairs - penalty * weights
-        bend = (differences.T * (lost * (1 - lost))) @ differences / pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights += step
+
+        def summed(tables: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + size + size * size)
+            for table in tables:
+                for good, bad in zip(table["good"], table["bad"]):
+                    if len(good) and len(bad):
+                        total += preference_sums(np.stack(good), np.stack(bad), weights)
+            yield pd.DataFrame({"sums": [total]})
+
+        total = np.sum([row["sums"] for row in groups.mapInPandas(summed, "sums array<double>").collect()], axis=0)
+        pairs, slope, bend = total[0], total[1 : size + 1], total[size + 1 :].reshape(size, size)
+        step = np.linalg.solve(bend / pairs + penalty * np.eye(size), slope / pairs - penalty * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    # sums differ in their last digits with the order of tasks; scores should not
+    return weights.round(8)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on the documents that ``labels`` (doc_id, quality 0 or 1) marks.
+    """Fit on all documents that ``labels`` (doc_id, quality 0 or 1) marks.
 
-    At most ``SAMPLE_PER_CLASS`` documents of each class are used, chosen by a hash of their
-    id, so the fit itself is small at any corpus size; the share of bad documents comes
-    from all labels. Null labels are left out. Without documents of both classes nothing
-    can be preferred, and every document passes.
+    Texts are measured where they lie; only their measures are joined to the labels. Null
+    labels are left out. Without documents of both classes nothing can be preferred, and
+    every document passes.
     """
-    marked = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), "quality")
-    shares = {row["quality"]: row["count"] for row in marked.groupBy("quality").count().collect()}
-    if set(shares) != {0, 1}:
-        return QualityModel(np.zeros(len(measures(""))), -1.0)
-    order = F.xxhash64("labelled_id")
-    sample = marked.where("quality = 0").orderBy(order, "labelled_id").limit(SAMPLE_PER_CLASS).union(
-        marked.where("quality = 1").orderBy(order, "labelled_id").limit(SAMPLE_PER_CLASS)
-    )
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
     measured = F.pandas_udf(lambda texts: texts.map(measures), "array<double>")
-    rows = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
-        .select("quality", measured("text").alias("measures"))
-        .toPandas()
+    marked = materialize(
+        documents.select("doc_id", measured("text").alias("measures")).join(known, "doc_id"),
+        columnar=True,
+        good=F.count_if(F.col("quality") == 1),
+        bad=F.count_if(F.col("quality") == 0),
     )
-    found = {kind: np.array(part["measures"].tolist()) for kind, part in rows.groupby("quality")}
-    if set(found) != {0, 1}:
+    counts = {1: observed(marked)["good"], 0: observed(marked)["bad"]}
+    if not all(counts.values()):
         return QualityModel(np.zeros(len(measures(""))), -1.0)
-    weights = fit_ranking(found[1], found[0])
-    # the bad documents' share of all labels is the quantile at which the good ones begin
-    ranked = np.concatenate([found[0] @ weights, found[1] @ weights])
-    mass = np.repeat([shares[0] / len(found[0]), shares[1] / len(found[1])], [len(found[0]), len(found[1])])
-    order = np.argsort(ranked, kind="stable")
-    reached = np.cumsum(mass[order])
-    last_bad = int(np.clip(np.searchsorted(reached, shares[0] - 1e-6), 0, len(order) - 2))
-    return QualityModel(weights, float(ranked[order[last_bad : last_bad + 2]].mean()))
+    weights = fit_ranking(materialize(preference_groups(marked, counts), columnar=True))
+    # as many documents lie below the threshold as are labelled bad
+    raw = sum(F.col("measures")[at] * float(weight) for at, weight in enumerate(weights))
+    share = (counts[0] - 0.5) / (counts[0] + counts[1] - 1)
+    return QualityModel(weights, exact_quantiles(marked.select(raw.alias("raw")), "raw", (share,))[0])
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from odd_rows import documents, words
+from ratecast.llm import quality as Q
 from ratecast.llm.quality import THRESHOLD, held_out, keep_good, scored_documents
 
 
@@ -41,6 +43,30 @@ def test_held_out_labels_are_not_used(spark):
     assert {r["row"]["doc_id"]: r["score"] for r in scored_documents(docs, turned).collect()} == first
 
 
+def test_every_labelled_document_is_compared(spark):
+    # 40,000 good documents and 300 bad ones; each has a measure of its own
+    rows = spark.range(40_300).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 300, 0).otherwise(1).alias("quality"),
+        F.array(F.col("id").cast("double")).alias("measures"),
+    )
+    groups = Q.preference_groups(rows, {0: 300, 1: 40_000}).collect()
+    good = [x[0] for g in groups for x in g["good"]]
+    assert sorted(good) == list(range(300, 40_300))
+    assert {x[0] for g in groups for x in g["bad"]} == set(range(300))
+    assert all(g["bad"] and len(g["good"]) < 2 * Q.GROUP for g in groups)
+
+
+def test_sums_over_pairs():
+    rng = np.random.default_rng(1)
+    good, bad, weights = rng.random((5, 3)), rng.random((4, 3)), rng.random(3)
+    differences = (good[:, None] - bad[None]).reshape(-1, 3)
+    lost = 1 / (1 + np.exp(differences @ weights))
+    bend = (differences.T * (lost * (1 - lost))) @ differences
+    wanted = np.concatenate([[20], lost @ differences, bend.ravel()])
+    assert np.allclose(Q.preference_sums(good, bad, weights), wanted)
+
+
 def test_odd_tables(spark):
     docs, labels, _ = sample(spark)
     odd = labels.union(spark.createDataFrame([(None, 1), (1, None), (2, 1), (9999, 0)], "doc_id long, quality int"))
