@@ -19,7 +19,7 @@ written twice for the same batch holds the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +87,53 @@ class KeyedChangeLog:
     def as_of(self, columns: Sequence[str], batch_id: int) -> DataFrame:
         """The table as it was after ``batch_id``, ignoring any later batches."""
         return self._current(columns, upto=batch_id)
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """What each micro-batch leaves behind, written by the batch and put together on read.
+
+    Batches lie in ``batch=<id>/attempt=<n>/``. A batch that is run again after a stop writes
+    a further attempt. Spark goes on to the next batch only once an attempt is complete, so
+    the last one always is, and it alone counts.
+
+    ``merge`` brings the rows of several batches together, e.g. adds up their sums; its result
+    has the same columns. Every ``compact_every`` batches the merged rows of all earlier ones
+    are written to ``before=<id>/``, where later reads start.
+    """
+
+    spark: SparkSession
+    root: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    compact_every: int = 100
+
+    def _attempts(self) -> dict[tuple[str, int], int]:
+        """The last attempt at each (kind of folder, batch id)."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*=*/attempt=*")
+        files = place.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        last: dict[tuple[str, int], int] = {}
+        for status in files.globStatus(place) or []:
+            kind, _, number = status.getPath().getParent().getName().partition("=")
+            attempt = int(status.getPath().getName().partition("=")[2])
+            last[kind, int(number)] = max(attempt, last.get((kind, int(number)), 0))
+        return last
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        attempt = self._attempts().get((kind, batch_id), 0) + 1
+        rows.write.parquet(f"{self.root}/{kind}={batch_id}/attempt={attempt}")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Record the rows of one micro-batch."""
+        if self.merge and self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self._write(self.read(batch_id), "before", batch_id)
+        self._write(rows, "batch", batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of all batches, or of those before one; None if there are none yet."""
+        last = {at: n for at, n in self._attempts().items() if before is None or at[1] < before}
+        start = max((number for kind, number in last if kind == "before"), default=0)
+        parts = [at for at in last if at == ("before", start) or (at[0] == "batch" and at[1] >= start)]
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(*[f"{self.root}/{kind}={number}/attempt={last[kind, number]}" for kind, number in sorted(parts)])
+        return self.merge(rows) if self.merge and len(parts) > 1 else rows

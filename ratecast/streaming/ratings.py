@@ -3,17 +3,15 @@
 Every query here reads a stream of raw rating rows, keeps its progress in a checkpoint
 folder and writes to a sink that survives restarts:
 
-* running aggregates (per movie, per UTC day, per user-movie pair) are stateful
-  ``groupBy`` aggregations in update mode; each micro-batch's changed keys are appended
-  to a ``KeyedChangeLog`` (an upsert by key, read as the latest row per key). State and
-  sink advance together per batch id, so a restart neither loses nor double counts;
-* the clean ingest deduplicates on all four columns and appends to a Parquet file sink,
-  whose commit log makes the output exactly-once; invalid rows go to a quarantine sink;
+* running aggregates (per movie, per UTC day, per user-movie pair) are taken of each
+  micro-batch and kept in a ``BatchLog``, which merges them by key. A batch counts once
+  however often it is run, so a restart neither loses nor double counts;
+* the clean ingest drops rows that equal another one of the batch or a stored one in all
+  four columns and keeps the others in such a log; invalid rows go to a quarantine sink;
 * the late-arrival audit tracks the event-time high-water mark across micro-batches.
 
-No query drops a row for being late: the aggregates keep state for every key (days and
-movies are bounded; pairs and distinct rows are distributed over the state store's
-partitions and kept on disk).
+No query drops a row for being late: what is stored covers every key and row ever seen, as
+Parquet files in the shared folder.
 
 ``run_available`` processes everything currently in the source and stops, which is how
 a scheduled job or a test drives these queries; the same definitions run continuously
@@ -22,18 +20,18 @@ with any other trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratecast.functions.columns import is_valid_rating, on_rating_scale, utc_day
-from ratecast.operators.joins import lookup
+from ratecast.operators.joins import anti_join_all_columns, lookup
 from ratecast.operators.quality import RAW_COLUMNS, rejection_reason
 from ratecast.sources.tables import RATINGS_SCHEMA
-from ratecast.streaming.changelog import KeyedChangeLog
-from ratecast.streaming.state import state_on_disk
+from ratecast.streaming.changelog import BatchLog, KeyedChangeLog
 from ratecast.workspace import Workspace, folder_names, materialize, new_run_id
 
 AUDIT_SCHEMA = (
@@ -72,34 +70,46 @@ def run_available(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
-def _upsert(agg: DataFrame, log: KeyedChangeLog, checkpoint: str) -> None:
+def _merged(
+    stream: DataFrame, ws: Workspace, summed: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate each micro-batch by ``summed`` and bring the batches together by ``merge``."""
+    log = BatchLog(stream.sparkSession, ws.path("sums"), merge)
     run_available(
-        agg.writeStream.outputMode("update").foreachBatch(log.append).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: log.append(summed(batch), batch_id)).option(
+            "checkpointLocation", ws.path("progress")
+        )
     )
+    found = log.read()
+    if found is None:
+        raise LookupError(f"nothing recorded yet under {ws.root}")
+    return found
 
 
 def movie_rating_stats(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Running count, sum and mean of valid ratings per movie."""
-    agg = stream.where(on_rating_scale("rating")).groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
+    cur = _merged(
+        stream.where(on_rating_scale("rating")),
+        ws,
+        lambda rows: rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")),
+        lambda sums: sums.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")),
     )
-    log = KeyedChangeLog(stream.sparkSession, ws.path("table"), ("movie_id",))
-    _upsert(agg, log, ws.path("checkpoint"))
-    cur = log.current(["movie_id", "n", "rating_sum"])
     return cur.withColumn("rating_mean", F.col("rating_sum") / F.col("n"))
 
 
 def daily_rating_counts(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Per UTC day of the rating time: all rows, valid rows and the mean valid rating."""
     valid = is_valid_rating("rating")
-    agg = stream.groupBy(utc_day("rated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(valid).alias("n_valid"),
-        F.sum(F.when(valid, F.col("rating"))).alias("valid_sum"),
+    cur = _merged(
+        stream,
+        ws,
+        lambda rows: rows.groupBy(utc_day("rated_at").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(valid).alias("n_valid"),
+            F.sum(F.when(valid, F.col("rating"))).alias("valid_sum"),
+        ),
+        lambda sums: sums.groupBy("day").agg(*[F.sum(x).alias(x) for x in ("n_rows", "n_valid", "valid_sum")]),
     )
-    log = KeyedChangeLog(stream.sparkSession, ws.path("table"), ("day",))
-    _upsert(agg, log, ws.path("checkpoint"))
-    cur = log.current(["day", "n_rows", "n_valid", "valid_sum"])
     return cur.select(
         "day",
         "n_rows",
@@ -111,41 +121,49 @@ def daily_rating_counts(stream: DataFrame, ws: Workspace) -> DataFrame:
 def latest_pair_rating(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Per (user, movie): the valid rating with the greatest time (greater value on a tie)
     and the number of valid events. An older late event never replaces a newer one."""
-    agg = stream.where(on_rating_scale("rating")).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("latest"), F.count(F.lit(1)).alias("n_events")
-    )
-    agg = agg.select(
-        "user_id", "movie_id", F.col("latest.rating").alias("rating"), F.col("latest.rated_at").alias("rated_at"), "n_events"
+
+    def latest(rows: DataFrame, n_events: Column) -> DataFrame:
+        found = rows.groupBy("user_id", "movie_id").agg(
+            F.max(F.struct("rated_at", "rating")).alias("latest"), n_events.alias("n_events")
+        )
+        return found.select("user_id", "movie_id", "latest.rating", "latest.rated_at", "n_events")
+
+    return _merged(
+        stream.where(on_rating_scale("rating")),
+        ws,
+        lambda rows: latest(rows, F.count(F.lit(1))),
+        lambda pairs: latest(pairs, F.sum("n_events")),
     )
-    log = KeyedChangeLog(stream.sparkSession, ws.path("table"), ("user_id", "movie_id"))
-    with state_on_disk(stream.sparkSession):
-        _upsert(agg, log, ws.path("checkpoint"))
-    return log.current(["user_id", "movie_id", "rating", "rated_at", "n_events"])
 
 
 def ratings_ingest(stream: DataFrame, ws: Workspace) -> DataFrame:
     """Valid rows (half-star rating, positive time), each distinct row once; late rows kept.
 
-    Invalid rows go to ``quarantine`` with their reason. Both sinks are Parquet file
-    sinks with their own checkpoints, so each row is written exactly once.
+    A micro-batch is compared with the stored rows from the span of time that it covers.
+    Invalid rows go to ``quarantine`` with their reason, by a Parquet file sink with a
+    checkpoint of its own, so each of them is written exactly once.
     """
     reasoned = stream.withColumn("reason", rejection_reason())
-    clean = reasoned.where(F.col("reason").isNull()).select(*RAW_COLUMNS).dropDuplicates(RAW_COLUMNS)
+    clean = reasoned.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
     bad = reasoned.where(F.col("reason").isNotNull())
-    with state_on_disk(stream.sparkSession):
-        run_available(
-            clean.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", ws.path("clean"))
-            .option("checkpointLocation", ws.path("checkpoint_clean"))
-        )
+    log = BatchLog(stream.sparkSession, ws.path("taken"))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        rows, taken = batch.dropDuplicates(RAW_COLUMNS), log.read(batch_id)
+        if taken is not None:
+            first, last = batch.agg(F.min("rated_at"), F.max("rated_at")).first()
+            rows = anti_join_all_columns(rows, taken.where(F.col("rated_at").between(first, last)))
+        log.append(rows, batch_id)
+
+    run_available(clean.writeStream.foreachBatch(take).option("checkpointLocation", ws.path("progress")))
     run_available(
         bad.writeStream.format("parquet")
         .outputMode("append")
         .option("path", ws.path("quarantine"))
         .option("checkpointLocation", ws.path("checkpoint_quarantine"))
     )
-    return stream.sparkSession.read.parquet(ws.path("clean")).select(*RAW_COLUMNS)
+    found = log.read()
+    return stream.sparkSession.createDataFrame([], RATINGS_SCHEMA) if found is None else found.select(*RAW_COLUMNS)
 
 
 def arrivals(stream: DataFrame) -> DataFrame:

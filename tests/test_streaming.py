@@ -5,6 +5,10 @@ Files of rating rows are made up for the tests and dropped into a landing folder
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from ratecast.streaming import ratings as R
 from ratecast.workspace import Workspace
 
@@ -106,3 +110,28 @@ def test_change_log_snapshots_keep_the_latest_row_per_key(spark, scratch):
     assert sorted(tuple(r) for r in log.as_of(["k", "v"], 2).collect()) == [(1, 11.0), (2, 20.0), (3, 30.0)]
     snapshots = spark.read.parquet(log.snapshot_path)
     assert sorted(r["at"] for r in snapshots.select("at").distinct().collect()) == [1, 3]
+
+
+def test_a_batch_that_is_run_again_counts_once(spark, scratch):
+    from ratecast.streaming.changelog import BatchLog
+
+    log = BatchLog(spark, f"{scratch}/sums", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), compact_every=2)
+    assert log.read() is None
+    for at in (0, 1, 1, 2, 3, 4, 4):
+        log.append(spark.createDataFrame([(1, 10**at), (at, 5 * 10**at)], "k bigint, n bigint").groupBy("k").agg(F.sum("n").alias("n")), at)
+    assert {r["k"]: r["n"] for r in log.read().collect()} == {0: 5, 1: 11161, 2: 500, 3: 5000, 4: 50000}
+    assert {r["k"]: r["n"] for r in log.read(before=2).collect()} == {0: 5, 1: 61}
+    assert [len(spark.read.parquet(f"{log.root}/before={at}").collect()) for at in (2, 4)] == [2, 8]
+
+
+def test_aggregates_need_no_state_for_each_key(spark, scratch):
+    src = f"{scratch}/src"
+    for rows in (FIRST, SECOND + FIRST):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    for query in (R.latest_pair_rating, R.ratings_ingest, R.movie_rating_stats, R.daily_rating_counts):
+        found = []
+        for size in (1, R.BATCH_BYTES):
+            ws = Workspace(f"{scratch}/{query.__name__}-{size}")
+            found.append(sorted(query(R.rating_stream(spark, src, file_glob="*.parquet", batch_bytes=size), ws).collect()))
+            assert not any("state" in folders for _, folders, _ in os.walk(ws.root))
+        assert found[0] == found[1]
