@@ -45,6 +45,15 @@ def plain_similarities(rows: list[tuple], lam: float) -> dict:
     }
 
 
+def test_only_best_partners_leave_a_pair_of_chunks(spark):
+    # three users with an opinion of each of 40 movies: 780 pairs of movies
+    rows = [(user, place, 0.1 + (user * place) % 7) for user in range(3) for place in range(40)]
+    met = similar.meetings(spark.createDataFrame(rows, "user_id long, place long, unit double"), chunk=16)
+    assert met.count() == 3 * 6
+    found = similar.best_partners(met, lam=5.0, n=2, chunk=16).collect()
+    assert len(found) == 40 * 3 * 2 and all(r["n_common"] == 3 for r in found)
+
+
 @pytest.mark.parametrize("chunk", [4, 256])
 def test_similarities_with_a_user_cut_into_chunks(spark, chunk):
     rows = made_up_ratings()
