@@ -16,17 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RESAMPLES = 4000
-#: Draws made at a time, which bounds a task's memory.
-AT_ONCE = 1 << 20
+#: Draws made at a time, few enough to stay in a core's cache.
+AT_ONCE = 1 << 15
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Leading bits of a draw that decide nearly always how many copies it stands for.
+LEADING = 12
 
 
-def _uniform(seeds: np.ndarray, resamples: np.ndarray) -> np.ndarray:
-    """A number from 0 to 1 for each pair of a row's seed and a resample."""
-    x = seeds[:, None] + resamples[None, :] * STEP
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+def _mixed(seeds: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """64 bits for each pair of a row's seed and a resample's step; the leading ones are final."""
+    x = seeds[:, None] + steps[None, :]
+    high = x >> np.uint64(30)
+    x ^= high
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    np.right_shift(x, np.uint64(27), out=high)
+    x ^= high
+    x *= np.uint64(0x94D049BB133111EB)
+    return x
+
+
+def _uniform(mixed: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1."""
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
 def _poisson_steps(mean: int) -> np.ndarray:
@@ -36,22 +47,38 @@ def _poisson_steps(mean: int) -> np.ndarray:
     return np.cumsum(np.exp(np.concatenate(([0.0], np.cumsum(np.log(mean / logs)))) - mean))
 
 
+def _copies_by_leading_bits(steps: np.ndarray) -> np.ndarray:
+    """The copies that a draw with these leading bits stands for; -1 where its other bits matter."""
+    low = np.arange(1 << LEADING) * 2.0**-LEADING
+    least, most = np.searchsorted(steps, low), np.searchsorted(steps, low + (2.0**-LEADING - 2.0**-53))
+    return np.where(least == most, least, -1).astype(np.float64)
+
+
+def _draws(seeds: np.ndarray, steps: np.ndarray, known: np.ndarray, resample_steps: np.ndarray) -> np.ndarray:
+    """How often each resample takes each row."""
+    mixed = _mixed(seeds, resample_steps).ravel()
+    drawn = known[(mixed >> np.uint64(64 - LEADING)).view(np.int64)]
+    unclear = np.flatnonzero(drawn < 0)
+    drawn[unclear] = np.searchsorted(steps, _uniform(mixed[unclear]))
+    return drawn.reshape(len(seeds), -1)
+
+
 def _weighted_sums(errors: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per resample: the number of drawn rows and the sum of each squared error over them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.arange(RESAMPLES, dtype=np.uint64)
-        sums = np.zeros((RESAMPLES, len(errors) + 1))
+        sums = np.zeros((len(errors) + 1, RESAMPLES))
         for batch in batches:
             seeds, copies = batch["seed"].to_numpy().view(np.uint64), batch["copies"].to_numpy()
             squares = np.column_stack([np.ones(len(seeds)), *[batch[x].to_numpy() for x in errors]])
             for mean in np.unique(copies).tolist():
                 steps, rows = _poisson_steps(mean), np.flatnonzero(copies == mean)
+                known = _copies_by_leading_bits(steps)
                 for low in range(0, len(rows), AT_ONCE // RESAMPLES):
                     some = rows[low : low + AT_ONCE // RESAMPLES]
-                    drawn = np.searchsorted(steps, _uniform(seeds[some], numbers).ravel()).reshape(len(some), -1)
-                    sums += drawn.T.astype(np.float64) @ squares[some]
-        columns = [pa.array(numbers.astype(np.int64)), *[pa.array(x) for x in sums.T]]
+                    sums += squares[some].T @ _draws(seeds[some], steps, known, numbers * STEP)
+        columns = [pa.array(numbers.astype(np.int64)), *[pa.array(x) for x in sums]]
         yield pa.RecordBatch.from_arrays(columns, ["resample", "drawn", *errors])
 
     return run

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ratecast.operators import bootstrap
 from ratecast.operators.bootstrap import rmse_intervals
 
 
@@ -31,3 +32,13 @@ def test_bounds_lie_at_the_tails_of_plain_resampling(spark, n):
     for values, row, at in measured.values():
         assert 0.012 < (values <= row[at + 1]).mean() < 0.045
         assert 0.012 < (values >= row[at + 2]).mean() < 0.045
+
+
+@pytest.mark.parametrize("mean", [1, 3, 500, 20_000])
+def test_leading_bits_give_the_copies_that_all_bits_give(mean):
+    seeds = np.random.default_rng(mean).integers(0, 2**64, 50, np.uint64)
+    at = np.arange(bootstrap.RESAMPLES, dtype=np.uint64) * bootstrap.STEP
+    steps = bootstrap._poisson_steps(mean)
+    got = bootstrap._draws(seeds, steps, bootstrap._copies_by_leading_bits(steps), at)
+    assert (got == np.searchsorted(steps, bootstrap._uniform(bootstrap._mixed(seeds, at)))).all()
+    assert got.mean() == pytest.approx(mean, rel=0.02)
