@@ -180,15 +180,19 @@ def near_duplicate_components(
     # each aggregate is written before it is joined, so that Spark can split a large component
     rooted = materialize(rooted, columnar=True)
     lowest = materialize(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), columnar=True)
-    labels = materialize(rooted.join(lowest, "root").select("bits", "component_id"), columnar=True)
-    return marked.join(labels, "bits").select("doc_id", "bits", "component_id")
+    labels = materialize(rooted.join(lowest.hint("merge"), "root").select("bits", "component_id"), columnar=True)
+    return marked.join(labels.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def _rooted(marked: DataFrame, max_bits: int, key_segments: int = 3) -> DataFrame:
-    """Each fingerprint once: bits, the smallest doc_id that has it, and the root of its component."""
+    """Each fingerprint once: bits, the smallest doc_id that has it, and the root of its component.
+
+    Tables with a row for each fingerprint or component are merged here and by the callers:
+    their files are small, but broadcasting them would fill the driver's memory.
+    """
     nodes = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("smallest")), columnar=True)
     stars = materialize(connected_components(similar_fingerprints(nodes.select("bits"), max_bits, key_segments)), columnar=True)
-    return nodes.join(stars, nodes.bits == stars.node, "left").select(
+    return nodes.join(stars.hint("merge"), nodes.bits == stars.node, "left").select(
         "bits", "smallest", F.coalesce("root", "bits").alias("root")
     )
 
@@ -207,9 +211,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits:
     )
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "bits", "content")
     rooted = materialize(_rooted(marked, max_bits).select("bits", "root"), columnar=True)
-    placed = materialize(marked.join(rooted, "bits").select("root", order.alias("place")), columnar=True)
+    placed = materialize(marked.join(rooted.hint("merge"), "bits").select("root", order.alias("place")), columnar=True)
     first = materialize(placed.groupBy("root").agg(F.min("place").alias("first")), columnar=True)
-    dropped = placed.join(first, "root").where(~F.col("place").eqNullSafe(F.col("first")))
+    dropped = placed.join(first.hint("merge"), "root").where(~F.col("place").eqNullSafe(F.col("first")))
     dropped = dropped.select(F.col("place.doc_id").alias("dropped_id"), F.col("place.content").alias("dropped_text")).distinct()
     same = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_hash == dropped["dropped_text"])
     return documents.join(dropped, same, "left_anti")

@@ -53,6 +53,12 @@ def test_keys_of_few_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_labels_of_few_fingerprints_are_not_broadcast(spark):
+    texts = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), F.col("id")).alias("text"))
+    plan = near_duplicate_components(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1200)] + [(5, 5), (9, 8), (8, 9)]
     random.Random(1).shuffle(links)
